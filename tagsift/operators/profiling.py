@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tagsift.functions.labels import PLAIN_DECIMAL, cast_label
 
 
-def preview(df: DataFrame, n: int = 20, order_by: str | None = "comment_id") -> DataFrame:
+def preview(df: DataFrame, n: int = 20, order_by: str | tuple[str, ...] | None = "comment_id") -> DataFrame:
     """The first ``n`` rows, all columns untouched.
 
     With ``order_by`` the rows with the smallest keys are taken (a top-k per
     task and one small merge), so the preview does not depend on file order.
     """
-    ordered = df.orderBy(order_by) if order_by else df
+    keys = (order_by,) if isinstance(order_by, str) else order_by
+    ordered = df.orderBy(*keys) if keys else df
     return ordered.limit(n)
 
 

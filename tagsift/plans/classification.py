@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagsift.operators import evaluation, models
-from tagsift.operators.layout import small_result
+from tagsift.functions.splits import TEST, TRAIN
+from tagsift.operators.layout import persist, small_result
 from tagsift.operators.models import (
     COUNT,
     DECISION_TREE,
@@ -29,7 +30,8 @@ from tagsift.operators.models import (
 )
 from tagsift.plans.training import FeaturisedCorpus, evaluate, featurise, prepare, run_job
 from tagsift.sources.export import labelled_rows
-from tagsift.sources.tables import TAGGED_COMMENTS, read_table
+from tagsift.operators.splitting import assign_fold, assign_split
+from tagsift.sources.tables import CHANNELS, TAGGED_COMMENTS, read_table
 
 KEEP = ("comment_id", "export_file")
 
@@ -173,3 +175,166 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of naive Bayes counts for the bullying class."""
     return small_result(evaluation.precision_recall(predict_naive_bayes(spark, data_dir)))
+
+
+def majority_class_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of always predicting the most common training label (0 on a tie)."""
+    labelled = assign_split(labelled_rows(export_table(spark, data_dir)))
+    is_test = F.col("split") == TEST
+    c = labelled.agg(
+        F.count_if(~is_test & (F.col("label") == 1)).alias("train_1"),
+        F.count_if(~is_test & (F.col("label") == 0)).alias("train_0"),
+        F.count_if(is_test).alias("n_test"),
+        F.count_if(is_test & (F.col("label") == 1)).alias("test_1"),
+    )
+    majority = F.when(F.col("train_1") > F.col("train_0"), 1).otherwise(0)
+    correct = F.when(majority == 1, F.col("test_1")).otherwise(F.col("n_test") - F.col("test_1"))
+    out = c.select(
+        majority.cast("int").alias("majority_label"),
+        "n_test",
+        correct.cast("bigint").alias("n_correct"),
+        F.try_divide(correct.cast("double"), F.col("n_test").cast("double")).alias("accuracy"),
+    )
+    return small_result(out)
+
+
+def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows per class, overall and on each side of the split, with each class's share."""
+    labelled = assign_split(labelled_rows(export_table(spark, data_dir)))
+    is_test = F.col("split") == TEST
+    c = labelled.agg(
+        *[
+            agg
+            for lab in (0, 1)
+            for agg in (
+                F.count_if(F.col("label") == lab).alias(f"n_{lab}"),
+                F.count_if((F.col("label") == lab) & ~is_test).alias(f"train_{lab}"),
+                F.count_if((F.col("label") == lab) & is_test).alias(f"test_{lab}"),
+            )
+        ]
+    )
+    total = (F.col("n_0") + F.col("n_1")).cast("double")
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(lab).alias("label"),
+                F.col(f"n_{lab}").alias("n_rows"),
+                F.col(f"train_{lab}").alias("n_train"),
+                F.col(f"test_{lab}").alias("n_test"),
+                F.try_divide(F.col(f"n_{lab}").cast("double"), total).alias("share"),
+            )
+            for lab in (0, 1)
+        ]
+    )
+    return small_result(c.select(F.inline(rows)))
+
+
+def split_text_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows whose exact text also occurs in training rows.
+
+    Training texts are first reduced to one row per distinct text, so a text
+    repeated many times (copy-pasted comments) costs one row on that side and
+    the join stays linear in the test rows.
+    """
+    labelled = assign_split(labelled_rows(export_table(spark, data_dir)))
+    train_texts = (
+        labelled.where(F.col("split") == TRAIN)
+        .groupBy("text")
+        .agg(
+            F.count(F.lit(1)).alias("n_train_copies"),
+            F.count_if(F.col("label") == 1).alias("_n1"),
+            F.count_if(F.col("label") == 0).alias("_n0"),
+        )
+    )
+    test = labelled.where(F.col("split") == TEST)
+    same_label = F.when(F.col("label") == 1, F.col("_n1")).otherwise(F.col("_n0"))
+    return test.join(train_texts, "text").select(
+        "comment_id", "export_file", "label", "n_train_copies", same_label.alias("n_train_same_label")
+    )
+
+
+def _nb_predictions(corpus: FeaturisedCorpus, keep: tuple[str, ...]) -> DataFrame:
+    fitted = models.fit_model(corpus.train, NAIVE_BAYES, "counts")
+    return models.predict(fitted, corpus.test, keep)
+
+
+def accuracy_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes count accuracy on test rows per declared language (trimmed, lower-cased)."""
+    keep = (*KEEP, "lang")
+    corpus = labelled_corpus(spark, data_dir, keep=keep)
+    preds = _nb_predictions(corpus, keep).withColumn("lang", F.lower(F.trim("lang")))
+    out = small_result(evaluation.grouped_accuracy(preds, "lang").select("lang", "n_test", "n_correct", "accuracy"))
+    corpus.release()
+    return out
+
+
+def accuracy_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes count accuracy and bullying share on test rows per channel, with its platform."""
+    keep = (*KEEP, "channel_id")
+    corpus = labelled_corpus(spark, data_dir, keep=keep)
+    per_channel = evaluation.grouped_accuracy(_nb_predictions(corpus, keep), "channel_id")
+    channels = read_table(spark, data_dir, CHANNELS).select("channel_id", "platform")
+    out = per_channel.join(channels, "channel_id", "left").select(
+        "channel_id",
+        "platform",
+        "n_test",
+        "n_correct",
+        "accuracy",
+        F.try_divide(F.col("_n_positive").cast("double"), F.col("n_test").cast("double")).alias("bullying_share"),
+    )
+    result = small_result(out)
+    corpus.release()
+    return result
+
+
+def author_grouped_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes count accuracy when whole authors are held out.
+
+    Every author's rows land on one side, so a prolific author (a troll
+    account writing a tenth of all rows) cannot be memorised from train and
+    recognised in test.
+    """
+    keep = (*KEEP, "author_id")
+    labelled = labelled_rows(export_table(spark, data_dir), keep=keep)
+    corpus = featurise(prepare(labelled, group_col="author_id"), keep)
+    preds = _nb_predictions(corpus, keep)
+    summary = preds.agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.count_distinct("author_id").alias("n_test_authors"),
+        F.count_if(F.col("prediction") == F.col("label")).alias("n_correct"),
+    )
+    out = small_result(
+        summary.select(
+            F.lit(corpus.n_train).cast("bigint").alias("n_train"),
+            "n_test",
+            "n_test_authors",
+            "n_correct",
+            F.try_divide(F.col("n_correct").cast("double"), F.col("n_test").cast("double")).alias("accuracy"),
+        )
+    )
+    corpus.release()
+    return out
+
+
+def naive_bayes_kfold_accuracy(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Five-fold cross-validated naive Bayes count accuracy.
+
+    Tokens are computed and persisted once; each fold refits the vocabulary
+    and the model on the other folds and scores its own rows.
+    """
+    labelled = labelled_rows(export_table(spark, data_dir))
+    tokens = persist(
+        assign_fold(prepare(labelled), k=k).select(*KEEP, "label", "fold", "tokens", "n_tokens")
+    )
+    results = []
+    for fold in range(k):
+        marked = tokens.withColumn("split", F.when(F.col("fold") == fold, F.lit(TEST)).otherwise(F.lit(TRAIN)))
+        corpus = featurise(marked, KEEP)
+        _, _, result = evaluate(corpus, NAIVE_BAYES, COUNT)
+        row = result.first()
+        results.append((fold, row["n_train"], row["n_test"], row["n_correct"], row["accuracy"]))
+        corpus.release()
+    tokens.unpersist()
+    return spark.createDataFrame(
+        results, "fold int, n_train bigint, n_test bigint, n_correct bigint, accuracy double"
+    )

@@ -30,7 +30,7 @@ from tagsift.operators.features import (
 )
 from tagsift.operators.layout import ensure_parallelism, persist
 from tagsift.operators.profiling import describe, preview
-from tagsift.operators.splitting import assign_split
+from tagsift.operators.splitting import assign_group_split, assign_split
 from tagsift.sources.export import labelled_rows, quarantine
 
 RESULT_COLUMNS = ("model", "featuriser", "n_train", "n_test", "n_correct", "accuracy")
@@ -43,11 +43,21 @@ def prepare(
     test_fraction: float = 0.2,
     split_mode: str = "hash",
     text_col: str = "text",
+    group_col: str | None = None,
+    keep_text: bool = False,
 ) -> DataFrame:
-    """Labelled rows with ``tokens`` and ``split``; the text column is dropped."""
+    """Labelled rows with ``tokens``, ``n_tokens`` and ``split``.
+
+    With ``group_col`` every non-null group lies wholly on one side of the
+    split.  The text column is dropped unless ``keep_text``.
+    """
     spread = ensure_parallelism(labelled, key)
-    with_split = assign_split(spread, key, test_fraction, seed, mode=split_mode)
-    return with_split.withColumn("tokens", tokenize(text_col)).drop(text_col)
+    if group_col is not None:
+        with_split = assign_group_split(spread, group_col, key, test_fraction, seed)
+    else:
+        with_split = assign_split(spread, key, test_fraction, seed, mode=split_mode)
+    out = with_split.withColumn("tokens", tokenize(text_col)).withColumn("n_tokens", F.size("tokens"))
+    return out if keep_text else out.drop(text_col)
 
 
 @dataclass
@@ -89,7 +99,7 @@ def featurise(
     """Fit vocabulary and IDF on the training side and vectorise every row."""
     featurizer = fit_featurizer(prepared.where(F.col(split_col) == TRAIN), size, min_df)
     vectors = featurizer.transform(prepared)
-    cols = [*keep, "label", split_col, "counts", "tfidf"] + (["tokens"] if keep_tokens else [])
+    cols = [*keep, "label", split_col, "n_tokens", "counts", "tfidf"] + (["tokens"] if keep_tokens else [])
     rows = persist(vectors.select(*cols))
     return FeaturisedCorpus(rows, featurizer, keep, split_col)
 
