@@ -3,8 +3,8 @@
 Every classifier is Spark MLlib's own estimator, fitted on a DataFrame of
 feature vectors; only the fitted state (bounded by the vocabulary size) comes
 back to the driver.  The label column is given binary nominal metadata so
-each model always knows both classes, even when a small training set lacks
-one of them.
+the tree and linear models always know both classes; naive Bayes, which
+counts the classes it sees, refuses a training side that lacks one.
 """
 
 from __future__ import annotations
@@ -97,7 +97,12 @@ def fit_model(
 ):
     """Fit ``model`` on rows with a feature vector and a 0/1 label."""
     estimator = make_classifier(model, features_col, "_fit_label", overrides)
-    return estimator.fit(binary_label(train, label_col, "_fit_label"))
+    fitted = estimator.fit(binary_label(train, label_col, "_fit_label"))
+    if model == NAIVE_BAYES and len(fitted.pi) != 2:
+        # Naive Bayes sizes its classes from the labels it saw; with one class
+        # it would silently predict class 0 for everything.
+        raise ValueError("naive Bayes needs training rows of both labels 0 and 1")
+    return fitted
 
 
 def predict(fitted, df: DataFrame, keep: tuple[str, ...], label_col: str = "label") -> DataFrame:

@@ -28,6 +28,7 @@ from tagsift.operators.models import (
     RANDOM_FOREST,
     TFIDF,
 )
+from tagsift.plans import sql_parts
 from tagsift.plans.training import FeaturisedCorpus, evaluate, featurise, prepare, run_job
 from tagsift.sources.export import labelled_rows
 from tagsift.operators.splitting import assign_fold, assign_split
@@ -338,3 +339,115 @@ def naive_bayes_kfold_accuracy(spark: SparkSession, data_dir: str, k: int = 5) -
     return spark.createDataFrame(
         results, "fold int, n_train bigint, n_test bigint, n_correct bigint, accuracy double"
     )
+
+
+def _job_accuracy_sql(model: str, featuriser: str) -> str:
+    return sql_parts.labelled_nb_sql(
+        f"""SELECT '{model}' AS model, '{featuriser}' AS featuriser, (SELECT n FROM n_train) AS n_train,
+       count(*) AS n_test, count(*) FILTER (WHERE p.prediction = l.label) AS n_correct,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE p.prediction = l.label))::DOUBLE / count(*) END AS accuracy
+FROM lab l JOIN pred p USING (rid) WHERE l.split = 'test'""",
+        tfidf=featuriser == TFIDF,
+    )
+
+
+# Held-out accuracy of naive Bayes on counts, restated in DuckDB SQL.
+NAIVE_BAYES_COUNT_SQL = _job_accuracy_sql(NAIVE_BAYES, COUNT)
+
+# Held-out accuracy of naive Bayes on TF-IDF weights, restated in DuckDB SQL.
+NAIVE_BAYES_TFIDF_SQL = _job_accuracy_sql(NAIVE_BAYES, TFIDF)
+
+# Naive Bayes count prediction and P(bullying) of every test row.
+PREDICT_NAIVE_BAYES_SQL = sql_parts.labelled_nb_sql(
+    """SELECT l.comment_id, l.export_file, l.label, p.prediction, p.p1 AS p_bullying
+FROM lab l JOIN pred p USING (rid)"""
+)
+
+# Test rows, correct predictions and accuracy of naive Bayes on counts.
+ACCURACY_SQL = sql_parts.labelled_nb_sql(
+    """SELECT count(*) AS n_test, count(*) FILTER (WHERE p.prediction = l.label) AS n_correct,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE p.prediction = l.label))::DOUBLE / count(*) END AS accuracy
+FROM lab l JOIN pred p USING (rid)"""
+)
+
+# Test rows per (label, prediction) pair of naive Bayes on counts.
+CONFUSION_MATRIX_SQL = sql_parts.labelled_nb_sql(
+    """SELECT a.c AS label, b.c AS prediction, count(x.rid) AS n_rows
+FROM classes a CROSS JOIN classes b
+LEFT JOIN (SELECT l.rid, l.label, p.prediction FROM lab l JOIN pred p USING (rid)) x
+  ON x.label = a.c AND x.prediction = b.c
+GROUP BY a.c, b.c"""
+)
+
+# Precision, recall and F1 of naive Bayes on counts for the bullying class.
+PRECISION_RECALL_SQL = sql_parts.labelled_nb_sql(
+    """SELECT tp, fp, fn, tn,
+       CASE WHEN tp + fp > 0 THEN tp::DOUBLE / (tp + fp) END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn) END AS recall,
+       CASE WHEN tp + fp > 0 AND tp + fn > 0 AND tp > 0
+            THEN 2.0 * (tp::DOUBLE / (tp + fp)) * (tp::DOUBLE / (tp + fn))
+                 / ((tp::DOUBLE / (tp + fp)) + (tp::DOUBLE / (tp + fn))) END AS f1
+FROM (
+  SELECT count(*) FILTER (WHERE l.label = 1 AND p.prediction = 1) AS tp,
+         count(*) FILTER (WHERE l.label = 0 AND p.prediction = 1) AS fp,
+         count(*) FILTER (WHERE l.label = 1 AND p.prediction = 0) AS fn,
+         count(*) FILTER (WHERE l.label = 0 AND p.prediction = 0) AS tn
+  FROM lab l JOIN pred p USING (rid))"""
+)
+
+_LAB = f"WITH lab AS MATERIALIZED ({sql_parts.labelled_comments_sql()})"
+
+# Accuracy of always predicting the larger training class (0 on a tie).
+MAJORITY_CLASS_BASELINE_SQL = f"""{_LAB},
+m AS (SELECT CASE WHEN count(*) FILTER (WHERE split = 'train' AND label = 1)
+                     > count(*) FILTER (WHERE split = 'train' AND label = 0) THEN 1 ELSE 0 END AS majority_label
+      FROM lab)
+SELECT m.majority_label, count(l.rid) AS n_test,
+       count(l.rid) FILTER (WHERE l.label = m.majority_label) AS n_correct,
+       CASE WHEN count(l.rid) > 0 THEN (count(l.rid) FILTER (WHERE l.label = m.majority_label))::DOUBLE / count(l.rid) END AS accuracy
+FROM m LEFT JOIN lab l ON l.split = 'test' GROUP BY m.majority_label"""
+
+# Labelled rows per class, overall and per split side, with the class share.
+CLASS_BALANCE_SQL = f"""{_LAB}
+SELECT k.c AS label, count(l.rid) AS n_rows,
+       count(l.rid) FILTER (WHERE l.split = 'train') AS n_train,
+       count(l.rid) FILTER (WHERE l.split = 'test') AS n_test,
+       count(l.rid)::DOUBLE / (SELECT count(*) FROM lab) AS share
+FROM (VALUES (0), (1)) k(c) LEFT JOIN lab l ON l.label = k.c GROUP BY k.c"""
+
+# Test rows whose exact text occurs in training rows, with copy counts.
+SPLIT_TEXT_LEAKAGE_SQL = f"""{_LAB},
+tr AS (SELECT text, count(*) AS n, count(*) FILTER (WHERE label = 1) AS n1, count(*) FILTER (WHERE label = 0) AS n0
+       FROM lab WHERE split = 'train' GROUP BY text)
+SELECT l.comment_id, l.export_file, l.label, tr.n AS n_train_copies,
+       CASE WHEN l.label = 1 THEN tr.n1 ELSE tr.n0 END AS n_train_same_label
+FROM lab l JOIN tr USING (text) WHERE l.split = 'test'"""
+
+# Naive Bayes count accuracy on test rows per trimmed, lower-cased language.
+ACCURACY_BY_LANGUAGE_SQL = sql_parts.labelled_nb_sql(
+    """SELECT lower(trim(l.lang)) AS lang, count(*) AS n_test,
+       count(*) FILTER (WHERE p.prediction = l.label) AS n_correct,
+       (count(*) FILTER (WHERE p.prediction = l.label))::DOUBLE / count(*) AS accuracy
+FROM lab l JOIN pred p USING (rid) GROUP BY lower(trim(l.lang))""",
+    extra="lang",
+)
+
+# Naive Bayes count accuracy and bullying share on test rows per channel.
+ACCURACY_BY_CHANNEL_SQL = sql_parts.labelled_nb_sql(
+    """SELECT l.channel_id, c.platform, count(*) AS n_test,
+       count(*) FILTER (WHERE p.prediction = l.label) AS n_correct,
+       (count(*) FILTER (WHERE p.prediction = l.label))::DOUBLE / count(*) AS accuracy,
+       (count(*) FILTER (WHERE l.label = 1))::DOUBLE / count(*) AS bullying_share
+FROM lab l JOIN pred p USING (rid) LEFT JOIN channels c ON c.channel_id = l.channel_id
+GROUP BY l.channel_id, c.platform""",
+    extra="channel_id",
+)
+
+_AUTHOR_KEY = "CASE WHEN author_id IS NOT NULL THEN 'g:' || author_id ELSE 'r:' || comment_id END"
+
+# Naive Bayes count accuracy with whole authors held out.
+AUTHOR_GROUPED_NAIVE_BAYES_SQL = f"""WITH lab AS MATERIALIZED ({sql_parts.labelled_comments_sql("author_id", split_key=_AUTHOR_KEY)}),{sql_parts.naive_bayes_ctes()}
+SELECT (SELECT n FROM n_train) AS n_train, count(*) AS n_test, count(DISTINCT l.author_id) AS n_test_authors,
+       count(*) FILTER (WHERE p.prediction = l.label) AS n_correct,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE p.prediction = l.label))::DOUBLE / count(*) END AS accuracy
+FROM lab l JOIN pred p USING (rid)"""

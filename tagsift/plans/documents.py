@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tagsift.functions.labels import CLASSES
 from tagsift.operators import evaluation, models
 from tagsift.operators.layout import small_result
+from tagsift.plans import sql_parts
 from tagsift.plans.scoring import score_text
 from tagsift.plans.training import FeaturisedCorpus, featurise, prepare
 from tagsift.sources.tables import CONVERSATIONS, DOCUMENTS, LABELS, read_table
@@ -66,3 +67,23 @@ def score_conversation_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus.release()
     turns = read_table(spark, data_dir, CONVERSATIONS).where(F.col("text").isNotNull())
     return score_text(pipeline, turns, "text", ("conv_id", "turn", "role"), "p_toxic")
+
+
+_DOCS = f"WITH lab AS MATERIALIZED ({sql_parts.labelled_documents_sql()}),{sql_parts.naive_bayes_ctes()}"
+
+# Held-out accuracy of naive Bayes on counts over the labelled documents.
+DOCUMENTS_TOXIC_NAIVE_BAYES_SQL = f"""{_DOCS}
+SELECT (SELECT n FROM n_train) AS n_train, count(*) AS n_test,
+       count(*) FILTER (WHERE p.prediction = l.label) AS n_correct,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE p.prediction = l.label))::DOUBLE / count(*) END AS accuracy
+FROM lab l JOIN pred p USING (rid)"""
+
+# Scores of documents with text and no label row.
+SCORE_UNLABELLED_DOCUMENTS_SQL = f"""{_DOCS}{sql_parts.scoring_ctes(
+    "SELECT doc_id, text FROM documents WHERE text IS NOT NULL AND doc_id NOT IN (SELECT doc_id FROM labels)")}
+SELECT n.doc_id, p.prediction, p.p1 AS p_toxic FROM new_rows n JOIN new_pred p USING (nid)"""
+
+# Scores of every conversation turn with text.
+SCORE_CONVERSATION_TURNS_SQL = f"""{_DOCS}{sql_parts.scoring_ctes(
+    "SELECT conv_id, turn, role, text FROM conversations WHERE text IS NOT NULL")}
+SELECT n.conv_id, n.turn, n.role, p.prediction, p.p1 AS p_toxic FROM new_rows n JOIN new_pred p USING (nid)"""

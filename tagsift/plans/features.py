@@ -21,6 +21,7 @@ from tagsift.operators.layout import small_result
 from tagsift.operators.models import COUNT, TFIDF
 from tagsift.operators.splitting import assign_split
 from tagsift.plans.classification import KEEP, export_table, labelled_corpus
+from tagsift.plans import sql_parts
 from tagsift.plans.training import FeaturisedCorpus, feature_column, prepare
 from tagsift.sources.export import labelled_rows
 
@@ -206,3 +207,85 @@ def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = models.feature_importances(spark, fitted, corpus.featurizer.terms)
     corpus.release()
     return out
+
+
+# Tokens of every export row with text.
+TOKENIZE_SQL = f"""SELECT comment_id, export_file, {sql_parts.tokens_sql('comments')} AS tokens
+FROM tagged_comments WHERE comments IS NOT NULL"""
+
+_LAB = f"WITH lab AS MATERIALIZED ({sql_parts.labelled_comments_sql()})"
+
+# Split side of every labelled row.
+TRAIN_TEST_SPLIT_SQL = f"""{_LAB}
+SELECT comment_id, export_file, label, split FROM lab"""
+
+# The vocabulary: top 20,000 training terms by count among those in 2+ training rows.
+VOCABULARY_SQL = sql_parts.labelled_nb_sql(
+    "SELECT term_index::INTEGER AS term_index, term, term_count, doc_freq FROM vocab"
+)
+
+# Smoothed IDF of every vocabulary term.
+IDF_WEIGHTS_SQL = sql_parts.labelled_nb_sql(
+    "SELECT term, doc_freq, ln((n + 1.0) / (doc_freq + 1.0)) AS idf FROM vocab CROSS JOIN n_train"
+)
+
+# Vocabulary term counts of every labelled row.
+COUNT_VECTORIZE_SQL = sql_parts.labelled_nb_sql(
+    """SELECT l.comment_id, l.export_file, l.split, r.term, r.tf::DOUBLE AS tf
+FROM row_tf r JOIN lab l USING (rid)"""
+)
+
+_TFIDF_ROWS = """SELECT l.comment_id, l.export_file, l.split, r.term, r.tf::DOUBLE AS tf,
+       r.tf * ln((n.n + 1.0) / (v.doc_freq + 1.0)) AS tfidf
+FROM row_tf r JOIN lab l USING (rid) JOIN vocab v USING (term) CROSS JOIN n_train n"""
+
+# Counts times training IDF for every labelled row.
+TFIDF_VECTORIZE_SQL = sql_parts.labelled_nb_sql(_TFIDF_ROWS)
+
+# Classifier input (TF-IDF) of every labelled row.
+ASSEMBLE_FEATURES_SQL = sql_parts.labelled_nb_sql(
+    f"SELECT comment_id, export_file, split, term, tfidf AS value FROM ({_TFIDF_ROWS})"
+)
+
+# Counts and TF-IDF of the 20 training rows with the smallest comment_id.
+FEATURE_PREVIEW_SQL = sql_parts.labelled_nb_sql(
+    f"""SELECT t.comment_id, t.export_file, t.term, t.tf, t.tfidf
+FROM ({_TFIDF_ROWS.replace('SELECT l.comment_id', 'SELECT l.rid, l.comment_id')}) t
+WHERE t.rid IN (SELECT rid FROM lab WHERE split = 'train' ORDER BY comment_id, export_file, rid LIMIT 20)"""
+)
+
+# Tokens, in-vocabulary tokens and rows without vocabulary terms per split.
+VOCABULARY_COVERAGE_SQL = sql_parts.labelled_nb_sql(
+    """SELECT s.split, count(l.rid) AS n_rows, coalesce(sum(len(l.tokens)), 0) AS n_tokens,
+       coalesce(sum(r.n_in), 0) AS n_in_vocab,
+       CASE WHEN sum(len(l.tokens)) > 0 THEN coalesce(sum(r.n_in), 0)::DOUBLE / sum(len(l.tokens)) END AS share_in_vocab,
+       count(l.rid) FILTER (WHERE r.n_in IS NULL) AS n_empty_rows
+FROM (VALUES ('train'), ('test')) s(split)
+LEFT JOIN lab l ON l.split = s.split
+LEFT JOIN (SELECT rid, sum(tf) AS n_in FROM row_tf GROUP BY rid) r ON r.rid = l.rid
+GROUP BY s.split"""
+)
+
+# Test rows without any vocabulary term.
+ZERO_VECTOR_DOCUMENTS_SQL = sql_parts.labelled_nb_sql(
+    """SELECT comment_id, export_file, label, len(tokens)::INTEGER AS n_tokens FROM lab
+WHERE split = 'test' AND rid NOT IN (SELECT rid FROM row_tf)"""
+)
+
+# The 20 vocabulary terms whose naive Bayes likelihood most favours bullying.
+DISCRIMINATIVE_TERMS_SQL = sql_parts.labelled_nb_sql(
+    """SELECT term, count_bullying, count_other, log_ratio FROM (
+  SELECT g1.term, g1.s::BIGINT AS count_bullying, g0.s::BIGINT AS count_other,
+         t1.w - t0.w AS log_ratio
+  FROM grid g1 JOIN grid g0 ON g0.term = g1.term AND g0.c = 0
+  JOIN theta t1 ON t1.term = g1.term AND t1.c = 1
+  JOIN theta t0 ON t0.term = g1.term AND t0.c = 0
+  WHERE g1.c = 1)
+ORDER BY log_ratio DESC, term LIMIT 20"""
+)
+
+# Naive Bayes log priors (term null) and log term likelihoods per class.
+FIT_NAIVE_BAYES_SQL = sql_parts.labelled_nb_sql(
+    """SELECT c AS class, NULL AS term, p AS log_weight FROM prior
+UNION ALL SELECT c AS class, term, w AS log_weight FROM theta"""
+)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tagsift.functions.text import tokenize
 from tagsift.operators import models
 from tagsift.operators.layout import small_result
+from tagsift.plans import sql_parts
 from tagsift.plans.classification import labelled_corpus
 from tagsift.sources.storage import shared_path
 from tagsift.sources.tables import COMMENT_STREAM, read_table
@@ -107,3 +108,14 @@ def score_comment_stream(spark: SparkSession, data_dir: str, model_dir: str | No
     )
     first = first_deliveries(feed).where(F.col("comments").isNotNull())
     return score_text(scorer, first, "comments", ("comment_id", "channel_id", "event_time"), "p_bullying")
+
+
+# Summary of the saved naive Bayes count model.
+SAVE_NAIVE_BAYES_MODEL_SQL = sql_parts.labelled_nb_sql(
+    """SELECT (SELECT count(*) FROM vocab)::INTEGER AS vocabulary_size, (SELECT n FROM n_train) AS n_train,
+       (SELECT count(*) FROM lab WHERE split = 'train' AND label = 1) AS n_train_bullying,
+       (SELECT p FROM prior WHERE c = 0) AS log_prior_0, (SELECT p FROM prior WHERE c = 1) AS log_prior_1"""
+)
+
+# Every comment of the feed scored once, from its earliest delivery.
+SCORE_COMMENT_STREAM_SQL = sql_parts.comment_stream_scores_sql()

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagsift.functions.text import tokenize
+from tagsift.plans import sql_parts
 from tagsift.streaming.sinks import changelog_writer, read_changelog, read_latest
 
 DELIVERY_FIELDS = ("channel_id", "author_id", "event_time", "comments", "lang", "edited")
@@ -236,3 +237,13 @@ def read_scored_comments(spark: SparkSession, table: str) -> DataFrame:
 
 def read_deduped_comments(spark: SparkSession, table: str) -> DataFrame:
     return read_latest(spark, table, ("comment_id",))
+
+
+# The exactly-once comment table: earliest delivery plus number of deliveries.
+STREAM_DEDUPE_COMMENTS_SQL = f"""SELECT f.comment_id, f.channel_id, f.author_id, f.event_time, f.arrival_time,
+       f.comments, f.lang, f.edited, c.n AS n_deliveries
+FROM ({sql_parts.FIRST_DELIVERIES_SQL}) f
+JOIN (SELECT comment_id, count(*) AS n FROM comment_stream GROUP BY comment_id) c USING (comment_id)"""
+
+# Streamed scores equal the batch scores of every comment's earliest delivery.
+STREAM_SCORE_COMMENTS_SQL = sql_parts.comment_stream_scores_sql()
