@@ -53,8 +53,8 @@ def term_document_frequency(tokens: DataFrame, tokens_col: str = "tokens") -> Da
     entries = tokens.select(
         "label",
         F.size(arr).alias("_n"),
-        F.posexplode(F.concat(arr, F.array_distinct(arr))).alias("_pos", "term"),
-    )
+        F.posexplode_outer(F.concat(arr, F.array_distinct(arr))).alias("_pos", "term"),
+    ).where(F.col("_pos").isNotNull())
     holding = F.col("_pos") >= F.col("_n")
     return entries.groupBy("term").agg(
         F.count_if(~holding).alias("term_count"),
@@ -69,7 +69,8 @@ def top_terms_by_class(tokens: DataFrame, k: int = 20, tokens_col: str = "tokens
     Each label's top-k is a per-task top-k plus one small merge, so no task
     ever sorts all distinct terms of a class.
     """
-    counts = tokens.select("label", F.explode(tokens_col).alias("term")).groupBy("label", "term").agg(
+    terms = tokens.select("label", F.posexplode_outer(tokens_col).alias("_pos", "term"))
+    counts = terms.where(F.col("_pos").isNotNull()).groupBy("label", "term").agg(
         F.count(F.lit(1)).alias("term_count")
     )
     parts = []

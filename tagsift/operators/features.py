@@ -20,13 +20,12 @@ row.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 # Defaults of the classification jobs: keep the 20,000 most frequent training
@@ -34,17 +33,6 @@ from pyspark.sql import types as T
 VOCABULARY_SIZE = 20_000
 MIN_DOC_FREQ = 2
 
-VOCABULARY_SCHEMA = T.StructType(
-    [
-        T.StructField("term_index", T.IntegerType(), False),
-        T.StructField("term", T.StringType(), False),
-        T.StructField("term_count", T.LongType(), False),
-        T.StructField("doc_freq", T.LongType(), False),
-        T.StructField("idf", T.DoubleType(), False),
-    ]
-)
-
-
 def term_statistics(
     tokens: DataFrame, tokens_col: str = "tokens", by: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -58,11 +46,13 @@ def term_statistics(
     """
     arr = F.col(tokens_col)
     marker = F.array(F.lit(None).cast("string"))
+    # An outer generator: Catalyst infers no "non-empty array" filter for it,
+    # which would be pushed below the projection and tokenize every row twice.
     entries = tokens.select(
         *by,
         F.size(arr).alias("_n"),
-        F.posexplode(F.concat(arr, F.array_distinct(arr), marker)).alias("_pos", "term"),
-    )
+        F.posexplode_outer(F.concat(arr, F.array_distinct(arr), marker)).alias("_pos", "term"),
+    ).where(F.col("_pos").isNotNull())
     return entries.groupBy(*by, "term").agg(
         F.count_if(F.col("_pos") < F.col("_n")).alias("term_count"),
         F.count_if(F.col("_pos") >= F.col("_n")).alias("doc_freq"),
@@ -78,6 +68,18 @@ def idf_column(n_rows: Column, doc_freq: Column) -> Column:
     return F.log((n_rows.cast("double") + 1.0) / (doc_freq.cast("double") + 1.0))
 
 
+def _java_string_array(spark: SparkSession, items: list[str]):
+    """A JVM ``String[]`` of ``items``, built with one call.
+
+    Copying a Python list into a JVM array element by element costs one
+    Py4J round trip per element (seconds for a 20,000-term vocabulary);
+    joining on a line feed, which never occurs inside a token, and splitting
+    on the JVM side moves it at once.
+    """
+    jvm = spark.sparkContext._jvm
+    return jvm.java.util.regex.Pattern.compile("\n").split("\n".join(items), -1)
+
+
 @dataclass
 class TextFeaturizer:
     """Fitted vocabulary and IDF; turns token arrays into count and TF-IDF vectors."""
@@ -89,6 +91,7 @@ class TextFeaturizer:
     tokens_col: str = "tokens"
     counts_col: str = "counts"
     tfidf_col: str = "tfidf"
+    _vocabulary_table: DataFrame | None = field(default=None, repr=False)
 
     @property
     def size(self) -> int:
@@ -99,9 +102,15 @@ class TextFeaturizer:
         return [idf_value(self.n_train, df) for df in self.doc_freqs]
 
     def count_model(self) -> CountVectorizerModel:
-        return CountVectorizerModel.from_vocabulary(
-            self.terms, inputCol=self.tokens_col, outputCol=self.counts_col
-        )
+        """The vocabulary as a ``CountVectorizerModel`` (term i counts into index i)."""
+        spark = SparkSession.getActiveSession()
+        if spark is None or any("\n" in t for t in self.terms):
+            model = CountVectorizerModel.from_vocabulary(self.terms, inputCol=self.tokens_col)
+        else:
+            java_class = spark.sparkContext._jvm.org.apache.spark.ml.feature.CountVectorizerModel
+            model = CountVectorizerModel(java_class(_java_string_array(spark, self.terms)))
+            model.setInputCol(self.tokens_col)
+        return model.setOutputCol(self.counts_col)
 
     def idf_model(self) -> ElementwiseProduct:
         return ElementwiseProduct(
@@ -116,16 +125,20 @@ class TextFeaturizer:
     def vocabulary(self, spark: SparkSession) -> DataFrame:
         """The vocabulary as a table: term_index, term, term_count, doc_freq, idf.
 
-        Its size is bounded by the fitted vocabulary size, so it is safe to
-        broadcast in joins.
+        Built from one row of arrays exploded by Spark (cheap to ship), and
+        kept for reuse.  Its size is bounded by the fitted vocabulary size, so
+        it is safe to broadcast in joins.
         """
-        rows = [
-            (i, t, c, d, w)
-            for i, (t, c, d, w) in enumerate(
-                zip(self.terms, self.term_counts, self.doc_freqs, self.idf)
+        if self._vocabulary_table is None:
+            row = spark.createDataFrame(
+                [(self.terms, self.term_counts, self.doc_freqs, self.idf)],
+                "term array<string>, term_count array<bigint>, doc_freq array<bigint>, idf array<double>",
+            )
+            entries = F.arrays_zip("term", "term_count", "doc_freq", "idf")
+            self._vocabulary_table = row.select(F.posexplode(entries).alias("term_index", "e")).select(
+                F.col("term_index").cast("int"), "e.term", "e.term_count", "e.doc_freq", "e.idf"
             )
-        ]
-        return spark.createDataFrame(rows, VOCABULARY_SCHEMA)
+        return self._vocabulary_table
 
 
 def fit_featurizer(
@@ -189,8 +202,10 @@ def long_form(
 
     The vocabulary table is bounded by the vocabulary size, so it is broadcast.
     """
-    exploded = df.select(*keep, F.explode(vector_entries(vec_col)).alias("e")).select(
-        *keep, F.col("e.index").alias("term_index"), F.col("e.value").alias(value_name)
+    exploded = (
+        df.select(*keep, F.explode_outer(vector_entries(vec_col)).alias("e"))
+        .where(F.col("e").isNotNull())
+        .select(*keep, F.col("e.index").alias("term_index"), F.col("e.value").alias(value_name))
     )
     terms = F.broadcast(vocabulary.select("term_index", "term"))
     return exploded.join(terms, "term_index").select(*keep, "term", value_name)

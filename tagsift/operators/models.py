@@ -119,16 +119,42 @@ def predict(fitted, df: DataFrame, keep: tuple[str, ...], label_col: str = "labe
     return scored.select(*cols)
 
 
+def _term_table(spark: SparkSession, terms: list[str], columns: dict[str, list]) -> DataFrame:
+    """One row per term index from parallel per-term lists.
+
+    The lists travel as one row of arrays and are exploded by Spark, which
+    is far cheaper than shipping one Python tuple per term.
+    """
+    names = ["term", *columns]
+    row = spark.createDataFrame(
+        [(terms, *[[float(v) for v in vals] for vals in columns.values()])],
+        ", ".join(["term array<string>", *[f"{c} array<double>" for c in columns]]),
+    )
+    entries = F.arrays_zip(*names)
+    return row.select(F.posexplode(entries).alias("term_index", "e")).select(
+        F.col("term_index").cast("int"), *[F.col(f"e.{c}").alias(c) for c in names]
+    )
+
+
 def naive_bayes_weights(spark: SparkSession, fitted, terms: list[str]) -> DataFrame:
     """Naive Bayes log priors (term null) and log term likelihoods per class."""
     pi = fitted.pi.toArray()
     theta = fitted.theta.toArray()
-    rows: list[tuple] = []
-    for c in range(len(pi)):
-        rows.append((c, None, float(pi[c])))
-        rows.extend((c, t, float(w)) for t, w in zip(terms, theta[c]))
-    schema = "class int, term string, log_weight double"
-    return spark.createDataFrame(rows, schema)
+    per_term = _term_table(spark, terms, {f"w{c}": list(theta[c]) for c in range(len(pi))})
+    likelihoods = per_term.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("class"), F.col("term"), F.col(f"w{c}").alias("log_weight"))
+                    for c in range(len(pi))
+                ]
+            )
+        )
+    )
+    priors = spark.createDataFrame(
+        [(c, None, float(pi[c])) for c in range(len(pi))], "class int, term string, log_weight double"
+    )
+    return priors.unionByName(likelihoods)
 
 
 def linear_coefficients(
@@ -136,10 +162,11 @@ def linear_coefficients(
 ) -> DataFrame:
     """Intercept (term null, index -1) and per-term coefficients of a linear model."""
     coef = fitted.coefficients.toArray()
-    rows = [(-1, None, float(fitted.intercept))]
-    idx = np.flatnonzero(coef) if nonzero_only else range(len(coef))
-    rows.extend((int(i), terms[int(i)], float(coef[int(i)])) for i in idx)
-    return spark.createDataFrame(rows, "term_index int, term string, coefficient double")
+    intercept = spark.createDataFrame([(-1, None, float(fitted.intercept))], "term_index int, term string, coefficient double")
+    per_term = _term_table(spark, terms, {"coefficient": list(coef)})
+    if nonzero_only:
+        per_term = per_term.where(F.col("coefficient") != 0.0)
+    return intercept.unionByName(per_term)
 
 
 def feature_importances(spark: SparkSession, fitted, terms: list[str]) -> DataFrame:

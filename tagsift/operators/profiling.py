@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagsift.functions.labels import PLAIN_DECIMAL, cast_label
+from tagsift.functions.labels import PLAIN_DECIMAL, cast_label, is_trainable
 
 
 def preview(df: DataFrame, n: int = 20, order_by: str | tuple[str, ...] | None = "comment_id") -> DataFrame:
@@ -19,12 +19,16 @@ def preview(df: DataFrame, n: int = 20, order_by: str | tuple[str, ...] | None =
     return ordered.limit(n)
 
 
-def describe(export: DataFrame, text_col: str = "comments", tag_col: str = "tagging") -> DataFrame:
+def describe(
+    export: DataFrame, text_col: str = "comments", tag_col: str = "tagging", count_invalid: bool = False
+) -> DataFrame:
     """Count, mean, sample stddev, min and max of the text and the cast label.
 
     One row per column ("comments", "label").  For the text, mean and stddev
     cover only values that are decimal numbers once trimmed; min and max are
-    the least and greatest texts in code-point order.  Computed in one pass.
+    the least and greatest texts in code-point order.  Computed in one pass;
+    with ``count_invalid`` the same pass also counts the rows that cannot
+    train a model (column ``n_invalid``).
     """
     text = F.col(text_col)
     numeric_text = F.when(F.trim(text).rlike(PLAIN_DECIMAL), F.trim(text).try_cast("double"))
@@ -40,6 +44,7 @@ def describe(export: DataFrame, text_col: str = "comments", tag_col: str = "tagg
         F.stddev_samp(label).alias("l_sd"),
         F.min(label).cast("string").alias("l_min"),
         F.max(label).cast("string").alias("l_max"),
+        F.count_if(~is_trainable(text, label)).alias("n_invalid"),
     )
     rows = F.array(
         F.struct(
@@ -59,4 +64,5 @@ def describe(export: DataFrame, text_col: str = "comments", tag_col: str = "tagg
             F.col("l_max").alias("max"),
         ),
     )
-    return s.select(F.inline(rows))
+    extra = ["n_invalid"] if count_invalid else []
+    return s.select(F.inline(rows), *extra)

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagsift.functions.labels import CLASSES, cast_label, is_trainable
-from tagsift.sources.export import EXPORT_COLUMNS
+
+# Rows of an export equal in these columns are copies of one another.
+ROW_KEY = ("comment_id", "export_file")
 
 
 def tag_values(export: DataFrame, tag_col: str = "tagging") -> DataFrame:
@@ -22,9 +24,14 @@ def tag_values(export: DataFrame, tag_col: str = "tagging") -> DataFrame:
     return counts.select(tag_col, "n_rows", cast_label(tag_col).alias("label"))
 
 
-def duplicate_rows(export: DataFrame, columns: tuple[str, ...] = EXPORT_COLUMNS) -> DataFrame:
-    """Rows that occur more than once verbatim (nulls equal), with their number of copies."""
-    copies = export.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+def duplicate_rows(export: DataFrame, key: tuple[str, ...] = ROW_KEY) -> DataFrame:
+    """Rows that occur more than once verbatim, with their number of copies.
+
+    Export rows equal in (comment_id, export_file) are copies of each other,
+    so grouping by that key finds verbatim repeats while shuffling only the
+    key, never the comment text.
+    """
+    copies = export.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"))
     return copies.where(F.col("copies") > 1).select("comment_id", "export_file", "copies")
 
 
@@ -44,24 +51,32 @@ def conflicting_labels(export: DataFrame) -> DataFrame:
     return per_comment.where((F.col("n_label_0") > 0) & (F.col("n_label_1") > 0))
 
 
-def export_file_audit(export: DataFrame, columns: tuple[str, ...] = EXPORT_COLUMNS) -> DataFrame:
+def export_file_audit(export: DataFrame) -> DataFrame:
     """Per export file: rows, verbatim repeats, rows without text, unusable tags, usable and bullying rows.
 
-    Rows are first collapsed to distinct rows with their copy counts (all row
-    properties are the same for every copy), then summed per file.
+    Each row is reduced to small flags first; rows are then collapsed per
+    (export_file, comment_id) -- copies within a file share that key -- and
+    summed per file, so both shuffles carry a few numbers per row.
     """
     label = cast_label("tagging")
-    distinct = export.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     no_text = F.col("comments").isNull()
     valid = is_trainable("comments", label)
-    per_row = distinct.select(
+    flags = export.select(
         "export_file",
+        "comment_id",
         "exported_at",
-        "copies",
-        F.when(no_text, F.col("copies")).otherwise(0).alias("no_text"),
-        F.when(~no_text & ~valid, F.col("copies")).otherwise(0).alias("bad_label"),
-        F.when(valid, F.col("copies")).otherwise(0).alias("valid"),
-        F.when(valid & (label == 1), F.col("copies")).otherwise(0).alias("bullying"),
+        no_text.cast("int").alias("no_text"),
+        (~no_text & ~valid).cast("int").alias("bad_label"),
+        valid.cast("int").alias("valid"),
+        (valid & (label == 1)).cast("int").alias("bullying"),
+    )
+    per_row = flags.groupBy("export_file", "comment_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.sum("no_text").alias("no_text"),
+        F.sum("bad_label").alias("bad_label"),
+        F.sum("valid").alias("valid"),
+        F.sum("bullying").alias("bullying"),
+        F.min("exported_at").alias("exported_at"),
     )
     return per_row.groupBy("export_file").agg(
         F.sum("copies").cast("bigint").alias("n_rows"),

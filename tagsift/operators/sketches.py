@@ -19,7 +19,8 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_terms(tokens: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """Approximate distinct terms overall and per label: scope, approx_terms."""
-    terms = tokens.select("label", F.explode(tokens_col).alias("term"))
+    # Outer generators throughout: no inferred filter re-runs the tokenizer.
+    terms = tokens.select("label", F.explode_outer(tokens_col).alias("term"))
     s = terms.agg(
         F.approx_count_distinct("term", DISTINCT_RSD).alias("all"),
         F.approx_count_distinct(F.when(F.col("label") == 0, F.col("term")), DISTINCT_RSD).alias("label_0"),
@@ -58,7 +59,9 @@ def approx_frequent_terms(
     second pass counts only those candidates, exactly, together with the total
     token count, so the reported counts carry no sketch error.
     """
-    terms = tokens.select(F.explode(tokens_col).alias("term"))
+    terms = tokens.select(F.posexplode_outer(tokens_col).alias("_pos", "term")).where(
+        F.col("_pos").isNotNull()
+    ).select("term")
     support = 0.8 * min_share
     candidates = terms.freqItems(["term"], support).first()[0] or []
     if not candidates:

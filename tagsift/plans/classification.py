@@ -42,12 +42,12 @@ def export_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_corpus(
-    spark: SparkSession, data_dir: str, keep: tuple[str, ...] = KEEP, keep_tokens: bool = False
+    spark: SparkSession, data_dir: str, keep: tuple[str, ...] = KEEP, reuse: bool = False
 ) -> FeaturisedCorpus:
     """Featurised labelled comments of the export: split, counts and TF-IDF."""
     extra = tuple(c for c in keep if c != "comment_id")
     labelled = labelled_rows(export_table(spark, data_dir), keep=("comment_id", *extra))
-    return featurise(prepare(labelled), keep, keep_tokens=keep_tokens)
+    return featurise(prepare(labelled), keep, reuse=reuse)
 
 
 def _job(
@@ -118,7 +118,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The corpus is split, featurised and persisted once; the ten fits reuse it.
     """
-    corpus = labelled_corpus(spark, data_dir)
+    corpus = labelled_corpus(spark, data_dir, reuse=True)
     results = []
     for model in MODELS:
         for featuriser in (COUNT, TFIDF):
@@ -330,7 +330,7 @@ def naive_bayes_kfold_accuracy(spark: SparkSession, data_dir: str, k: int = 5) -
     results = []
     for fold in range(k):
         marked = tokens.withColumn("split", F.when(F.col("fold") == fold, F.lit(TEST)).otherwise(F.lit(TRAIN)))
-        corpus = featurise(marked, KEEP)
+        corpus = featurise(marked, KEEP, reuse=True)
         _, _, result = evaluate(corpus, NAIVE_BAYES, COUNT)
         row = result.first()
         results.append((fold, row["n_train"], row["n_test"], row["n_correct"], row["accuracy"]))

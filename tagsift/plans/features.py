@@ -70,8 +70,10 @@ def vector_pairs(corpus: FeaturisedCorpus, rows: DataFrame, keep: tuple[str, ...
     entries = F.arrays_zip(
         cv["indices"].alias("term_index"), cv["values"].alias("tf"), iv["values"].alias("tfidf")
     )
-    exploded = rows.select(*keep, F.explode(entries).alias("e")).select(
-        *keep, "e.term_index", "e.tf", "e.tfidf"
+    exploded = (
+        rows.select(*keep, F.explode_outer(entries).alias("e"))
+        .where(F.col("e").isNotNull())
+        .select(*keep, "e.term_index", "e.tf", "e.tfidf")
     )
     terms = F.broadcast(corpus.vocabulary().select("term_index", "term"))
     return exploded.join(terms, "term_index").select(*keep, "term", "tf", "tfidf")
@@ -130,7 +132,9 @@ def zero_vector_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_term_sums(corpus: FeaturisedCorpus, featuriser: str = COUNT) -> DataFrame:
     """Per vocabulary term: summed feature value over bullying and over other training rows."""
-    entries = corpus.train.select("label", F.explode(vector_entries(feature_column(featuriser))).alias("e"))
+    entries = corpus.train.select(
+        "label", F.explode_outer(vector_entries(feature_column(featuriser))).alias("e")
+    ).where(F.col("e").isNotNull())
     sums = entries.groupBy(F.col("e.index").alias("term_index")).agg(
         F.coalesce(F.sum(F.when(F.col("label") == 1, F.col("e.value"))), F.lit(0.0)).alias("s1"),
         F.coalesce(F.sum(F.when(F.col("label") == 0, F.col("e.value"))), F.lit(0.0)).alias("s0"),

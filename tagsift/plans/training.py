@@ -11,6 +11,7 @@ experiment (raw preview, column profile, quarantined rows, feature preview).
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -28,13 +29,15 @@ from tagsift.operators.features import (
     fit_featurizer,
     long_form,
 )
-from tagsift.operators.layout import ensure_parallelism, persist
+from tagsift.operators.layout import persist
 from tagsift.operators.profiling import describe, preview
 from tagsift.operators.splitting import assign_group_split, assign_split
 from tagsift.sources.export import labelled_rows, quarantine
 
 RESULT_COLUMNS = ("model", "featuriser", "n_train", "n_test", "n_correct", "accuracy")
 
+log = logging.getLogger(__name__)
+
 
 def prepare(
     labelled: DataFrame,
@@ -48,10 +51,12 @@ def prepare(
 ) -> DataFrame:
     """Labelled rows with ``tokens``, ``n_tokens`` and ``split``.
 
+    ``labelled`` is expected to be spread already (``labelled_rows`` does it).
+
     With ``group_col`` every non-null group lies wholly on one side of the
     split.  The text column is dropped unless ``keep_text``.
     """
-    spread = ensure_parallelism(labelled, key)
+    spread = labelled
     if group_col is not None:
         with_split = assign_group_split(spread, group_col, key, test_fraction, seed)
     else:
@@ -62,7 +67,7 @@ def prepare(
 
 @dataclass
 class FeaturisedCorpus:
-    """Labelled rows with split, count and TF-IDF vectors, persisted for reuse."""
+    """Labelled rows with split, count and TF-IDF vectors (persisted when reused)."""
 
     rows: DataFrame
     featurizer: TextFeaturizer
@@ -95,13 +100,19 @@ def featurise(
     min_df: int = MIN_DOC_FREQ,
     split_col: str = "split",
     keep_tokens: bool = False,
+    reuse: bool = False,
 ) -> FeaturisedCorpus:
-    """Fit vocabulary and IDF on the training side and vectorise every row."""
+    """Fit vocabulary and IDF on the training side and vectorise every row.
+
+    With ``reuse`` the vectors are persisted because several models will be
+    fitted on them.  A single fit does not need it: naive Bayes reads the
+    training rows once, and MLlib's iterative learners cache their own input.
+    """
     featurizer = fit_featurizer(prepared.where(F.col(split_col) == TRAIN), size, min_df)
     vectors = featurizer.transform(prepared)
     cols = [*keep, "label", split_col, "n_tokens", "counts", "tfidf"] + (["tokens"] if keep_tokens else [])
-    rows = persist(vectors.select(*cols))
-    return FeaturisedCorpus(rows, featurizer, keep, split_col)
+    rows = vectors.select(*cols)
+    return FeaturisedCorpus(persist(rows) if reuse else rows, featurizer, keep, split_col)
 
 
 def feature_column(featuriser: str) -> str:
@@ -173,6 +184,19 @@ def feature_table(corpus: FeaturisedCorpus, featuriser: str, rows: DataFrame | N
     return long_form(source, feature_column(featuriser), corpus.vocabulary(), keep, "value")
 
 
+def inspect_export(export: DataFrame, n: int = 20) -> tuple[list, list, int]:
+    """The inspection steps before training: raw preview, column profile, quarantined count.
+
+    Two scans: a top-``n`` for the preview, and one aggregation that yields the
+    profile together with the number of rows set aside.  All three results
+    are bounded (``n`` rows, two rows, one number).
+    """
+    rows = preview(export, n, ("comment_id", "export_file")).collect()
+    profile = describe(export, count_invalid=True).collect()
+    n_quarantined = int(profile[0]["n_invalid"])
+    return rows, [r.asDict() for r in profile], n_quarantined
+
+
 def run_job(
     export: DataFrame,
     model: str,
@@ -181,15 +205,28 @@ def run_job(
     size: int = VOCABULARY_SIZE,
     min_df: int = MIN_DOC_FREQ,
     seed: int = DEFAULT_SEED,
+    inspect: bool = True,
 ) -> JobReport:
-    """One classification job over a labelled comment export."""
+    """One classification job over a labelled comment export.
+
+    With ``inspect`` the job first looks at the export (first raw rows,
+    profile of text and label, count of rows set aside) and, for TF-IDF,
+    at the features of 20 training rows, logging what it sees.
+    """
     keep = ("comment_id", "export_file")
+    if inspect:
+        rows, profile, n_quarantined = inspect_export(export)
+        log.info("first %d raw rows: %s", len(rows), rows)
+        log.info("profile: %s", profile)
+        log.info("rows set aside (no text or no 0/1 label): %d", n_quarantined)
     labelled = labelled_rows(export, keep=keep)
     corpus = featurise(prepare(labelled, seed=seed), keep, size, min_df)
-    fitted, predictions, result = evaluate(corpus, model, featuriser, overrides)
     fp = preview_features(corpus) if featuriser == models.TFIDF else None
+    if inspect and fp is not None:
+        log.info("training features: %s", fp.collect())
+    fitted, predictions, result = evaluate(corpus, model, featuriser, overrides)
     return JobReport(
-        preview=preview(export),
+        preview=preview(export, 20, ("comment_id", "export_file")),
         profile=describe(export),
         quarantined=quarantine(export),
         feature_preview=fp,
@@ -212,8 +249,10 @@ def preview_features(corpus: FeaturisedCorpus, n: int = 20) -> DataFrame:
     entries = F.arrays_zip(
         cv["indices"].alias("term_index"), cv["values"].alias("tf"), iv["values"].alias("tfidf")
     )
-    exploded = chosen.select(*corpus.keep, F.explode(entries).alias("e")).select(
-        *corpus.keep, "e.term_index", "e.tf", "e.tfidf"
+    exploded = (
+        chosen.select(*corpus.keep, F.explode_outer(entries).alias("e"))
+        .where(F.col("e").isNotNull())
+        .select(*corpus.keep, "e.term_index", "e.tf", "e.tfidf")
     )
     terms = F.broadcast(corpus.vocabulary().select("term_index", "term"))
     return exploded.join(terms, "term_index").select(*corpus.keep, "term", "tf", "tfidf")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagsift.functions.labels import cast_label, invalid_reason, is_trainable
+from tagsift.operators.layout import ensure_parallelism
 
 # The export's columns in file order.
 EXPORT_COLUMNS = (
@@ -82,14 +83,15 @@ def labelled_rows(
     """Rows that can train a model: non-null text and a label of 0 or 1.
 
     Output columns: ``keep`` + ``text`` + ``label``.  Repeated rows are kept,
-    each counting once per occurrence.
+    each counting once per occurrence.  A small input with fewer splits than
+    cores is spread over all cores (see ``ensure_parallelism``).
     """
     projected = export.select(
         *keep,
         F.col(text_col).alias("text"),
         cast_label(tag_col).alias("label"),
     )
-    return projected.where(is_trainable("text", "label"))
+    return ensure_parallelism(projected.where(is_trainable("text", "label")), keep[0])
 
 
 def load_labelled_comments(export: DataFrame) -> DataFrame:
