@@ -40,7 +40,8 @@ def is_trainable(text: Column | str, label: Column | str) -> Column:
     """True when a row has text and a label of 0 or 1."""
     text_c = F.col(text) if isinstance(text, str) else text
     label_c = F.col(label) if isinstance(label, str) else label
-    return F.coalesce(text_c.isNotNull() & label_c.isin(*CLASSES), F.lit(False))
+    # The null check stays a plain conjunct so it can reach the Parquet scan.
+    return text_c.isNotNull() & F.coalesce(label_c.isin(*CLASSES), F.lit(False))
 
 
 def invalid_reason(text: Column | str, label: Column | str) -> Column:

@@ -11,6 +11,8 @@ rows with equal text always get equal scores.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +29,14 @@ from tagsift.sources.tables import COMMENT_STREAM, read_table
 NAIVE_BAYES_COUNT_MODEL = "naive_bayes_count"
 
 
-def default_model_dir(spark: SparkSession, name: str = NAIVE_BAYES_COUNT_MODEL) -> str:
-    return shared_path(spark, "models", name)
+def default_model_dir(spark: SparkSession, data_dir: str, name: str = NAIVE_BAYES_COUNT_MODEL) -> str:
+    """Model folder below the shared folder, one per training table folder.
+
+    Keying the folder by the data it was trained on keeps a model fitted on
+    one set of tables from ever scoring for another.
+    """
+    tag = hashlib.sha256(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return shared_path(spark, "models", f"{name}-{tag}")
 
 
 def fit_naive_bayes_pipeline(spark: SparkSession, data_dir: str):
@@ -56,7 +64,7 @@ def save_naive_bayes_model(spark: SparkSession, data_dir: str, model_dir: str |
     Returns one row: vocabulary size, training rows, bullying training rows
     and the two log priors.
     """
-    target = model_dir or default_model_dir(spark)
+    target = model_dir or default_model_dir(spark, data_dir)
     pipeline, summary = fit_naive_bayes_pipeline(spark, data_dir)
     pipeline.write().overwrite().save(target)
     return small_result(summary)
@@ -69,7 +77,7 @@ def load_scorer(model_dir: str) -> PipelineModel:
 
 def ensure_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> PipelineModel:
     """Load the saved model, fitting and saving it first if the folder is empty."""
-    target = model_dir or default_model_dir(spark)
+    target = model_dir or default_model_dir(spark, data_dir)
     try:
         return load_scorer(target)
     except Exception:
