@@ -451,3 +451,61 @@ SELECT (SELECT n FROM n_train) AS n_train, count(*) AS n_test, count(DISTINCT l.
        count(*) FILTER (WHERE p.prediction = l.label) AS n_correct,
        CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE p.prediction = l.label))::DOUBLE / count(*) END AS accuracy
 FROM lab l JOIN pred p USING (rid)"""
+
+
+def compare_models_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the bullying class for all ten model and featuriser pairs.
+
+    Accuracy flatters a model that rarely flags anything when bullying is the
+    minority class; these counts show what each model actually catches.  One
+    persisted featurisation serves all ten fits, as in ``compare_models``.
+    """
+    corpus = labelled_corpus(spark, data_dir, reuse=True)
+    rows = []
+    for model in MODELS:
+        for featuriser in (COUNT, TFIDF):
+            _, predictions, _ = evaluate(corpus, model, featuriser)
+            r = evaluation.precision_recall(predictions).first()
+            rows.append((model, featuriser, r.tp, r.fp, r.fn, r.tn, r.precision, r.recall, r.f1))
+    out = spark.createDataFrame(
+        rows,
+        "model string, featuriser string, tp bigint, fp bigint, fn bigint, tn bigint, "
+        "precision double, recall double, f1 double",
+    )
+    corpus.release()
+    return out
+
+
+def score_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Observed bullying share per band of naive Bayes P(bullying) on the test split.
+
+    Bands are [k/bins, (k+1)/bins), the last one closed; each row gives the
+    band, its test rows, their mean predicted probability and the share that
+    is really bullying.  A calibrated model has the two close.
+    """
+    scored = predict_naive_bayes(spark, data_dir)
+    band = F.least(F.floor(F.col("p_bullying") * bins), F.lit(bins - 1)).cast("int")
+    per_band = scored.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg("p_bullying").alias("mean_p_bullying"),
+        F.avg(F.col("label").cast("double")).alias("bullying_share"),
+    )
+    return small_result(
+        per_band.select(
+            "band",
+            (F.col("band") / F.lit(float(bins))).alias("p_low"),
+            ((F.col("band") + 1) / F.lit(float(bins))).alias("p_high"),
+            "n_rows",
+            "mean_p_bullying",
+            "bullying_share",
+        )
+    )
+
+
+# Calibration bands of naive Bayes P(bullying) on the test split.
+SCORE_CALIBRATION_SQL = sql_parts.labelled_nb_sql(
+    """SELECT band, band / 10.0 AS p_low, (band + 1) / 10.0 AS p_high, count(*) AS n_rows,
+       avg(p1) AS mean_p_bullying, avg(label::DOUBLE) AS bullying_share
+FROM (SELECT least(floor(p.p1 * 10), 9)::INTEGER AS band, p.p1, l.label FROM lab l JOIN pred p USING (rid))
+GROUP BY band"""
+)

@@ -16,6 +16,7 @@ CASES = [
     (classification.class_balance, classification.CLASS_BALANCE_SQL),
     (classification.split_text_leakage, classification.SPLIT_TEXT_LEAKAGE_SQL),
     (classification.author_grouped_naive_bayes, classification.AUTHOR_GROUPED_NAIVE_BAYES_SQL),
+    (classification.score_calibration, classification.SCORE_CALIBRATION_SQL),
     (features.tokenize_comments, features.TOKENIZE_SQL),
     (features.vocabulary, features.VOCABULARY_SQL),
     (features.tfidf_vectorize, features.TFIDF_VECTORIZE_SQL),
