@@ -23,7 +23,7 @@ from tagsift.operators import models
 from tagsift.operators.layout import small_result
 from tagsift.plans import sql_parts
 from tagsift.plans.classification import labelled_corpus
-from tagsift.sources.storage import shared_path
+from tagsift.sources.storage import path_exists, shared_path
 from tagsift.sources.tables import COMMENT_STREAM, read_table
 
 NAIVE_BAYES_COUNT_MODEL = "naive_bayes_count"
@@ -78,11 +78,9 @@ def load_scorer(model_dir: str) -> PipelineModel:
 def ensure_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> PipelineModel:
     """Load the saved model, fitting and saving it first if the folder is empty."""
     target = model_dir or default_model_dir(spark, data_dir)
-    try:
-        return load_scorer(target)
-    except Exception:
+    if not path_exists(spark, f"{target}/metadata"):
         save_naive_bayes_model(spark, data_dir, target)
-        return load_scorer(target)
+    return load_scorer(target)
 
 
 def score_text(scorer: PipelineModel, df: DataFrame, text_col: str, keep: tuple[str, ...], p_name: str) -> DataFrame:

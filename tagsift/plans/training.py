@@ -167,6 +167,11 @@ class JobReport:
     fitted: Any = None
     corpus: FeaturisedCorpus | None = field(default=None, repr=False)
 
+    def write(self, out_dir: str, mode: str = "errorifexists") -> None:
+        """Write the result row and the quarantined rows as Parquet tables under ``out_dir``."""
+        self.result.write.mode(mode).parquet(f"{out_dir}/result")
+        self.quarantined.write.mode(mode).parquet(f"{out_dir}/quarantined")
+
     def show(self) -> None:
         """Print the inspection tables and the result, as the original jobs did."""
         self.preview.show(truncate=False)

@@ -58,15 +58,25 @@ def write_csv_export(df: DataFrame, path: str, mode: str = "errorifexists") -> N
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_csv_export(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def read_csv_export(
+    spark: SparkSession, path: str, columns: tuple[str, ...] | None = EXPORT_COLUMNS, **options: str
+) -> DataFrame:
     """Read CSV export files by header name, every column as a string.
 
-    No schema is inferred: a column the header lacks is absent, extra fields
-    are ignored, and the caller casts what it needs.
+    No schema is inferred.  With ``columns`` (the export's columns by
+    default) the result has exactly those columns in that order: one the
+    header lacks comes back null, and header columns not listed are
+    dropped.  Pass ``columns=None`` to keep the header as it is.
     """
     opts = dict(CSV_READ_OPTIONS)
     opts.update(options)
-    return spark.read.options(**opts).csv(path)
+    raw = spark.read.options(**opts).csv(path)
+    if columns is None:
+        return raw
+    present = set(raw.columns)
+    return raw.select(
+        *[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns]
+    )
 
 
 def with_label(export: DataFrame, text_col: str = "comments", tag_col: str = "tagging") -> DataFrame:

@@ -8,7 +8,7 @@ CSV = 'id,comments,tagging\n1,"hi, there",0\n2,"say ""no"", ok",1\n3,"two\nlines
 def test_multiline_reader_keeps_records_whole(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text(CSV)
-    rows = {r.id: (r.comments, r.tagging) for r in read_csv_export(spark, str(path)).collect()}
+    rows = {r.id: (r.comments, r.tagging) for r in read_csv_export(spark, str(path), columns=None).collect()}
     assert rows["1"] == ("hi, there", "0")
     assert rows["2"] == ('say "no", ok', "1")
     assert rows["3"] == ("two\nlines", "1")
@@ -24,3 +24,13 @@ def test_round_trip_keeps_text_unchanged(spark, tmp_path):
     write_csv_export(df, out)
     back = {int(r.comment_id): r.comments for r in read_csv_export(spark, out).collect()}
     assert back == dict(enumerate(texts))
+
+
+def test_export_columns_are_conformed(spark, tmp_path):
+    path = tmp_path / "short.csv"
+    path.write_text("comment_id,comments,extra\n1,hello,x\n")
+    df = read_csv_export(spark, str(path))
+    assert df.columns[:6] == ["comment_id", "channel_id", "author_id", "posted_at", "comments", "tagging"]
+    assert len(df.columns) == 9 and "extra" not in df.columns
+    row = df.first()
+    assert (row.comment_id, row.comments, row.tagging, row.lang) == ("1", "hello", None, None)

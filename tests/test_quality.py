@@ -82,3 +82,15 @@ def test_group_reports_collapse_hot_keys_before_joining(spark, export):
     ]
     status = {(r.status, r.verified): (r.n_labelled, r.n_authors) for r in analytics.toxicity_by_account_status(labelled, accounts).collect()}
     assert status == {("active", False): (3, 1), ("suspended", True): (1, 1), (None, None): (1, 1)}
+
+
+def test_job_report_writes_result_and_quarantine(spark, export, tmp_path):
+    from tagsift.plans.training import run_job
+
+    rows = [(i, 1, 1, T0, f"word{i % 3} common {'bad' if i % 2 else 'good'}", str(i % 2), "en", "f.csv", T0) for i in range(40)]
+    big = export.unionByName(spark.createDataFrame(rows, SCHEMA))
+    report = run_job(big, "naive_bayes", "count", inspect=True)
+    report.write(str(tmp_path / "out"))
+    result = spark.read.parquet(str(tmp_path / "out" / "result")).first()
+    assert result.model == "naive_bayes" and result.n_train + result.n_test == 45
+    assert spark.read.parquet(str(tmp_path / "out" / "quarantined")).count() == 3
