@@ -1,9 +1,10 @@
 """The text-classification job: labelled rows -> split -> features -> model -> accuracy.
 
 ``prepare`` projects an export to labelled rows with tokens and a split side.
-``featurise`` fits the vocabulary and IDF on the training side, appends count
-and TF-IDF vectors to every row, drops the text and persists the result, so
-any number of models can be fitted and scored from one featurisation.
+``featurise`` caches the tokenized rows (text dropped), fits the vocabulary
+and IDF on the training side and appends count and TF-IDF vectors to every
+row, so any number of models can be fitted and scored from one
+featurisation without tokenizing the export again.
 ``evaluate`` fits one classifier on the training side and scores the test
 side.  ``run_job`` is the whole job with the inspection steps of the original
 experiment (raw preview, column profile, quarantined rows, feature preview).
@@ -67,12 +68,17 @@ def prepare(
 
 @dataclass
 class FeaturisedCorpus:
-    """Labelled rows with split, count and TF-IDF vectors (persisted when reused)."""
+    """Labelled rows with split, count and TF-IDF vectors.
+
+    The vectors are derived lazily from cached tokens; ``release`` drops the
+    cache when the caller is done.
+    """
 
     rows: DataFrame
     featurizer: TextFeaturizer
     keep: tuple[str, ...]
     split_col: str = "split"
+    cached: DataFrame | None = field(default=None, repr=False)
 
     @property
     def train(self) -> DataFrame:
@@ -90,7 +96,8 @@ class FeaturisedCorpus:
         return self.featurizer.vocabulary(self.rows.sparkSession)
 
     def release(self) -> None:
-        self.rows.unpersist()
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 def featurise(
@@ -104,15 +111,19 @@ def featurise(
 ) -> FeaturisedCorpus:
     """Fit vocabulary and IDF on the training side and vectorise every row.
 
-    With ``reuse`` the vectors are persisted because several models will be
-    fitted on them.  A single fit does not need it: naive Bayes reads the
-    training rows once, and MLlib's iterative learners cache their own input.
+    The tokenized rows (ids, label, split, tokens; no text) are cached while
+    the vocabulary pass reads them, so fitting and scoring read tokens
+    instead of scanning and tokenizing the export again.  Turning cached
+    tokens into vectors is a cheap per-row projection, so the vectors
+    themselves are not cached; ``reuse`` is accepted for callers that fit
+    several models and changes nothing else.
     """
-    featurizer = fit_featurizer(prepared.where(F.col(split_col) == TRAIN), size, min_df)
-    vectors = featurizer.transform(prepared)
-    cols = [*keep, "label", split_col, "n_tokens", "counts", "tfidf"] + (["tokens"] if keep_tokens else [])
-    rows = vectors.select(*cols)
-    return FeaturisedCorpus(persist(rows) if reuse else rows, featurizer, keep, split_col)
+    cols = [*keep, "label", split_col, "n_tokens", "tokens"]
+    tokens = persist(prepared.select(*cols))
+    featurizer = fit_featurizer(tokens.where(F.col(split_col) == TRAIN), size, min_df)
+    vectors = featurizer.transform(tokens)
+    out = [*keep, "label", split_col, "n_tokens", "counts", "tfidf"] + (["tokens"] if keep_tokens else [])
+    return FeaturisedCorpus(vectors.select(*out), featurizer, keep, split_col, cached=tokens)
 
 
 def feature_column(featuriser: str) -> str:
