@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch (about 3% at 3 sigma).
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch: 2^13 registers,
+# about 3.5% error at three sigma.  The next finer setting (2^14 registers)
+# costs over twice the time per row, its register array no longer fitting
+# the CPU cache.
+DISTINCT_RSD = 0.015
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
