@@ -42,12 +42,16 @@ def export_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_corpus(
-    spark: SparkSession, data_dir: str, keep: tuple[str, ...] = KEEP, reuse: bool = False
+    spark: SparkSession, data_dir: str, keep: tuple[str, ...] = KEEP, reuse: bool = False, cache: bool = True
 ) -> FeaturisedCorpus:
-    """Featurised labelled comments of the export: split, counts and TF-IDF."""
+    """Featurised labelled comments of the export: split, counts and TF-IDF.
+
+    Pass ``cache=False`` when the result is returned lazily, since the
+    caller cannot release a cache that the result still needs.
+    """
     extra = tuple(c for c in keep if c != "comment_id")
     labelled = labelled_rows(export_table(spark, data_dir), keep=("comment_id", *extra))
-    return featurise(prepare(labelled), keep, reuse=reuse)
+    return featurise(prepare(labelled), keep, reuse=reuse, cache=cache)
 
 
 def _job(
@@ -155,27 +159,37 @@ def logistic_regression_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def _naive_bayes_test_predictions(corpus: FeaturisedCorpus) -> DataFrame:
+    fitted = models.fit_model(corpus.train, NAIVE_BAYES, "counts")
+    scored = models.predict(fitted, corpus.test, corpus.keep)
+    return scored.withColumnRenamed("p_positive", "p_bullying")
+
+
 def predict_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes count predictions for every test row, with P(bullying)."""
+    return _naive_bayes_test_predictions(labelled_corpus(spark, data_dir, cache=False))
+
+
+def _naive_bayes_summary(spark: SparkSession, data_dir: str, summarise) -> DataFrame:
     corpus = labelled_corpus(spark, data_dir)
-    fitted = models.fit_model(corpus.train, NAIVE_BAYES, "counts")
-    scored = models.predict(fitted, corpus.test, KEEP)
-    return scored.withColumnRenamed("p_positive", "p_bullying")
+    result = small_result(summarise(_naive_bayes_test_predictions(corpus)))
+    corpus.release()
+    return result
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of test rows whose naive Bayes count prediction equals the label."""
-    return small_result(evaluation.accuracy(predict_naive_bayes(spark, data_dir)))
+    return _naive_bayes_summary(spark, data_dir, evaluation.accuracy)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows by true label and naive Bayes count prediction."""
-    return small_result(evaluation.confusion_matrix(predict_naive_bayes(spark, data_dir)))
+    return _naive_bayes_summary(spark, data_dir, evaluation.confusion_matrix)
 
 
 def precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of naive Bayes counts for the bullying class."""
-    return small_result(evaluation.precision_recall(predict_naive_bayes(spark, data_dir)))
+    return _naive_bayes_summary(spark, data_dir, evaluation.precision_recall)
 
 
 def majority_class_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +344,7 @@ def naive_bayes_kfold_accuracy(spark: SparkSession, data_dir: str, k: int = 5) -
     results = []
     for fold in range(k):
         marked = tokens.withColumn("split", F.when(F.col("fold") == fold, F.lit(TEST)).otherwise(F.lit(TRAIN)))
-        corpus = featurise(marked, KEEP, reuse=True)
+        corpus = featurise(marked, KEEP, cache=False)
         _, _, result = evaluate(corpus, NAIVE_BAYES, COUNT)
         row = result.first()
         results.append((fold, row["n_train"], row["n_test"], row["n_correct"], row["accuracy"]))
@@ -483,14 +497,15 @@ def score_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> Dat
     band, its test rows, their mean predicted probability and the share that
     is really bullying.  A calibrated model has the two close.
     """
-    scored = predict_naive_bayes(spark, data_dir)
+    corpus = labelled_corpus(spark, data_dir)
+    scored = _naive_bayes_test_predictions(corpus)
     band = F.least(F.floor(F.col("p_bullying") * bins), F.lit(bins - 1)).cast("int")
     per_band = scored.groupBy(band.alias("band")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg("p_bullying").alias("mean_p_bullying"),
         F.avg(F.col("label").cast("double")).alias("bullying_share"),
     )
-    return small_result(
+    result = small_result(
         per_band.select(
             "band",
             (F.col("band") / F.lit(float(bins))).alias("p_low"),
@@ -500,6 +515,8 @@ def score_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> Dat
             "bullying_share",
         )
     )
+    corpus.release()
+    return result
 
 
 # Calibration bands of naive Bayes P(bullying) on the test split.

@@ -59,7 +59,7 @@ def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary term counts of every labelled row, one row per row and present term."""
-    corpus = labelled_corpus(spark, data_dir)
+    corpus = labelled_corpus(spark, data_dir, cache=False)
     return long_form(corpus.rows, "counts", corpus.vocabulary(), SPLIT_KEEP, "tf")
 
 
@@ -81,19 +81,19 @@ def vector_pairs(corpus: FeaturisedCorpus, rows: DataFrame, keep: tuple[str, ...
 
 def tfidf_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts weighted by the training IDF for every labelled row, in long form."""
-    corpus = labelled_corpus(spark, data_dir)
+    corpus = labelled_corpus(spark, data_dir, cache=False)
     return vector_pairs(corpus, corpus.rows, SPLIT_KEEP)
 
 
 def assemble_features(spark: SparkSession, data_dir: str, featuriser: str = TFIDF) -> DataFrame:
     """The classifier input of every labelled row in long form: the chosen vector, unchanged."""
-    corpus = labelled_corpus(spark, data_dir)
+    corpus = labelled_corpus(spark, data_dir, cache=False)
     return long_form(corpus.rows, feature_column(featuriser), corpus.vocabulary(), SPLIT_KEEP, "value")
 
 
 def feature_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Counts and TF-IDF weights of the ``n`` training rows with the smallest comment_id."""
-    corpus = labelled_corpus(spark, data_dir)
+    corpus = labelled_corpus(spark, data_dir, cache=False)
     chosen = corpus.train.orderBy(*KEEP).limit(n)
     return vector_pairs(corpus, chosen, KEEP)
 
@@ -125,7 +125,7 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_vector_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows holding no vocabulary term, which the model can only score by its prior."""
-    corpus = labelled_corpus(spark, data_dir)
+    corpus = labelled_corpus(spark, data_dir, cache=False)
     empty = F.size(F.unwrap_udt("counts")["values"]) == 0
     return corpus.test.where(empty).select("comment_id", "export_file", "label", F.col("n_tokens").cast("int"))
 

@@ -108,6 +108,7 @@ def featurise(
     split_col: str = "split",
     keep_tokens: bool = False,
     reuse: bool = False,
+    cache: bool = True,
 ) -> FeaturisedCorpus:
     """Fit vocabulary and IDF on the training side and vectorise every row.
 
@@ -116,14 +117,17 @@ def featurise(
     instead of scanning and tokenizing the export again.  Turning cached
     tokens into vectors is a cheap per-row projection, so the vectors
     themselves are not cached; ``reuse`` is accepted for callers that fit
-    several models and changes nothing else.
+    several models and changes nothing else.  With ``cache=False`` nothing is
+    cached: for results returned lazily (which would outlive the cache) or
+    inputs that are cached already.
     """
     cols = [*keep, "label", split_col, "n_tokens", "tokens"]
-    tokens = persist(prepared.select(*cols))
+    selected = prepared.select(*cols)
+    tokens = persist(selected) if cache else selected
     featurizer = fit_featurizer(tokens.where(F.col(split_col) == TRAIN), size, min_df)
     vectors = featurizer.transform(tokens)
     out = [*keep, "label", split_col, "n_tokens", "counts", "tfidf"] + (["tokens"] if keep_tokens else [])
-    return FeaturisedCorpus(vectors.select(*out), featurizer, keep, split_col, cached=tokens)
+    return FeaturisedCorpus(vectors.select(*out), featurizer, keep, split_col, cached=tokens if cache else None)
 
 
 def feature_column(featuriser: str) -> str:
