@@ -1,6 +1,6 @@
 """Column functions for turning comment text into tokens.
 
-The tokenizer matches the classic Spark ML ``Tokenizer``: lower-case the text
+The tokenizer matches Spark ML's ``Tokenizer``: lower-case the text
 and split it at every single ASCII white-space character (space, tab, line
 feed, carriage return, vertical tab, form feed).  Punctuation stays attached,
 empty tokens between separators and at the start are kept, and trailing empty

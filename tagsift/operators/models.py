@@ -37,11 +37,12 @@ TFIDF = "tfidf"
 FEATURISERS = (COUNT, TFIDF)
 
 # Seeds of the tree learners: the values the JVM estimators use when none is
-# set (the hash code of their class names), so runs match the original jobs.
+# set (the hash code of their class names), so runs match JVM jobs that leave
+# the seed unset.
 DECISION_TREE_SEED = 159147643
 RANDOM_FOREST_SEED = 207336481
 
-# Settings of the original experiment, per classifier.
+# Default settings per classifier; the job-level presets of this library.
 PRESETS: dict[str, dict[str, Any]] = {
     NAIVE_BAYES: {"smoothing": 1.0, "modelType": "multinomial"},
     LOGISTIC_REGRESSION: {"maxIter": 10, "regParam": 0.3, "elasticNetParam": 0.8},

@@ -6,9 +6,8 @@ Two modes:
   (see :mod:`tagsift.functions.splits`), so reruns on any cluster, with any
   partitioning, give the same split.  Copies of a row share their key and so
   their side.
-* ``"random"``: Spark's ``randomSplit`` with the same weights and seed, which
-  is what the original experiment used; it is only reproducible for the same
-  input partitioning.
+* ``"random"``: Spark's ``randomSplit`` with the same weights and seed; it is
+  only reproducible for the same input partitioning.
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """Classification jobs over the labelled comment export in a table folder.
 
 Each function takes a ``SparkSession`` and the folder that holds the tables
-and returns a DataFrame.  The ten ``<model>_<featuriser>`` jobs are the
-original experiment: one classifier on word counts or TF-IDF, fitted on the
-seeded 80/20 split, reporting held-out accuracy.  ``compare_models`` runs all
+and returns a DataFrame.  The ten ``<model>_<featuriser>`` jobs each fit one
+classifier on word counts or TF-IDF on the seeded 80/20 split and report
+held-out accuracy.  ``compare_models`` runs all
 ten from one featurisation.
 """
 

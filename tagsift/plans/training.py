@@ -6,8 +6,8 @@ and IDF on the training side and appends count and TF-IDF vectors to every
 row, so any number of models can be fitted and scored from one
 featurisation without tokenizing the export again.
 ``evaluate`` fits one classifier on the training side and scores the test
-side.  ``run_job`` is the whole job with the inspection steps of the original
-experiment (raw preview, column profile, quarantined rows, feature preview).
+side.  ``run_job`` is the whole job, with its inspection steps (raw preview,
+column profile, quarantined rows, feature preview).
 """
 
 from __future__ import annotations
@@ -188,7 +188,7 @@ class JobReport:
         self.quarantined.write.mode(mode).parquet(f"{out_dir}/quarantined")
 
     def show(self) -> None:
-        """Print the inspection tables and the result, as the original jobs did."""
+        """Print the inspection tables and the result."""
         self.preview.show(truncate=False)
         self.profile.show()
         print(f"quarantined rows: {self.quarantined.count()}")
