@@ -24,7 +24,9 @@ from tagsift.operators.layout import small_result
 from tagsift.plans import sql_parts
 from tagsift.plans.classification import labelled_corpus
 from tagsift.sources.storage import path_exists, shared_path
-from tagsift.sources.tables import COMMENT_STREAM, read_table
+from tagsift.functions.time import utc_month_start
+from tagsift.sources.export import labelled_rows
+from tagsift.sources.tables import COMMENT_STREAM, TAGGED_COMMENTS, read_table
 
 NAIVE_BAYES_COUNT_MODEL = "naive_bayes_count"
 
@@ -125,3 +127,77 @@ SAVE_NAIVE_BAYES_MODEL_SQL = sql_parts.labelled_nb_sql(
 
 # Every comment of the feed scored once, from its earliest delivery.
 SCORE_COMMENT_STREAM_SQL = sql_parts.comment_stream_scores_sql()
+
+
+def channel_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and UTC month: labelled bullying share next to the model's flag rate on the feed.
+
+    The naive Bayes count model is fitted on the training side of the export
+    and scores every feed comment once (earliest delivery, text present).  A
+    channel whose flag rate moves away from its labelled share is where the
+    model, or the channel, has drifted.  Both sides are aggregated per
+    (channel, month) before the full outer join, so no hot channel reaches
+    the join with more than one row.
+    """
+    pipeline, _ = fit_naive_bayes_pipeline(spark, data_dir)
+    labelled = labelled_rows(read_table(spark, data_dir, TAGGED_COMMENTS), keep=("comment_id", "channel_id", "posted_at"))
+    tagged = labelled.groupBy(
+        "channel_id", utc_month_start(F.col("posted_at"), spark).alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("n_labelled"),
+        F.avg(F.col("label").cast("double")).alias("labelled_bullying_share"),
+    )
+    feed = read_table(spark, data_dir, COMMENT_STREAM).select(
+        "comment_id", "arrival_time", "channel_id", "event_time", "comments"
+    )
+    first = first_deliveries(feed).where(F.col("comments").isNotNull())
+    scored = score_text(pipeline, first, "comments", ("channel_id", "event_time"), "p_bullying")
+    flagged = scored.groupBy(
+        "channel_id", utc_month_start(F.col("event_time"), spark).alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.avg(F.col("prediction").cast("double")).alias("flagged_share"),
+    )
+    t, f = tagged.alias("t"), flagged.alias("f")
+    joined = t.join(
+        f,
+        F.col("t.channel_id").eqNullSafe(F.col("f.channel_id")) & F.col("t.month").eqNullSafe(F.col("f.month")),
+        "full_outer",
+    )
+    return joined.select(
+        F.coalesce("t.channel_id", "f.channel_id").alias("channel_id"),
+        F.coalesce("t.month", "f.month").alias("month"),
+        F.coalesce("n_labelled", F.lit(0)).cast("bigint").alias("n_labelled"),
+        "labelled_bullying_share",
+        F.coalesce("n_scored", F.lit(0)).cast("bigint").alias("n_scored"),
+        "flagged_share",
+        (F.col("flagged_share") - F.col("labelled_bullying_share")).alias("share_gap"),
+    )
+
+
+# Labelled share and model flag rate per channel and month.
+CHANNEL_DRIFT_SQL = sql_parts.labelled_nb_sql(
+    "SELECT 1", extra="channel_id, posted_at"
+).replace(
+    "\nSELECT 1",
+    sql_parts.scoring_ctes(
+        f"SELECT comment_id, channel_id, event_time, comments AS text FROM ({sql_parts.FIRST_DELIVERIES_SQL}) "
+        "WHERE comments IS NOT NULL"
+    )
+    + """,
+tagged AS (
+  SELECT channel_id, date_trunc('month', timezone('UTC', posted_at)) AS month, count(*) AS n_labelled,
+         avg(label::DOUBLE) AS labelled_bullying_share
+  FROM lab GROUP BY 1, 2),
+flagged AS (
+  SELECT n.channel_id, date_trunc('month', timezone('UTC', n.event_time)) AS month, count(*) AS n_scored,
+         avg(p.prediction::DOUBLE) AS flagged_share
+  FROM new_rows n JOIN new_pred p USING (nid) GROUP BY 1, 2)
+SELECT coalesce(t.channel_id, f.channel_id) AS channel_id, coalesce(t.month, f.month) AS month,
+       coalesce(t.n_labelled, 0) AS n_labelled, t.labelled_bullying_share,
+       coalesce(f.n_scored, 0) AS n_scored, f.flagged_share,
+       f.flagged_share - t.labelled_bullying_share AS share_gap
+FROM tagged t FULL OUTER JOIN flagged f
+  ON t.channel_id IS NOT DISTINCT FROM f.channel_id AND t.month IS NOT DISTINCT FROM f.month""",
+    1,
+)

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from tagsift.plans import analytics, classification, documents, features, quality
+from tagsift.plans import analytics, classification, documents, features, quality, scoring
 
 TABLES = ["tagged_comments", "comment_stream", "accounts", "channels", "documents", "labels", "conversations"]
 
@@ -35,6 +35,7 @@ CASES = [
     (analytics.late_arrival_report, analytics.LATE_ARRIVAL_REPORT_SQL),
     (documents.documents_toxic_naive_bayes, documents.DOCUMENTS_TOXIC_NAIVE_BAYES_SQL),
     (documents.score_conversation_turns, documents.SCORE_CONVERSATION_TURNS_SQL),
+    (scoring.channel_drift, scoring.CHANNEL_DRIFT_SQL),
 ]
 
 
