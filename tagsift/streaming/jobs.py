@@ -38,6 +38,16 @@ from tagsift.streaming.sinks import changelog_writer, read_changelog, read_lates
 
 DELIVERY_FIELDS = ("channel_id", "author_id", "event_time", "comments", "lang", "edited")
 
+# Columns of each job's changelog rows, for reading a table no batch has written to yet.
+DEDUPED_SCHEMA = (
+    "comment_id bigint, channel_id bigint, author_id bigint, event_time timestamp, "
+    "arrival_time timestamp, comments string, lang string, edited boolean, n_deliveries bigint"
+)
+SCORED_SCHEMA = "comment_id bigint, channel_id bigint, event_time timestamp, prediction int, p_bullying double"
+WINDOW_SCHEMA = "channel_id bigint, window_start timestamp, window_end timestamp, comment_id bigint"
+FLAG_SCHEMA = "channel_id bigint, window_start timestamp, comment_id bigint, prediction int"
+AUTHOR_SCHEMA = "author_id bigint, window_start timestamp, comment_id bigint, prediction int"
+
 
 @dataclass
 class StreamJob:
@@ -163,7 +173,9 @@ def run_comment_counts_by_window(stream: DataFrame, checkpoint: str, table: str,
 
 def read_comment_counts(spark: SparkSession, table: str) -> DataFrame:
     """Distinct comments per channel and hour from the job's table."""
-    rows = read_changelog(spark, table).select("channel_id", "window_start", "window_end", "comment_id").distinct()
+    rows = read_changelog(spark, table, WINDOW_SCHEMA).select(
+        "channel_id", "window_start", "window_end", "comment_id"
+    ).distinct()
     return rows.groupBy("channel_id", "window_start", "window_end").agg(F.count(F.lit(1)).alias("n_comments"))
 
 
@@ -190,7 +202,7 @@ def run_flagged_counts_by_window(
 
 def read_flagged_counts(spark: SparkSession, table: str) -> DataFrame:
     """Scored and flagged distinct comments per channel and hour."""
-    rows = read_latest(spark, table, ("channel_id", "window_start", "comment_id"))
+    rows = read_latest(spark, table, ("channel_id", "window_start", "comment_id"), FLAG_SCHEMA)
     return rows.groupBy("channel_id", "window_start").agg(
         F.count(F.lit(1)).alias("n_scored"),
         F.count_if(F.col("prediction") == 1).alias("n_flagged"),
@@ -223,7 +235,7 @@ def run_author_alerts(
 
 def read_author_alerts(spark: SparkSession, table: str, threshold: int = 5) -> DataFrame:
     """(author, window) pairs with at least ``threshold`` distinct flagged comments."""
-    rows = read_latest(spark, table, ("author_id", "window_start", "comment_id"))
+    rows = read_latest(spark, table, ("author_id", "window_start", "comment_id"), AUTHOR_SCHEMA)
     counts = rows.where(F.col("prediction") == 1).groupBy("author_id", "window_start").agg(
         F.count(F.lit(1)).alias("n_flagged")
     )
@@ -232,11 +244,12 @@ def read_author_alerts(spark: SparkSession, table: str, threshold: int = 5) -> D
 
 def read_scored_comments(spark: SparkSession, table: str) -> DataFrame:
     """One row per comment whose earliest delivery carries text."""
-    return read_latest(spark, table, ("comment_id",)).where(F.col("prediction").isNotNull())
+    return read_latest(spark, table, ("comment_id",), SCORED_SCHEMA).where(F.col("prediction").isNotNull())
 
 
 def read_deduped_comments(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest(spark, table, ("comment_id",))
+    """One row per comment: its earliest delivery and its number of deliveries."""
+    return read_latest(spark, table, ("comment_id",), DEDUPED_SCHEMA)
 
 
 # The exactly-once comment table: earliest delivery plus number of deliveries.

@@ -31,14 +31,34 @@ def changelog_writer(
     return write
 
 
-def read_changelog(spark: SparkSession, table: str) -> DataFrame:
-    """All rows written so far, with their ``batch_id``."""
+def read_changelog(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+    """All rows written so far, with their ``batch_id``.
+
+    Batches that emitted nothing leave folders without data files; when no
+    batch has written a row yet, ``schema`` (the rows' columns) gives the
+    empty table its columns.
+    """
+    if schema is not None and not _has_data_files(spark, table):
+        return spark.createDataFrame([], f"{schema}, {BATCH_COL} int")
     return spark.read.parquet(table)
 
 
-def read_latest(spark: SparkSession, table: str, keys: tuple[str, ...]) -> DataFrame:
+def _has_data_files(spark: SparkSession, table: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return False
+    files = fs.listFiles(path, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
+
+
+def read_latest(spark: SparkSession, table: str, keys: tuple[str, ...], schema: str | None = None) -> DataFrame:
     """Current state: for every key, the row written by the latest batch."""
-    log = read_changelog(spark, table)
+    log = read_changelog(spark, table, schema)
     values = [c for c in log.columns if c not in (*keys, BATCH_COL)]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COL).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -60,3 +60,13 @@ def test_counts_sum_to_in_vocabulary_tokens(spark, export):
     for r in corpus.rows.select("tokens", "counts").collect():
         assert sum(r.counts.values) == sum(t in vocab for t in r.tokens)
     corpus.release()
+
+
+def test_random_split_mode_is_disjoint_and_complete(spark, export):
+    labelled = labelled_rows(export).withColumn("row", F.monotonically_increasing_id()).cache()
+    marked = assign_split(labelled, mode="random").cache()
+    assert marked.count() == labelled.count()
+    assert marked.select("row").distinct().count() == labelled.count()
+    assert set(r.split for r in marked.select("split").distinct().collect()) == {"train", "test"}
+    labelled.unpersist()
+    marked.unpersist()

@@ -65,3 +65,9 @@ def test_hourly_counts_count_each_comment_once(spark, tmp_path, two_files):
     counts = {(r.channel_id, r.window_start): r.n_comments for r in jobs.read_comment_counts(spark, table).collect()}
     assert counts[(7, T)] == 3 and counts[(7, T + timedelta(hours=1))] == 3
     assert sum(v for (ch, _), v in counts.items() if ch == 7) == 12
+
+
+def test_reading_a_table_no_batch_has_written(spark, tmp_path):
+    empty = jobs.read_deduped_comments(spark, str(tmp_path / "nothing"))
+    assert empty.count() == 0 and "n_deliveries" in empty.columns
+    assert jobs.read_author_alerts(spark, str(tmp_path / "nothing")).count() == 0
