@@ -10,6 +10,7 @@ ten from one featurisation.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,18 +118,26 @@ def random_forest_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return _job(spark, data_dir, RANDOM_FOREST, TFIDF)
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def _fit_all(corpus: FeaturisedCorpus, summarise, parallel_fits: int) -> list:
+    """Fit every model on both featurisers and summarise each, in model order.
+
+    The fits are independent Spark jobs over the same cached tokens; with
+    ``parallel_fits`` > 1 several are submitted at once, which helps when a
+    cluster has idle executors between the small stages of each fit.
+    """
+    pairs = [(m, f) for m in MODELS for f in (COUNT, TFIDF)]
+    with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
+        return list(pool.map(lambda mf: summarise(mf[0], mf[1], *evaluate(corpus, *mf)), pairs))
+
+
+def compare_models(spark: SparkSession, data_dir: str, parallel_fits: int = 1) -> DataFrame:
     """All five classifiers on counts and on TF-IDF, from one featurisation.
 
-    The corpus is split, featurised and persisted once; the ten fits reuse it.
+    The corpus is split, tokenized and cached once; the ten fits reuse it.
     """
     corpus = labelled_corpus(spark, data_dir, reuse=True)
-    results = []
-    for model in MODELS:
-        for featuriser in (COUNT, TFIDF):
-            _, _, result = evaluate(corpus, model, featuriser)
-            results.extend(result.collect())
-    out = spark.createDataFrame(results, _job_schema())
+    rows = _fit_all(corpus, lambda m, f, fitted, preds, result: result.first(), parallel_fits)
+    out = spark.createDataFrame(rows, _job_schema())
     corpus.release()
     return out
 
@@ -475,12 +484,12 @@ def compare_models_precision_recall(spark: SparkSession, data_dir: str) -> DataF
     persisted featurisation serves all ten fits, as in ``compare_models``.
     """
     corpus = labelled_corpus(spark, data_dir, reuse=True)
-    rows = []
-    for model in MODELS:
-        for featuriser in (COUNT, TFIDF):
-            _, predictions, _ = evaluate(corpus, model, featuriser)
-            r = evaluation.precision_recall(predictions).first()
-            rows.append((model, featuriser, r.tp, r.fp, r.fn, r.tn, r.precision, r.recall, r.f1))
+
+    def summarise(model, featuriser, fitted, predictions, result):
+        r = evaluation.precision_recall(predictions).first()
+        return (model, featuriser, r.tp, r.fp, r.fn, r.tn, r.precision, r.recall, r.f1)
+
+    rows = _fit_all(corpus, summarise, 1)
     out = spark.createDataFrame(
         rows,
         "model string, featuriser string, tp bigint, fp bigint, fn bigint, tn bigint, "
