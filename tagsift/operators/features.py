@@ -64,10 +64,6 @@ def idf_value(n_rows: int, doc_freq: int) -> float:
     return math.log((n_rows + 1.0) / (doc_freq + 1.0))
 
 
-def idf_column(n_rows: Column, doc_freq: Column) -> Column:
-    return F.log((n_rows.cast("double") + 1.0) / (doc_freq.cast("double") + 1.0))
-
-
 def _java_string_array(spark: SparkSession, items: list[str]):
     """A JVM ``String[]`` of ``items``, built with one call.
 

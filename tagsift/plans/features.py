@@ -22,7 +22,7 @@ from tagsift.operators.models import COUNT, TFIDF
 from tagsift.operators.splitting import assign_split
 from tagsift.plans.classification import KEEP, export_table, labelled_corpus
 from tagsift.plans import sql_parts
-from tagsift.plans.training import FeaturisedCorpus, feature_column, prepare
+from tagsift.plans.training import FeaturisedCorpus, feature_column, feature_table, prepare
 from tagsift.sources.export import labelled_rows
 
 SPLIT_KEEP = (*KEEP, "split")
@@ -87,8 +87,7 @@ def tfidf_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str, featuriser: str = TFIDF) -> DataFrame:
     """The classifier input of every labelled row in long form: the chosen vector, unchanged."""
-    corpus = labelled_corpus(spark, data_dir, cache=False)
-    return long_form(corpus.rows, feature_column(featuriser), corpus.vocabulary(), SPLIT_KEEP, "value")
+    return feature_table(labelled_corpus(spark, data_dir, cache=False), featuriser)
 
 
 def feature_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

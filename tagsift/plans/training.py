@@ -35,8 +35,6 @@ from tagsift.operators.profiling import describe, preview
 from tagsift.operators.splitting import assign_group_split, assign_split
 from tagsift.sources.export import labelled_rows, quarantine
 
-RESULT_COLUMNS = ("model", "featuriser", "n_train", "n_test", "n_correct", "accuracy")
-
 log = logging.getLogger(__name__)
 
 

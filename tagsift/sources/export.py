@@ -79,11 +79,6 @@ def read_csv_export(
     )
 
 
-def with_label(export: DataFrame, text_col: str = "comments", tag_col: str = "tagging") -> DataFrame:
-    """Append ``label`` (int, null when the tag is unusable) to an export."""
-    return export.withColumn("label", cast_label(tag_col))
-
-
 def labelled_rows(
     export: DataFrame,
     keep: tuple[str, ...] = ("comment_id", "export_file"),

@@ -94,3 +94,13 @@ def test_job_report_writes_result_and_quarantine(spark, export, tmp_path):
     result = spark.read.parquet(str(tmp_path / "out" / "result")).first()
     assert result.model == "naive_bayes" and result.n_train + result.n_test == 45
     assert spark.read.parquet(str(tmp_path / "out" / "quarantined")).count() == 3
+
+
+def test_clean_and_quarantined_rows_are_written_apart(spark, export, tmp_path):
+    from tagsift.sources.export import split_valid_and_quarantined
+
+    clean, held = str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    split_valid_and_quarantined(export, clean, held)
+    assert spark.read.parquet(clean).count() == 5
+    reasons = sorted(r.reason for r in spark.read.parquet(held).collect())
+    assert reasons == ["bad_label", "bad_label", "no_text"]
