@@ -205,11 +205,12 @@ def feature_table(corpus: FeaturisedCorpus, featuriser: str, rows: DataFrame | N
 def inspect_export(export: DataFrame, n: int = 20) -> tuple[list, list, int]:
     """The inspection steps before training: raw preview, column profile, quarantined count.
 
-    Two scans: a top-``n`` for the preview, and one aggregation that yields the
+    The preview is the first ``n`` rows as stored (a limit reads only the
+    first splits, never the whole export); one aggregation then yields the
     profile together with the number of rows set aside.  All three results
     are bounded (``n`` rows, two rows, one number).
     """
-    rows = preview(export, n, ("comment_id", "export_file")).collect()
+    rows = preview(export, n, None).collect()
     profile = describe(export, count_invalid=True).collect()
     n_quarantined = int(profile[0]["n_invalid"])
     return rows, [r.asDict() for r in profile], n_quarantined
