@@ -69,3 +69,23 @@ def test_group_key_keeps_groups_together_and_null_groups_apart(spark):
     keys = {r.row: r.k for r in df.select("row", group_key(F.col("grp"), F.col("row")).alias("k")).collect()}
     assert keys[1] == keys[2]
     assert keys[3] != keys[4]
+
+
+def test_utc_month_start_ignores_the_session_time_zone(spark):
+    from datetime import datetime, timezone
+
+    from tagsift.functions.time import utc_month_start
+
+    # 2025-02-01 02:00 UTC is still January in New York.
+    instant = datetime(2025, 2, 1, 2, 0, tzinfo=timezone.utc)
+    df = spark.createDataFrame([(instant,)], "ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        shifted = df.select(F.unix_micros(utc_month_start(F.col("ts"), spark)).alias("m")).first().m
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        plain = df.select(F.unix_micros(utc_month_start(F.col("ts"), spark)).alias("m")).first().m
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    expected = int(datetime(2025, 2, 1, tzinfo=timezone.utc).timestamp() * 1_000_000)
+    assert shifted == plain == expected
