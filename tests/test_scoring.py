@@ -31,3 +31,16 @@ def test_saved_model_gives_the_fitted_predictions(spark, tiny_tables, tmp_path):
 def test_model_folders_are_kept_per_table_folder(spark):
     assert scoring.default_model_dir(spark, "/data/a") != scoring.default_model_dir(spark, "/data/b")
     assert scoring.default_model_dir(spark, "/data/a/") == scoring.default_model_dir(spark, "/data/a")
+
+
+def test_equal_texts_get_equal_scores(spark, tiny_tables):
+    from pyspark.sql import functions as F
+
+    from tagsift.plans import documents
+
+    _, pipeline, _ = documents.document_model(spark, tiny_tables)
+    turns = spark.read.parquet(f"{tiny_tables}/conversations.parquet").where("text IS NOT NULL")
+    doubled = turns.unionByName(turns)
+    scored = scoring.score_text(pipeline, doubled, "text", ("text",), "p")
+    spread = scored.groupBy("text").agg(F.count_distinct("p").alias("n"), F.count_distinct("prediction").alias("k"))
+    assert spread.where("n > 1 OR k > 1").count() == 0
