@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -135,6 +136,12 @@ class ByteBPE(WordMemo):
         return [flat[a:b].decode("utf-8", "replace") for a, b in zip(cuts[:-1], cuts[1:])]
 
 
+@lru_cache(maxsize=1)
+def byte_bpe(path: str) -> ByteBPE:
+    """This Python worker's encoder; its memo serves all tasks that the worker runs."""
+    return ByteBPE(path)
+
+
 def encode_texts(
     docs: DataFrame,
     tokenizer_path: str,
@@ -151,7 +158,7 @@ def encode_texts(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBPE(tokenizer_path)
+        bpe = byte_bpe(tokenizer_path)
         for batch in batches:
             for at in range(0, batch.num_rows, rows_at_once):
                 part = batch.slice(at, rows_at_once)

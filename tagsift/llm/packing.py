@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagsift.llm.tokens import WordTokenizer
+from tagsift.llm.tokens import word_tokenizer
 
 PIECE_FIELDS = [
     ("piece", pa.int32(), T.IntegerType()),
@@ -101,7 +101,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         end = np.array([end_id], "<u4").tobytes()
         sequences = OpenSequences(capacity, open_sequences, TaskContext.get().partitionId() << 40)
         for batch in batches:

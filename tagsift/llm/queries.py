@@ -12,9 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsift.llm import bpe, packing, token_files
+from tagsift.llm import bpe, line_quality, packing, quality_model, token_files
 from tagsift.sources.storage import shared_path
-from tagsift.sources.tables import DOCUMENTS, read_table
+from tagsift.sources.tables import DOCUMENTS, LABELS, read_table
 
 
 def byte_tokenizer() -> str:
@@ -48,3 +48,24 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_files(docs, path, byte_tokenizer(), end_id=2)
     rows = token_files.document_positions(spark, path).select("doc_id", "start", "n_tokens", "ids")
     return token_files.token_checksums(rows)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word statistics and the verdict of the quality rules for every document."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    return line_quality.judge_documents(docs).select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of good quality for every document, learned from four fifths of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, data_dir, LABELS).where(~held_out)
+    scored = quality_model.score_documents(read_table(spark, data_dir, DOCUMENTS), labels)
+    return scored.select("row.doc_id", "score").select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )

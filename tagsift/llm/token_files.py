@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagsift.llm.tokens import WordTokenizer, to_bytes
+from tagsift.llm.tokens import to_bytes, word_tokenizer
 
 FILE_LAYOUT = {
     "compression": "zstd",
@@ -49,7 +49,7 @@ def write_token_files(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         part, written, end = TaskContext.get().partitionId(), 0, to_bytes([end_id])
         for batch in batches:
             for at in range(0, batch.num_rows, rows_at_once):

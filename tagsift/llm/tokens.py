@@ -13,6 +13,7 @@ import json
 import re
 import struct
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -131,3 +132,9 @@ class WordTokenizer(WordMemo):
             else:
                 out.append(self._encode_text(text))
         return out
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """This Python worker's tokenizer; its memo serves all tasks that the worker runs."""
+    return WordTokenizer(path)
