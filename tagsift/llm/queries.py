@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsift.llm import bpe, line_quality, packing, quality_model, token_files
+from tagsift.llm import bpe, lattice, line_quality, packing, quality_model, token_files
 from tagsift.sources.storage import shared_path
 from tagsift.sources.tables import DOCUMENTS, LABELS, read_table
 
@@ -69,3 +69,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model learned from nine tenths of them."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    held_out = F.coalesce(F.crc32(docs["doc_id"].cast("string")) % 10 == 0, F.lit(False))
+    return lattice.score_texts(docs, ~held_out, byte_tokenizer()).select(
+        "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
