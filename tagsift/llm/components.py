@@ -1,0 +1,36 @@
+"""Connected components of a graph held in a DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """node, component (its smallest node) for every node of the edges ``a``, ``b``.
+
+    Each round takes the smallest label among a node's neighbours, then the
+    label of that label, so long chains shrink fast.  Nothing but a count of
+    changes reaches the driver; each round is cut off with a checkpoint.
+    """
+    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = both.distinct().checkpoint()
+    labels = both.groupBy("a").agg(F.min("b").alias("b")).select(
+        F.col("a").alias("node"), F.least("a", "b").alias("component")
+    ).checkpoint()
+    while True:
+        near = (
+            both.join(labels, both.b == labels.node)
+            .groupBy(F.col("a").alias("node"))
+            .agg(F.min("component").alias("near"))
+        )
+        lower = labels.join(near, "node").select(
+            "node", F.col("component").alias("old"), F.least("component", "near").alias("component")
+        )
+        of_label = labels.select(F.col("node").alias("component"), F.col("component").alias("next"))
+        new = lower.join(of_label, "component").select(
+            "node", F.least("component", "next").alias("component"), "old"
+        ).checkpoint()
+        labels = new.select("node", "component")
+        if new.where("component < old").isEmpty():
+            return labels

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsift.llm import bpe, lattice, line_quality, packing, quality_model, token_files
+from tagsift.llm import bpe, lattice, line_quality, packing, quality_model, similar, token_files
 from tagsift.sources.storage import shared_path
 from tagsift.sources.tables import DOCUMENTS, LABELS, read_table
 
@@ -78,3 +78,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return lattice.score_texts(docs, ~held_out, byte_tokenizer()).select(
         "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class and number of links of every document; links are word 5-gram similarities from 0.8."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    return similar.similar_documents(docs).select("doc_id", "class_id", "n_links")
