@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsift.llm import bpe, lattice, line_quality, packing, quality_model, similar, token_files
+from tagsift.llm import bpe, lattice, line_quality, packing, quality_model, repeats, similar, token_files
 from tagsift.sources.storage import shared_path
 from tagsift.sources.tables import DOCUMENTS, LABELS, read_table
 
@@ -84,3 +84,11 @@ def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class and number of links of every document; links are word 5-gram similarities from 0.8."""
     docs = read_table(spark, data_dir, DOCUMENTS)
     return similar.similar_documents(docs).select("doc_id", "class_id", "n_links")
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    return repeats.remove_repeats(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
