@@ -21,11 +21,13 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagsift.llm.hashing import SubstringHashes
 from tagsift.llm.tokens import byte_alphabet, load_tokenizer
 from tagsift.sources.storage import shared_path
 
@@ -57,6 +59,51 @@ def word_log_probability(word: bytes, scores: dict[bytes, float]) -> float:
     return forward[-1]
 
 
+class PieceLattice:
+    """Log probabilities of many words at once, by the same recursion over words of one length."""
+
+    def __init__(self, scores: dict[bytes, float], longest_word: int = 64):
+        self.scores = scores
+        self.longest_word = longest_word
+        self.by_length: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for length in {len(piece) for piece in scores}:
+            pieces = [piece for piece in scores if len(piece) == length]
+            starts = np.arange(len(pieces)) * length
+            hashes = SubstringHashes(np.frombuffer(b"".join(pieces), np.uint8))(starts, starts + length)
+            order = np.argsort(hashes)
+            self.by_length[length] = hashes[order], np.array([scores[p] for p in pieces])[order]
+
+    def same_length(self, words: list[bytes]) -> np.ndarray:
+        size = len(words[0]) + 1
+        substrings = SubstringHashes(np.frombuffer(b" " + b" ".join(words), np.uint8))
+        first = np.arange(len(words)) * size
+        forward = np.zeros((size + 1, len(words)))
+        for end in range(1, size + 1):
+            total = np.full(len(words), -np.inf)
+            for length in range(1, min(end, LONGEST_PIECE) + 1):
+                if length in self.by_length:
+                    hashes, scores = self.by_length[length]
+                    own = substrings(first + end - length, first + end)
+                    at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
+                    known = np.flatnonzero(hashes[at] == own)
+                    arcs = forward[end - length][known] + scores[at[known]]
+                    total[known] = np.logaddexp(total[known], arcs)
+            forward[end] = total
+        return forward[size]
+
+    def __call__(self, words: list[bytes]) -> np.ndarray:
+        sizes = np.array([len(word) for word in words], np.int64)
+        out = np.empty(len(words))
+        for size in np.unique(sizes):
+            places = np.flatnonzero(sizes == size)
+            own = [words[k] for k in places]
+            if size > self.longest_word:
+                out[places] = [word_log_probability(word, self.scores) for word in own]
+            else:
+                out[places] = self.same_length(own)
+        return out
+
+
 def words_of(text: str | None) -> list[bytes]:
     """Runs of characters other than ASCII white space, with A-Z in lower case."""
     return (text or "").encode().lower().split()
@@ -161,12 +208,11 @@ def score_texts(
     smoothed = n_tokens + 0.1 * (n_distinct + (n_texts > 0) + 1)
     end = (n_texts + 1) / (n_tokens + 2)
 
-    def base(n):
-        return math.log10((n + 0.1) / smoothed)
+    lattice = PieceLattice(scores)
 
     @F.arrow_udf(T.DoubleType())
     def by_pieces(column: pa.Array) -> pa.Array:
-        return pa.array([word_log_probability(w, scores) for w in column.to_pylist()], pa.float64())
+        return pa.array(lattice(column.to_pylist()), pa.float64())
 
     blocked = texts.withColumn(
         "block", F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)).cast("int")
@@ -192,24 +238,27 @@ def score_texts(
     def score(rows: pa.Table, counts: pa.Table) -> pa.Table:
         lang = rows["lang"][0].as_py()
         n_own = max(in_language.get(lang, 0), 1)
-        table = {}
-        for batch in counts.select(["word", "n", "own", "pieces"]).to_batches(10_000):
-            for word, n, own, pieces in zip(*(c.to_pylist() for c in batch.columns)):
-                seen = BY_LANGUAGE * own / n_own + (1 - BY_LANGUAGE) * n / max(n_words, 1)
-                seen, through = seen * (1 - unseen), pieces + math.log(unseen)
-                both = log_sum([math.log(seen), through]) if seen else through
-                table[word] = (n > 0, base(n), both / LN10 + math.log10(1 - end))
+        n, own, pieces = (counts[c].to_numpy() for c in ("n", "own", "pieces"))
+        seen = BY_LANGUAGE * own / n_own + (1 - BY_LANGUAGE) * n / max(n_words, 1)
+        with np.errstate(divide="ignore"):
+            by_word = np.logaddexp(np.log(seen * (1 - unseen)), pieces + math.log(unseen)) / LN10
+        by_word += math.log10(1 - end)
+        base = np.log10((n + 0.1) / smoothed)
+        place = {}
+        for batch in counts.select(["word"]).to_batches(10_000):
+            place.update(zip(batch.column(0).to_pylist(), range(len(place), len(n))))
+        end_base = math.log10((n_texts + 0.1) / smoothed)
         out = []
         for batch in rows.select(["text"]).to_batches(256):
             for text in batch.column(0).to_pylist():
-                found = [table[word] for word in words_of(text)]
-                known_words, base_scores, word_scores = zip(*found) if found else ((), (), ())
+                words = words_of(text)
+                at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
                 out.append(
                     (
-                        len(found) + 1,
-                        sum(known_words) + (n_texts > 0),
-                        math.fsum(base_scores) + base(n_texts),
-                        math.fsum(word_scores) + math.log10(end),
+                        len(words) + 1,
+                        int((n[at] > 0).sum()) + (n_texts > 0),
+                        float(base[at].sum()) + end_base,
+                        float(by_word[at].sum()) + math.log10(end),
                     )
                 )
         tokens, known_tokens, base_score, text_score = zip(*out) if out else ((), (), (), ())

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagsift.llm import queries
-from tagsift.llm.lattice import score_texts, word_log_probability
+from tagsift.llm.lattice import PieceLattice, score_texts, word_log_probability
 
 
 def test_forward_recursion_sums_all_segmentations():
@@ -16,6 +16,8 @@ def test_forward_recursion_sums_all_segmentations():
     ways = [[b" ", b"a", b"b"], [b" a", b"b"], [b" ", b"ab"], [b" ab"]]
     expected = math.log(sum(math.exp(sum(scores[p] for p in way)) for way in ways))
     assert word_log_probability(b"ab", scores) == pytest.approx(expected)
+    words = [b"ab", b"a", b"ba", b"abba", b"aab" * 30, b"b"]
+    assert PieceLattice(scores)(words).tolist() == pytest.approx([word_log_probability(w, scores) for w in words])
 
 
 def test_scores_of_the_job(spark, tiny_tables):
@@ -37,7 +39,6 @@ def test_scores_of_the_job(spark, tiny_tables):
         base = sum(math.log10((counts[t] + 0.1) / (n + 0.1 * (v + 1))) for t in own)
         assert r.base_score == pytest.approx(base)
         assert r.score < 0
-    print(sum(r.score for r in rows if r.held_out), sum(r.base_score for r in rows if r.held_out))
 
 
 def test_odd_rows_are_scored(spark):
