@@ -104,33 +104,52 @@ def byte_alphabet() -> dict[int, str]:
 PLAIN_WORD = re.compile("(\n?)( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([.,!?;:]*)")
 
 
-class WordTokenizer(WordMemo):
-    """``Tokenizer.encode(text, add_special_tokens=False)`` for many texts, by way of their words."""
+class WordTokenizer(dict):
+    """``Tokenizer.encode(text, add_special_tokens=False)`` for many texts, by way of their words.
+
+    The mapping itself is the memo: a key that is missing is encoded on first use.
+    """
 
     def __init__(self, path: str, limit: int = 800_000):
+        super().__init__()
         self.tokenizer = load_tokenizer(path)
         spec = json.loads(self.tokenizer.to_str())
         if spec["normalizer"] or spec["pre_tokenizer"]["type"] != "ByteLevel":
             raise ValueError("only byte-level tokenizers without a normalizer can be used by word")
+        self.merge = self.tokenizer.model.tokenize
         self.alphabet = byte_alphabet()
-        super().__init__(self._encode_units, self._encode_text, limit)
+        self.limit = limit
 
-    def _encode_text(self, text: str) -> bytes:
+    def encode_text(self, text: str) -> bytes:
         return to_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _encode_units(self, texts: list[str]) -> list[bytes]:
-        merge, alphabet = self.tokenizer.model.tokenize, self.alphabet
+    def __missing__(self, key: str) -> bytes | None:
+        text = unit_text(key)
+        if text is None:
+            ids = None
+        elif plain := PLAIN_WORD.fullmatch(text):
+            merge, alphabet = self.merge, self.alphabet
+            ids = to_bytes(
+                token.id
+                for piece in plain.groups()
+                if piece
+                for token in merge(piece.encode().decode("latin-1").translate(alphabet))
+            )
+        else:
+            ids = self.encode_text(text)
+        self[key] = ids
+        return ids
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
         out = []
         for text in texts:
-            if plain := PLAIN_WORD.fullmatch(text):
-                ids = []
-                for piece in plain.groups():
-                    if piece:
-                        visible = piece.encode().decode("latin-1").translate(alphabet)
-                        ids += [token.id for token in merge(visible)]
-                out.append(to_bytes(ids))
-            else:
-                out.append(self._encode_text(text))
+            if len(self) > self.limit:
+                self.clear()
+            try:
+                out.append(b"".join(map(self.__getitem__, units_of(text))) if text else b"")
+            except TypeError:  # a key without ids: white space runs together
+                out.append(self.encode_text(text))
         return out
 
 
