@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # An optional sign, ASCII digits and an optional decimal point, with at least
 # one digit somewhere ("1", "+1", "1.", ".5", "-0.0").
-PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 # The two classes a training row may carry: 0 (not bullying), 1 (bullying).
 CLASSES = (0, 1)

@@ -111,7 +111,8 @@ def per_author_counts(labelled: DataFrame) -> DataFrame:
 def top_bullying_authors(labelled: DataFrame, accounts: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` authors with the most bullying comments, with handle and status.
 
-    Only ``k`` rows reach the account lookup, so that side is broadcast.
+    Accounts are first cut down to those of the ``k`` authors, who are few
+    enough to be broadcast.
     """
     per_author = per_author_counts(labelled.where(F.col("author_id").isNotNull()))
     top = per_author.where(F.col("n_bullying") > 0).orderBy(F.desc("n_bullying"), "author_id").limit(k)
@@ -120,7 +121,8 @@ def top_bullying_authors(labelled: DataFrame, accounts: DataFrame, k: int = 20)
         "rank", F.row_number().over(Window.orderBy(F.desc("n_bullying"), "author_id")).cast("int")
     )
     acc = accounts.select(F.col("account_id").alias("author_id"), "handle", "status")
-    return acc.join(F.broadcast(ranked), "author_id", "right").select(
+    own = acc.join(F.broadcast(ranked.select("author_id")), "author_id", "left_semi")
+    return ranked.join(own, "author_id", "left").select(
         "author_id",
         "handle",
         "status",
@@ -128,7 +130,7 @@ def top_bullying_authors(labelled: DataFrame, accounts: DataFrame, k: int = 20)
         "n_labelled",
         _share("n_bullying", "n_labelled").alias("bullying_share"),
         "rank",
-    )
+    ).orderBy("rank")
 
 
 def toxicity_by_account_status(labelled: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -76,6 +76,10 @@ def _java_string_array(spark: SparkSession, items: list[str]):
     return jvm.java.util.regex.Pattern.compile("\n").split("\n".join(items), -1)
 
 
+#: Stands in for an empty vocabulary in count vectors; no token holds a space.
+NO_TERM = " "
+
+
 @dataclass
 class TextFeaturizer:
     """Fitted vocabulary and IDF; turns token arrays into count and TF-IDF vectors."""
@@ -100,17 +104,18 @@ class TextFeaturizer:
     def count_model(self) -> CountVectorizerModel:
         """The vocabulary as a ``CountVectorizerModel`` (term i counts into index i)."""
         spark = SparkSession.getActiveSession()
-        if spark is None or any("\n" in t for t in self.terms):
-            model = CountVectorizerModel.from_vocabulary(self.terms, inputCol=self.tokens_col)
+        terms = self.terms or [NO_TERM]
+        if spark is None or any("\n" in t for t in terms):
+            model = CountVectorizerModel.from_vocabulary(terms, inputCol=self.tokens_col)
         else:
             java_class = spark.sparkContext._jvm.org.apache.spark.ml.feature.CountVectorizerModel
-            model = CountVectorizerModel(java_class(_java_string_array(spark, self.terms)))
+            model = CountVectorizerModel(java_class(_java_string_array(spark, terms)))
             model.setInputCol(self.tokens_col)
         return model.setOutputCol(self.counts_col)
 
     def idf_model(self) -> ElementwiseProduct:
         return ElementwiseProduct(
-            scalingVec=Vectors.dense(self.idf), inputCol=self.counts_col, outputCol=self.tfidf_col
+            scalingVec=Vectors.dense(self.idf or [0.0]), inputCol=self.counts_col, outputCol=self.tfidf_col
         )
 
     def transform(self, df: DataFrame, tfidf: bool = True) -> DataFrame:
@@ -143,7 +148,11 @@ def fit_featurizer(
     min_df: int = MIN_DOC_FREQ,
     tokens_col: str = "tokens",
 ) -> TextFeaturizer:
-    """Fit the vocabulary and IDF on training rows holding a tokens column."""
+    """Fit the vocabulary and IDF on training rows holding a tokens column.
+
+    If no term occurs in ``min_df`` rows the vocabulary is empty: count vectors
+    hold nothing, and models predict from what they know of the classes.
+    """
     if size < 1:
         raise ValueError(f"vocabulary size must be positive, got {size}")
     stats = term_statistics(train, tokens_col)
@@ -163,10 +172,6 @@ def fit_featurizer(
             terms.append(r["term"])
             counts.append(int(r["term_count"]))
             dfs.append(int(r["doc_freq"]))
-    if not terms:
-        raise ValueError(
-            f"empty vocabulary: no training term occurs in at least min_df={min_df} rows"
-        )
     return TextFeaturizer(terms, counts, dfs, n_train, tokens_col=tokens_col)
 
 

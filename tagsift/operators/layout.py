@@ -6,18 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.storagelevel import StorageLevel
 
 
-def ensure_parallelism(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores).
+def spread(df: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
+    """Deal rows out by key into ``partitions`` tasks (default: the session's shuffle partitions).
 
-    A large input already has many file splits and is returned unchanged, with
-    no shuffle.  A small input with few splits (a single Parquet file, say) is
-    hash-partitioned on ``keys`` so the per-row text work and the model fits
-    use every core, with a layout that is the same on every run.
+    Rows are sorted by key within each task.  The layout then depends on the
+    rows and the number alone, not on the files they came from, so models that
+    draw random samples per task are the same for every layout of the input.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys).sortWithinPartitions(*keys)
 
 
 def persist(df: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,12 +99,27 @@ def fit_model(
 ):
     """Fit ``model`` on rows with a feature vector and a 0/1 label."""
     estimator = make_classifier(model, features_col, "_fit_label", overrides)
-    fitted = estimator.fit(binary_label(train, label_col, "_fit_label"))
-    if model == NAIVE_BAYES and len(fitted.pi) != 2:
-        # Naive Bayes sizes its classes from the labels it saw; with one class
-        # it would silently predict class 0 for everything.
-        raise ValueError("naive Bayes needs training rows of both labels 0 and 1")
-    return fitted
+    if model == NAIVE_BAYES:
+        train = _with_both_classes(train.select(features_col, label_col), features_col, label_col)
+        estimator.setWeightCol("_weight")
+    return estimator.fit(binary_label(train, label_col, "_fit_label"))
+
+
+def _with_both_classes(train: DataFrame, features_col: str, label_col: str) -> DataFrame:
+    """Training rows of weight 1 and, for each class, an empty row of no weight to speak of.
+
+    Naive Bayes sizes its classes from the labels it sees.  The empty rows make
+    it see both, so a class without rows gets its smoothed values; they are too
+    light to change any sum.
+    """
+    vector = F.unwrap_udt(features_col)
+    first = train.select(F.coalesce(vector["size"], F.size(vector["values"]))).first()
+    if first is None:
+        raise ValueError("there are no training rows")
+    empty = train.sparkSession.createDataFrame(
+        [(Vectors.sparse(first[0], {}), label, 1e-300) for label in (0, 1)], [features_col, label_col, "_weight"]
+    )
+    return train.withColumn("_weight", F.lit(1.0)).unionByName(empty)
 
 
 def predict(fitted, df: DataFrame, keep: tuple[str, ...], label_col: str = "label") -> DataFrame:
@@ -128,7 +144,7 @@ def _term_table(spark: SparkSession, terms: list[str], columns: dict[str, list])
     """
     names = ["term", *columns]
     row = spark.createDataFrame(
-        [(terms, *[[float(v) for v in vals] for vals in columns.values()])],
+        [(terms, *[[float(v) for v in vals[: len(terms)]] for vals in columns.values()])],
         ", ".join(["term array<string>", *[f"{c} array<double>" for c in columns]]),
     )
     entries = F.arrays_zip(*names)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tagsift.operators import evaluation, models
 from tagsift.functions.splits import TEST, TRAIN
-from tagsift.operators.layout import persist, small_result
+from tagsift.operators.layout import persist, small_result, spread
 from tagsift.operators.models import (
     COUNT,
     DECISION_TREE,
@@ -36,6 +36,8 @@ from tagsift.operators.splitting import assign_fold, assign_split
 from tagsift.sources.tables import CHANNELS, TAGGED_COMMENTS, read_table
 
 KEEP = ("comment_id", "export_file")
+#: Groups over which equal test texts are dealt out when they are joined.
+SALTS = 8
 
 
 def export_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,7 @@ def labelled_corpus(
     caller cannot release a cache that the result still needs.
     """
     extra = tuple(c for c in keep if c != "comment_id")
-    labelled = labelled_rows(export_table(spark, data_dir), keep=("comment_id", *extra))
+    labelled = spread(labelled_rows(export_table(spark, data_dir), keep=("comment_id", *extra)), *KEEP)
     return featurise(prepare(labelled), keep, reuse=reuse, cache=cache)
 
 
@@ -121,7 +123,7 @@ def random_forest_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_all(corpus: FeaturisedCorpus, summarise, parallel_fits: int) -> list:
     """Fit every model on both featurisers and summarise each, in model order.
 
-    The fits are independent Spark jobs over the same cached tokens; with
+    The fits are independent Spark jobs over the same cached counts; with
     ``parallel_fits`` > 1 several are submitted at once, which helps when a
     cluster has idle executors between the small stages of each fit.
     """
@@ -133,7 +135,7 @@ def _fit_all(corpus: FeaturisedCorpus, summarise, parallel_fits: int) -> list:
 def compare_models(spark: SparkSession, data_dir: str, parallel_fits: int = 1) -> DataFrame:
     """All five classifiers on counts and on TF-IDF, from one featurisation.
 
-    The corpus is split, tokenized and cached once; the ten fits reuse it.
+    The corpus is split, tokenized and counted once; the ten fits reuse the counts.
     """
     corpus = labelled_corpus(spark, data_dir, reuse=True)
     rows = _fit_all(corpus, lambda m, f, fitted, preds, result: result.first(), parallel_fits)
@@ -256,11 +258,14 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_text_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows whose exact text also occurs in training rows.
 
-    Training texts are first reduced to one row per distinct text, so a text
-    repeated many times (copy-pasted comments) costs one row on that side and
-    the join stays linear in the test rows.
+    Texts meet as digests.  Training texts are first reduced to one row per
+    distinct text.  Test rows of one text are dealt out over ``SALTS`` groups,
+    each with its own copy of that row, so a much pasted comment doesn't end up
+    in one task.
     """
-    labelled = assign_split(labelled_rows(export_table(spark, data_dir)))
+    labelled = assign_split(labelled_rows(export_table(spark, data_dir))).withColumn(
+        "text", F.unhex(F.sha2("text", 256))
+    )
     train_texts = (
         labelled.where(F.col("split") == TRAIN)
         .groupBy("text")
@@ -270,35 +275,31 @@ def split_text_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("label") == 0).alias("_n0"),
         )
     )
-    test = labelled.where(F.col("split") == TEST)
+    salted = train_texts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    test = labelled.where(F.col("split") == TEST).withColumn(
+        "salt", F.pmod(F.xxhash64("comment_id", "export_file"), F.lit(SALTS)).cast("int")
+    )
     same_label = F.when(F.col("label") == 1, F.col("_n1")).otherwise(F.col("_n0"))
-    return test.join(train_texts, "text").select(
+    return test.join(salted, ["text", "salt"]).select(
         "comment_id", "export_file", "label", "n_train_copies", same_label.alias("n_train_same_label")
     )
 
 
-def _nb_predictions(corpus: FeaturisedCorpus, keep: tuple[str, ...]) -> DataFrame:
-    fitted = models.fit_model(corpus.train, NAIVE_BAYES, "counts")
-    return models.predict(fitted, corpus.test, keep)
-
-
 def accuracy_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes count accuracy on test rows per declared language (trimmed, lower-cased)."""
     keep = (*KEEP, "lang")
-    corpus = labelled_corpus(spark, data_dir, keep=keep)
-    preds = _nb_predictions(corpus, keep).withColumn("lang", F.lower(F.trim("lang")))
-    out = small_result(evaluation.grouped_accuracy(preds, "lang").select("lang", "n_test", "n_correct", "accuracy"))
-    corpus.release()
-    return out
+    corpus = labelled_corpus(spark, data_dir, keep=keep, cache=False)
+    preds = _naive_bayes_test_predictions(corpus).withColumn("lang", F.lower(F.trim("lang")))
+    return evaluation.grouped_accuracy(preds, "lang").select("lang", "n_test", "n_correct", "accuracy")
 
 
 def accuracy_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes count accuracy and bullying share on test rows per channel, with its platform."""
     keep = (*KEEP, "channel_id")
-    corpus = labelled_corpus(spark, data_dir, keep=keep)
-    per_channel = evaluation.grouped_accuracy(_nb_predictions(corpus, keep), "channel_id")
+    corpus = labelled_corpus(spark, data_dir, keep=keep, cache=False)
+    per_channel = evaluation.grouped_accuracy(_naive_bayes_test_predictions(corpus), "channel_id")
     channels = read_table(spark, data_dir, CHANNELS).select("channel_id", "platform")
-    out = per_channel.join(channels, "channel_id", "left").select(
+    return per_channel.join(channels, "channel_id", "left").select(
         "channel_id",
         "platform",
         "n_test",
@@ -306,9 +307,6 @@ def accuracy_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
         "accuracy",
         F.try_divide(F.col("_n_positive").cast("double"), F.col("n_test").cast("double")).alias("bullying_share"),
     )
-    result = small_result(out)
-    corpus.release()
-    return result
 
 
 def author_grouped_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,9 +317,9 @@ def author_grouped_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     recognised in test.
     """
     keep = (*KEEP, "author_id")
-    labelled = labelled_rows(export_table(spark, data_dir), keep=keep)
+    labelled = spread(labelled_rows(export_table(spark, data_dir), keep=keep), *KEEP)
     corpus = featurise(prepare(labelled, group_col="author_id"), keep)
-    preds = _nb_predictions(corpus, keep)
+    preds = _naive_bayes_test_predictions(corpus)
     summary = preds.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.count_distinct("author_id").alias("n_test_authors"),
@@ -346,7 +344,7 @@ def naive_bayes_kfold_accuracy(spark: SparkSession, data_dir: str, k: int = 5) -
     Tokens are computed and persisted once; each fold refits the vocabulary
     and the model on the other folds and scores its own rows.
     """
-    labelled = labelled_rows(export_table(spark, data_dir))
+    labelled = spread(labelled_rows(export_table(spark, data_dir)), *KEEP)
     tokens = persist(
         assign_fold(prepare(labelled), k=k).select(*KEEP, "label", "fold", "tokens", "n_tokens")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tagsift.functions.labels import CLASSES
 from tagsift.operators import evaluation, models
-from tagsift.operators.layout import ensure_parallelism, small_result
+from tagsift.operators.layout import small_result, spread
 from tagsift.plans import sql_parts
 from tagsift.plans.scoring import score_text
 from tagsift.plans.training import FeaturisedCorpus, featurise, prepare
@@ -28,12 +28,12 @@ def document_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
     labels = read_table(spark, data_dir, LABELS).select("doc_id", F.col("toxic").alias("label"))
     joined = docs.join(labels, "doc_id")
-    return ensure_parallelism(joined.where(F.col("text").isNotNull() & F.col("label").isin(*CLASSES)), "doc_id")
+    return joined.where(F.col("text").isNotNull() & F.col("label").isin(*CLASSES))
 
 
 def document_model(spark: SparkSession, data_dir: str) -> tuple[FeaturisedCorpus, PipelineModel, object]:
     """Featurised document corpus, scoring pipeline and fitted naive Bayes."""
-    corpus = featurise(prepare(document_corpus(spark, data_dir), key="doc_id"), KEEP)
+    corpus = featurise(prepare(spread(document_corpus(spark, data_dir), "doc_id"), key="doc_id"), KEEP)
     fitted = models.fit_model(corpus.train, models.NAIVE_BAYES, "counts")
     fitted.setFeaturesCol("counts")
     pipeline = PipelineModel(stages=[corpus.featurizer.count_model(), fitted])

@@ -12,6 +12,7 @@ rows with equal text always get equal scores.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -23,21 +24,24 @@ from tagsift.operators import models
 from tagsift.operators.layout import small_result
 from tagsift.plans import sql_parts
 from tagsift.plans.classification import labelled_corpus
-from tagsift.sources.storage import path_exists, shared_path
+from tagsift.sources.storage import create_file, file_states, path_exists, shared_path
 from tagsift.functions.time import utc_month_start
 from tagsift.sources.export import labelled_rows
-from tagsift.sources.tables import COMMENT_STREAM, TAGGED_COMMENTS, read_table
+from tagsift.sources.tables import COMMENT_STREAM, TAGGED_COMMENTS, read_table, table_path
 
 NAIVE_BAYES_COUNT_MODEL = "naive_bayes_count"
+#: Written into a model folder last: what lacks it was saved in part.
+SAVED = "_SAVED"
 
 
 def default_model_dir(spark: SparkSession, data_dir: str, name: str = NAIVE_BAYES_COUNT_MODEL) -> str:
-    """Model folder below the shared folder, one per training table folder.
+    """Model folder below the shared folder, one per state of the training table.
 
-    Keying the folder by the data it was trained on keeps a model fitted on
-    one set of tables from ever scoring for another.
+    The folder is named after the table's files with their sizes and times, so a
+    model never scores for other tables, nor after its own table has changed.
     """
-    tag = hashlib.sha256(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    files = file_states(spark, table_path(data_dir, TAGGED_COMMENTS))
+    tag = hashlib.sha256(repr(files).encode("utf-8")).hexdigest()[:16]
     return shared_path(spark, "models", f"{name}-{tag}")
 
 
@@ -69,6 +73,7 @@ def save_naive_bayes_model(spark: SparkSession, data_dir: str, model_dir: str |
     target = model_dir or default_model_dir(spark, data_dir)
     pipeline, summary = fit_naive_bayes_pipeline(spark, data_dir)
     pipeline.write().overwrite().save(target)
+    create_file(spark, f"{target}/{SAVED}")
     return small_result(summary)
 
 
@@ -78,9 +83,9 @@ def load_scorer(model_dir: str) -> PipelineModel:
 
 
 def ensure_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> PipelineModel:
-    """Load the saved model, fitting and saving it first if the folder is empty."""
+    """Load the saved model, fitting and saving it first unless it was saved to the end."""
     target = model_dir or default_model_dir(spark, data_dir)
-    if not path_exists(spark, f"{target}/metadata"):
+    if not path_exists(spark, f"{target}/{SAVED}"):
         save_naive_bayes_model(spark, data_dir, target)
     return load_scorer(target)
 
@@ -96,26 +101,45 @@ def score_text(scorer: PipelineModel, df: DataFrame, text_col: str, keep: tuple[
     )
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """One row per comment_id: its earliest delivery (least arrival_time).
+def score_deliveries(scorer: PipelineModel, feed: DataFrame) -> DataFrame:
+    """Deliveries with ``prediction`` and ``p_bullying``, both null where there is no text."""
+    tokens = feed.withColumn("tokens", tokenize(F.coalesce("comments", F.lit(""))))
+    has_text = F.col("comments").isNotNull()
+    return scorer.transform(tokens).select(
+        *feed.columns,
+        F.when(has_text, F.col("prediction").cast("int")).alias("prediction"),
+        F.when(has_text, F.get(vector_to_array("probability"), 1)).alias("p_bullying"),
+    )
+
 
-    The minimum of a struct led by arrival_time picks the earliest delivery
-    and is decided the same way whatever the partitioning; it aggregates
-    partially per task, so redelivery bursts collapse before the shuffle.
+def first_scores(scored: DataFrame) -> DataFrame:
+    """Per comment, the scores of its earliest delivery as struct ``first``.
+
+    Works on batches and streams.  Only numbers and times are grouped, so the
+    text stays in the stage that reads it.
     """
-    cols = [c for c in feed.columns if c not in ("comment_id", "arrival_time")]
-    first = feed.groupBy("comment_id").agg(F.min(F.struct("arrival_time", *cols)).alias("_d"))
-    return first.select("comment_id", "_d.*")
+    first = F.struct("arrival_time", "channel_id", "event_time", "prediction", "p_bullying")
+    return scored.groupBy("comment_id").agg(F.min(first).alias("first"))
+
+
+SCORE_COLUMNS = ("first.channel_id", "first.event_time", "first.prediction", "first.p_bullying")
+
+
+def score_feed(scorer: PipelineModel, feed: DataFrame) -> DataFrame:
+    """Each comment of the feed whose earliest delivery has text, scored once."""
+    first = first_scores(score_deliveries(scorer, feed)).where("first.prediction is not null")
+    return first.select("comment_id", *SCORE_COLUMNS)
 
 
 def score_comment_stream(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Batch-score every comment of the feed once, from its earliest delivery."""
+    """Score every comment of the feed once, from its earliest delivery; written below the shared folder."""
     scorer = ensure_model(spark, data_dir, model_dir)
     feed = read_table(spark, data_dir, COMMENT_STREAM).select(
         "comment_id", "arrival_time", "channel_id", "event_time", "comments"
     )
-    first = first_deliveries(feed).where(F.col("comments").isNotNull())
-    return score_text(scorer, first, "comments", ("comment_id", "channel_id", "event_time"), "p_bullying")
+    path = shared_path(spark, "scored-comments", uuid.uuid4().hex)
+    score_feed(scorer, feed).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # Summary of the saved naive Bayes count model.
@@ -150,8 +174,7 @@ def channel_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, COMMENT_STREAM).select(
         "comment_id", "arrival_time", "channel_id", "event_time", "comments"
     )
-    first = first_deliveries(feed).where(F.col("comments").isNotNull())
-    scored = score_text(pipeline, first, "comments", ("channel_id", "event_time"), "p_bullying")
+    scored = score_feed(pipeline, feed)
     flagged = scored.groupBy(
         "channel_id", utc_month_start(F.col("event_time"), spark).alias("month")
     ).agg(

@@ -30,7 +30,7 @@ from tagsift.operators.features import (
     fit_featurizer,
     long_form,
 )
-from tagsift.operators.layout import persist
+from tagsift.operators.layout import persist, spread
 from tagsift.operators.profiling import describe, preview
 from tagsift.operators.splitting import assign_group_split, assign_split
 from tagsift.sources.export import labelled_rows, quarantine
@@ -50,16 +50,13 @@ def prepare(
 ) -> DataFrame:
     """Labelled rows with ``tokens``, ``n_tokens`` and ``split``.
 
-    ``labelled`` is expected to be spread already (``labelled_rows`` does it).
-
     With ``group_col`` every non-null group lies wholly on one side of the
     split.  The text column is dropped unless ``keep_text``.
     """
-    spread = labelled
     if group_col is not None:
-        with_split = assign_group_split(spread, group_col, key, test_fraction, seed)
+        with_split = assign_group_split(labelled, group_col, key, test_fraction, seed)
     else:
-        with_split = assign_split(spread, key, test_fraction, seed, mode=split_mode)
+        with_split = assign_split(labelled, key, test_fraction, seed, mode=split_mode)
     out = with_split.withColumn("tokens", tokenize(text_col)).withColumn("n_tokens", F.size("tokens"))
     return out if keep_text else out.drop(text_col)
 
@@ -113,9 +110,9 @@ def featurise(
     The tokenized rows (ids, label, split, tokens; no text) are cached while
     the vocabulary pass reads them, so fitting and scoring read tokens
     instead of scanning and tokenizing the export again.  Turning cached
-    tokens into vectors is a cheap per-row projection, so the vectors
-    themselves are not cached; ``reuse`` is accepted for callers that fit
-    several models and changes nothing else.  With ``cache=False`` nothing is
+    tokens into vectors is a cheap per-row projection for one model.  With
+    ``reuse``, for callers that fit several, the count vectors are cached in
+    place of the tokens, and TF-IDF weights are derived from them.  With ``cache=False`` nothing is
     cached: for results returned lazily (which would outlive the cache) or
     inputs that are cached already.
     """
@@ -123,7 +120,13 @@ def featurise(
     selected = prepared.select(*cols)
     tokens = persist(selected) if cache else selected
     featurizer = fit_featurizer(tokens.where(F.col(split_col) == TRAIN), size, min_df)
-    vectors = featurizer.transform(tokens)
+    if reuse and cache and not keep_tokens:
+        counts = persist(featurizer.transform(tokens, tfidf=False).drop("tokens"))
+        counts.count()
+        tokens.unpersist()
+        tokens, vectors = counts, featurizer.idf_model().transform(counts)
+    else:
+        vectors = featurizer.transform(tokens)
     out = [*keep, "label", split_col, "n_tokens", "counts", "tfidf"] + (["tokens"] if keep_tokens else [])
     return FeaturisedCorpus(vectors.select(*out), featurizer, keep, split_col, cached=tokens if cache else None)
 
@@ -238,7 +241,7 @@ def run_job(
         log.info("first %d raw rows: %s", len(rows), rows)
         log.info("profile: %s", profile)
         log.info("rows set aside (no text or no 0/1 label): %d", n_quarantined)
-    labelled = labelled_rows(export, keep=keep)
+    labelled = spread(labelled_rows(export, keep=keep), *keep)
     corpus = featurise(prepare(labelled, seed=seed), keep, size, min_df)
     fp = preview_features(corpus) if featuriser == models.TFIDF else None
     if inspect and fp is not None:

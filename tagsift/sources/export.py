@@ -13,11 +13,12 @@ results can be traced back to the export.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagsift.functions.labels import cast_label, invalid_reason, is_trainable
-from tagsift.operators.layout import ensure_parallelism
 
 # The export's columns in file order.
 EXPORT_COLUMNS = (
@@ -40,6 +41,7 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    "nullValue": "\u0000",  # a field without quotes and text is null, a quoted empty one is not
 }
 
 # Writer options that quote where needed, double embedded quotes and keep white
@@ -63,14 +65,19 @@ def read_csv_export(
 ) -> DataFrame:
     """Read CSV export files by header name, every column as a string.
 
-    No schema is inferred.  With ``columns`` (the export's columns by
+    Files may differ in their header: those with the same one are read
+    together, and columns are matched by name.  No schema is inferred.  With ``columns`` (the export's columns by
     default) the result has exactly those columns in that order: one the
     header lacks comes back null, and header columns not listed are
     dropped.  Pass ``columns=None`` to keep the header as it is.
     """
     opts = dict(CSV_READ_OPTIONS)
     opts.update(options)
-    raw = spark.read.options(**opts).csv(path)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in spark.read.text(path).inputFiles():
+        by_header.setdefault(tuple(spark.read.options(**opts).csv(file).columns), []).append(file)
+    parts = [spark.read.options(**opts).csv(files) for files in by_header.values()]
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     if columns is None:
         return raw
     present = set(raw.columns)
@@ -88,15 +95,14 @@ def labelled_rows(
     """Rows that can train a model: non-null text and a label of 0 or 1.
 
     Output columns: ``keep`` + ``text`` + ``label``.  Repeated rows are kept,
-    each counting once per occurrence.  A small input with fewer splits than
-    cores is spread over all cores (see ``ensure_parallelism``).
+    each counting once per occurrence.
     """
     projected = export.select(
         *keep,
         F.col(text_col).alias("text"),
         cast_label(tag_col).alias("label"),
     )
-    return ensure_parallelism(projected.where(is_trainable("text", "label")), keep[0])
+    return projected.where(is_trainable("text", "label"))
 
 
 def load_labelled_comments(export: DataFrame) -> DataFrame:

@@ -2,18 +2,22 @@
 
 Everything a job writes for later runs lives under the cluster's shared
 checkpoint folder, which the session names in ``spark.checkpoint.dir`` (or
-which was set with ``SparkContext.setCheckpointDir``).  Jobs never fall back
-to a machine-local folder: on a cluster that would lose state with the
-executor that held it.
+which was set with ``SparkContext.setCheckpointDir``).  A session that runs on one
+machine gets a new temporary folder if it names none.  Jobs on a cluster never
+fall back to a machine-local folder: that would lose state with the executor
+that held it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by the session; raises when none is set."""
+    """The shared folder named by the session; raises when a cluster's session names none."""
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -21,6 +25,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if re.match(r"local(\[|$)", sc.master):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "no shared folder: set spark.checkpoint.dir (or call SparkContext.setCheckpointDir) "
         "to a location every executor can reach"
@@ -32,9 +39,33 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), *parts])
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame and keep it in the shared folder, cut off from its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of change of a table's files, in order."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, found = fs.listFiles(hadoop_path, True), []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return sorted(found)
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, on whatever file system the path names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(hadoop_path, False).close()

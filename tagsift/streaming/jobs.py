@@ -27,13 +27,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagsift.functions.text import tokenize
 from tagsift.plans import sql_parts
+from tagsift.plans.scoring import SCORE_COLUMNS, first_scores, score_deliveries
 from tagsift.streaming.sinks import changelog_writer, read_changelog, read_latest
 
 DELIVERY_FIELDS = ("channel_id", "author_id", "event_time", "comments", "lang", "edited")
@@ -46,7 +45,7 @@ DEDUPED_SCHEMA = (
 SCORED_SCHEMA = "comment_id bigint, channel_id bigint, event_time timestamp, prediction int, p_bullying double"
 WINDOW_SCHEMA = "channel_id bigint, window_start timestamp, window_end timestamp, comment_id bigint"
 FLAG_SCHEMA = "channel_id bigint, window_start timestamp, comment_id bigint, prediction int"
-AUTHOR_SCHEMA = "author_id bigint, window_start timestamp, comment_id bigint, prediction int"
+AUTHOR_SCHEMA = "author_id bigint, window_start timestamp, comment_id bigint"
 
 
 @dataclass
@@ -73,15 +72,6 @@ def _start(
     return StreamJob(writer.start(), table, keys)
 
 
-def _scored(stream: DataFrame, scorer: PipelineModel) -> DataFrame:
-    """Deliveries with text, with the model's prediction and P(bullying)."""
-    with_text = stream.where(F.col("comments").isNotNull()).withColumn("tokens", tokenize("comments"))
-    scored = scorer.transform(with_text)
-    return scored.withColumn("prediction", F.col("prediction").cast("int")).withColumn(
-        "p_bullying", F.get(vector_to_array("probability"), 1)
-    )
-
-
 def dedupe_comments(stream: DataFrame) -> DataFrame:
     """Per comment_id: earliest delivery (least arrival_time) and number of deliveries."""
     return stream.groupBy("comment_id").agg(
@@ -103,46 +93,16 @@ def run_dedupe_comments(stream: DataFrame, checkpoint: str, table: str, once: bo
     return _start(dedupe_comments(stream), checkpoint, table, ("comment_id",), flatten_first, once)
 
 
-def first_delivery(stream: DataFrame) -> DataFrame:
-    """Per comment_id: its earliest delivery's channel, event time and text."""
-    return stream.groupBy("comment_id").agg(
-        F.min(F.struct("arrival_time", "channel_id", "event_time", "comments")).alias("first")
-    )
-
-
-def score_first_deliveries(scorer: PipelineModel):
-    """Batch transform: score the earliest deliveries.
-
-    An earliest delivery without text is written with a null prediction, so
-    it replaces any older row of the same comment; readers skip such rows.
-    """
-
-    def transform(batch: DataFrame) -> DataFrame:
-        rows = batch.select("comment_id", "first.channel_id", "first.event_time", "first.comments")
-        with_text = rows.where(F.col("comments").isNotNull())
-        scored = scorer.transform(with_text.withColumn("tokens", tokenize("comments"))).select(
-            "comment_id",
-            "channel_id",
-            "event_time",
-            F.col("prediction").cast("int").alias("prediction"),
-            F.get(vector_to_array("probability"), 1).alias("p_bullying"),
-        )
-        no_text = rows.where(F.col("comments").isNull()).select(
-            "comment_id",
-            "channel_id",
-            "event_time",
-            F.lit(None).cast("int").alias("prediction"),
-            F.lit(None).cast("double").alias("p_bullying"),
-        )
-        return scored.unionByName(no_text)
-
-    return transform
+def _score_rows(batch: DataFrame) -> DataFrame:
+    """An earliest delivery without text has no prediction; its row replaces any older one."""
+    return batch.select("comment_id", *SCORE_COLUMNS)
 
 
 def run_score_comments(
     stream: DataFrame, scorer: PipelineModel, checkpoint: str, table: str, once: bool = True
 ) -> StreamJob:
-    return _start(first_delivery(stream), checkpoint, table, ("comment_id",), score_first_deliveries(scorer), once)
+    first = first_scores(score_deliveries(scorer, stream))
+    return _start(first, checkpoint, table, ("comment_id",), _score_rows, once)
 
 
 def _hourly(stream: DataFrame, lateness: str) -> DataFrame:
@@ -181,7 +141,8 @@ def read_comment_counts(spark: SparkSession, table: str) -> DataFrame:
 
 def flagged_by_window(stream: DataFrame, scorer: PipelineModel, lateness: str = "2 hours") -> DataFrame:
     """Per (channel, hour, comment): the earliest delivery's prediction."""
-    hourly = _hourly(_scored(stream, scorer), lateness)
+    scored = score_deliveries(scorer, stream).where("prediction is not null")
+    hourly = _hourly(scored, lateness)
     return hourly.groupBy("channel_id", "window", "comment_id").agg(
         F.min(F.struct("arrival_time", "prediction")).alias("first")
     )
@@ -210,20 +171,16 @@ def read_flagged_counts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def author_windows(stream: DataFrame, scorer: PipelineModel, lateness: str = "6 hours") -> DataFrame:
-    """Per (author, 24-hour window starting each hour, comment): the earliest prediction."""
-    scored = _scored(stream.where(F.col("author_id").isNotNull()), scorer)
-    windows = scored.withWatermark("event_time", lateness).withColumn(
+    """Flagged comments per author and 24-hour window starting each hour, each comment once."""
+    known = score_deliveries(scorer, stream.where(F.col("author_id").isNotNull()))
+    windows = known.where("prediction = 1").withWatermark("event_time", lateness).withColumn(
         "window", F.window("event_time", "24 hours", "1 hour")
     )
-    return windows.groupBy("author_id", "window", "comment_id").agg(
-        F.min(F.struct("arrival_time", "prediction")).alias("first")
-    )
+    return windows.groupBy("author_id", "window", "comment_id").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _author_rows(batch: DataFrame) -> DataFrame:
-    return batch.select(
-        "author_id", F.col("window.start").alias("window_start"), "comment_id", F.col("first.prediction").alias("prediction")
-    )
+    return batch.select("author_id", F.col("window.start").alias("window_start"), "comment_id")
 
 
 def run_author_alerts(
@@ -233,13 +190,14 @@ def run_author_alerts(
     return _start(author_windows(stream, scorer), checkpoint, table, keys, _author_rows, once)
 
 
-def read_author_alerts(spark: SparkSession, table: str, threshold: int = 5) -> DataFrame:
-    """(author, window) pairs with at least ``threshold`` distinct flagged comments."""
-    rows = read_latest(spark, table, ("author_id", "window_start", "comment_id"), AUTHOR_SCHEMA)
-    counts = rows.where(F.col("prediction") == 1).groupBy("author_id", "window_start").agg(
-        F.count(F.lit(1)).alias("n_flagged")
-    )
-    return counts.where(F.col("n_flagged") >= threshold)
+def write_author_alerts(spark: SparkSession, table: str, alerts: str, threshold: int = 5) -> DataFrame:
+    """Write the (author, window) pairs with at least ``threshold`` flagged comments to ``alerts``."""
+    rows = read_changelog(spark, table, AUTHOR_SCHEMA)
+    counts = rows.select("author_id", "window_start", "comment_id").distinct().groupBy(
+        "author_id", "window_start"
+    ).agg(F.count(F.lit(1)).alias("n_flagged"))
+    counts.where(F.col("n_flagged") >= threshold).write.parquet(alerts)
+    return spark.read.parquet(alerts)
 
 
 def read_scored_comments(spark: SparkSession, table: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """CSV exports: quoted, multi-line and short rows (contents made up for the test)."""
 
+from tagsift.plans.training import run_job
 from tagsift.sources.export import read_csv_export, write_csv_export
 
 CSV = 'id,comments,tagging\n1,"hi, there",0\n2,"say ""no"", ok",1\n3,"two\nlines",1\n4,,0\n5,short\n6,x,1,extra\n7,"",0\n'
@@ -34,3 +35,26 @@ def test_export_columns_are_conformed(spark, tmp_path):
     assert len(df.columns) == 9 and "extra" not in df.columns
     row = df.first()
     assert (row.comment_id, row.comments, row.tagging, row.lang) == ("1", "hello", None, None)
+
+
+def test_files_with_another_column_order_are_read_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("comment_id,comments,tagging\n1,hello,0\n")
+    (tmp_path / "b.csv").write_text("tagging,comment_id,comments\n1,2,bye\n")
+    rows = {r.comment_id: (r.comments, r.tagging) for r in read_csv_export(spark, str(tmp_path)).collect()}
+    assert rows == {"1": ("hello", "0"), "2": ("bye", "1")}
+
+
+def test_a_job_from_csv_files_gives_the_tables_result(spark, tiny_tables, tmp_path):
+    export = spark.read.parquet(f"{tiny_tables}/tagged_comments.parquet")
+    first = export.where("comment_id % 2 = 0")
+    write_csv_export(first, str(tmp_path / "csv"))
+    other = export.where("comment_id % 2 != 0")
+    write_csv_export(other.select(*reversed(other.columns)), str(tmp_path / "csv"), mode="append")
+    results = []
+    for k, source in enumerate((export, read_csv_export(spark, str(tmp_path / "csv")))):
+        report = run_job(source, "naive_bayes", "count")
+        report.write(str(tmp_path / f"out{k}"))
+        report.corpus.release()
+        results.append(spark.read.parquet(str(tmp_path / f"out{k}/result")).first())
+    assert results[0] == results[1]
+    assert spark.read.parquet(str(tmp_path / "out1/quarantined")).count() > 0

@@ -51,9 +51,10 @@ def test_small_vocabulary_cap_keeps_the_most_frequent(prepared):
     assert fz.terms == ["you", "kind"]
 
 
-def test_empty_vocabulary_names_min_df(prepared):
-    with pytest.raises(ValueError, match="min_df"):
-        fit_featurizer(prepared.where("split = 'train'"), min_df=99)
+def test_vocabulary_is_empty_when_no_term_reaches_min_df(spark, prepared):
+    featurizer = fit_featurizer(prepared, min_df=1000)
+    assert featurizer.vocabulary(spark).count() == 0
+    assert featurizer.transform(prepared).where("tfidf is null").count() == 0
 
 
 def test_term_statistics_count_rows_with_a_marker(prepared):

@@ -7,7 +7,7 @@ def test_cast_label_follows_the_lenient_integer_cast(spark):
     cases = {
         "1": 1, " 1 ": 1, "+1": 1, "1.0": 1, "1.9": 1, "1.": 1, "-1": -1, ".5": 0, "-0": 0, "00": 0,
         "-.5": 0, "yes": None, "": None, "1e0": None, "0,1": None, "99999999999": None, ".": None,
-        "+": None, "١": None, None: None,
+        "+": None, "١": None, None: None, "1\n": None, "1\r\n": None, "0\u2028": None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r.t: r.l for r in df.select("t", cast_label("t").alias("l")).collect()}

@@ -1,11 +1,13 @@
 """A separable corpus on which every classifier should be perfect."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from tagsift.functions import tokenize
 from tagsift.operators import evaluation, models
-from tagsift.plans.training import evaluate, featurise
+from tagsift.plans.training import evaluate, featurise, run_job
 
 
 @pytest.fixture(scope="module")
@@ -56,13 +58,37 @@ def test_confusion_and_precision_recall_laws(corpus):
     assert pr.precision == pr.recall == pr.f1 == 1.0
 
 
-def test_naive_bayes_refuses_a_single_class(spark):
+def test_naive_bayes_gives_a_class_without_rows_its_smoothed_values(spark):
     rows = [(i, f"word{i % 3} other", 0, "train") for i in range(6)] + [(9, "word1", 0, "test")]
     df = spark.createDataFrame(rows, "doc_id long, text string, label int, split string")
     prepared = df.withColumn("tokens", tokenize("text")).withColumn("n_tokens", F.size("tokens")).drop("text")
     c = featurise(prepared, keep=("doc_id",))
-    with pytest.raises(ValueError, match="both labels"):
-        models.fit_model(c.train, models.NAIVE_BAYES, "counts")
+    fitted = models.fit_model(c.train, models.NAIVE_BAYES, "counts")
+    assert fitted.pi.toArray() == pytest.approx([math.log(7 / 8), math.log(1 / 8)])
+    assert fitted.theta.toArray()[1] == pytest.approx([math.log(1 / 4)] * 4)
+    assert models.predict(fitted, c.test, ("doc_id",)).first().prediction == 0
     fitted = models.fit_model(c.train, models.DECISION_TREE, "counts")
     assert fitted.numClasses == 2
     c.release()
+
+
+def test_an_empty_vocabulary_leaves_the_priors(spark):
+    rows = [(i, f"only{i}", int(i < 2), "train") for i in range(6)] + [(9, "only1", 1, "test")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, label int, split string")
+    prepared = df.withColumn("tokens", tokenize("text")).withColumn("n_tokens", F.size("tokens"))
+    c = featurise(prepared, keep=("doc_id",))
+    assert c.vocabulary().count() == 0
+    fitted = models.fit_model(c.train, models.NAIVE_BAYES, "counts")
+    row = models.predict(fitted, c.test, ("doc_id",)).first()
+    assert (row.prediction, row.p_positive) == (0, pytest.approx(3 / 8))
+    c.release()
+
+
+def test_the_forest_is_the_same_for_every_layout_of_the_export(spark, tiny_tables):
+    export = spark.read.parquet(f"{tiny_tables}/tagged_comments.parquet")
+    found = []
+    for n in (1, 4, 8):
+        report = run_job(export.repartition(n), models.RANDOM_FOREST, models.COUNT, {"numTrees": 4}, inspect=False)
+        found.append(report.fitted.featureImportances)
+        report.corpus.release()
+    assert found[0] == found[1] == found[2]

@@ -28,9 +28,25 @@ def test_saved_model_gives_the_fitted_predictions(spark, tiny_tables, tmp_path):
     assert {(r.comment_id, r.export_file): (r.prediction, round(r.p, 9)) for r in rescored} == direct
 
 
-def test_model_folders_are_kept_per_table_folder(spark):
-    assert scoring.default_model_dir(spark, "/data/a") != scoring.default_model_dir(spark, "/data/b")
-    assert scoring.default_model_dir(spark, "/data/a/") == scoring.default_model_dir(spark, "/data/a")
+def test_scores_follow_a_changed_table_and_half_saved_models_are_not_used(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    folder = str(tmp_path)
+    rows = spark.createDataFrame([(k, f"{'bad' if k % 2 else 'fine'} words", str(k % 2)) for k in range(60)], "comment_id long, comments string, tagging string")
+    export = rows.withColumn("export_file", F.lit("a.csv"))
+    new = spark.createDataFrame([(100, "bad words")], "comment_id long, comments string")
+
+    def score():
+        model = scoring.ensure_model(spark, folder)
+        return scoring.score_text(model, new, "comments", ("comment_id",), "p").first().prediction
+
+    export.write.parquet(f"{folder}/tagged_comments.parquet")
+    target = scoring.default_model_dir(spark, folder)
+    spark.range(1).write.parquet(f"{target}/metadata")  # saved in part
+    assert score() == 1
+    flipped = export.withColumn("tagging", (1 - F.col("tagging").cast("int")).cast("string"))
+    flipped.write.mode("overwrite").parquet(f"{folder}/tagged_comments.parquet")
+    assert score() == 0
 
 
 def test_equal_texts_get_equal_scores(spark, tiny_tables):

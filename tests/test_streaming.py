@@ -70,4 +70,4 @@ def test_hourly_counts_count_each_comment_once(spark, tmp_path, two_files):
 def test_reading_a_table_no_batch_has_written(spark, tmp_path):
     empty = jobs.read_deduped_comments(spark, str(tmp_path / "nothing"))
     assert empty.count() == 0 and "n_deliveries" in empty.columns
-    assert jobs.read_author_alerts(spark, str(tmp_path / "nothing")).count() == 0
+    assert jobs.write_author_alerts(spark, str(tmp_path / "nothing"), str(tmp_path / "alerts")).count() == 0
