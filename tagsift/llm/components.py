@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagsift.sources.storage import checkpointed
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """node, component (its smallest node) for every node of the edges ``a``, ``b``.
@@ -14,10 +16,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     changes reaches the driver; each round is cut off with a checkpoint.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.distinct().checkpoint()
-    labels = both.groupBy("a").agg(F.min("b").alias("b")).select(
-        F.col("a").alias("node"), F.least("a", "b").alias("component")
-    ).checkpoint()
+    both = checkpointed(both.distinct())
+    labels = checkpointed(
+        both.groupBy("a").agg(F.min("b").alias("b")).select(
+            F.col("a").alias("node"), F.least("a", "b").alias("component")
+        )
+    )
     while True:
         near = (
             both.join(labels, both.b == labels.node)
@@ -28,9 +32,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node", F.col("component").alias("old"), F.least("component", "near").alias("component")
         )
         of_label = labels.select(F.col("node").alias("component"), F.col("component").alias("next"))
-        new = lower.join(of_label, "component").select(
-            "node", F.least("component", "next").alias("component"), "old"
-        ).checkpoint()
+        new = checkpointed(
+            lower.join(of_label, "component").select(
+                "node", F.least("component", "next").alias("component"), "old"
+            )
+        )
         labels = new.select("node", "component")
         if new.where("component < old").isEmpty():
             return labels

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagsift.sources.storage import checkpointed
+
 BYTE_CLASSES = [
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     b"abcdefghijklmnopqrstuvwxyz",
@@ -206,7 +208,7 @@ def score_documents(
     Repeated rows are kept; labels given twice count twice; an empty table gives
     no rows; other columns, whatever their names, stay inside ``row``.
     """
-    known = with_statistics(docs, text_col).checkpoint()
+    known = checkpointed(with_statistics(docs, text_col))
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     labelled = known.select(F.col("row")[id_col].alias("id"), "statistics").join(marks, "id")
     model = fit_quality(labelled.select("statistics", "label"))

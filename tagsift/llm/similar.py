@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from tagsift.llm.components import connected_components
 from tagsift.llm.hashing import mix, shingles
-from tagsift.sources.storage import shared_path
+from tagsift.sources.storage import checkpointed, shared_path
 
 
 def prefix_length(threshold: float, trees: int, depth: int, recall: float) -> int:
@@ -193,13 +193,10 @@ def similar_documents(
     met = under.join(nodes.select("key", "hub"), "key").where("set != hub")
     candidates = connected_components(met.select(F.col("set").alias("a"), F.col("hub").alias("b")))
 
-    verified = verify_candidates(
-        texts.select("row_key", "text"),
-        candidates.join(distinct.select(F.col("set").alias("node"), "copies", "row_key"), "node"),
-        threshold,
-        n,
-        block_sets,
-    ).checkpoint()
+    members = candidates.join(distinct.select(F.col("set").alias("node"), "copies", "row_key"), "node")
+    verified = checkpointed(
+        verify_candidates(texts.select("row_key", "text"), members, threshold, n, block_sets)
+    )
     links = verified.groupBy("set").agg(F.sum("links").alias("links"))
     classes = connected_components(verified.select(F.col("set").alias("a"), F.col("root").alias("b")))
 
