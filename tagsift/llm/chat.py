@@ -156,8 +156,12 @@ def build_samples(rows: DataFrame) -> DataFrame:
 
 
 def read_turns(samples: DataFrame) -> DataFrame:
-    """The new turns of formatted samples, from their text alone: conv, place, role, text, target."""
-    cut = samples.select("conv", "text", F.explode("segments").alias("s")).where("s.new")
+    """The new turns of formatted samples: conv, place, role, text, target.
+
+    ``sample_chars`` is the length of the whole sample at its first new turn, else 0.
+    """
+    new = F.filter("segments", lambda s: s["new"])
+    cut = samples.select("conv", "text", F.posexplode(new).alias("k", "s"))
     part = lambda start, length: unescape(F.substring(F.col("text"), start + 1, length))
     return cut.select(
         "conv",
@@ -165,6 +169,7 @@ def read_turns(samples: DataFrame) -> DataFrame:
         part(F.col("s.mark") + 2, F.col("s.start") - F.col("s.mark") - 4).alias("role"),
         part(F.col("s.start"), F.col("s.length")).alias("text"),
         "s.target",
+        F.when(F.col("k") == 0, F.length("text")).otherwise(0).alias("sample_chars"),
     )
 
 
@@ -175,21 +180,18 @@ def conversation_digests(samples: DataFrame) -> DataFrame:
     A digest needs a conversation's whole text in one place; nothing else does.
     """
     turns = F.array_sort(F.collect_list(F.struct("place", "role", "text", "target")))
-    read = read_turns(samples).groupBy("conv").agg(turns.alias("turns"))
-    sizes = samples.groupBy(F.col("conv").alias("c")).agg(F.sum(F.length("text")).alias("formatted_chars"))
+    read = read_turns(samples).groupBy("conv").agg(
+        turns.alias("turns"), F.sum("sample_chars").alias("formatted_chars")
+    )
     every = F.array_join(
         F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""
     )
     loss = F.array_join(F.transform(F.filter("turns", lambda t: t["target"]), lambda t: t["text"]), "")
-    return (
-        read.withColumn("loss", loss)
-        .join(sizes, F.col("conv").eqNullSafe(F.col("c")))
-        .select(
-            F.col("conv").alias("conv_id"),
-            F.size("turns").cast("long").alias("n_turns"),
-            F.sha2(every, 256).alias("turns_sha256"),
-            F.length("loss").cast("long").alias("loss_chars"),
-            F.sha2("loss", 256).alias("loss_sha256"),
-            "formatted_chars",
-        )
+    return read.withColumn("loss", loss).select(
+        F.col("conv").alias("conv_id"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(every, 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
     )

@@ -208,8 +208,8 @@ def score_documents(
     Repeated rows are kept; labels given twice count twice; an empty table gives
     no rows; other columns, whatever their names, stay inside ``row``.
     """
-    known = checkpointed(with_statistics(docs, text_col))
+    known = with_statistics(docs, text_col)
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    labelled = known.select(F.col("row")[id_col].alias("id"), "statistics").join(marks, "id")
-    model = fit_quality(labelled.select("statistics", "label"))
+    own = known.select(F.col("row")[id_col].alias("id"), "statistics")
+    model = fit_quality(checkpointed(own.join(marks, "id").select("statistics", "label")))
     return known.select("row", quality_score(model, F.col("statistics")).alias("score"))
