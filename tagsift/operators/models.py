@@ -122,6 +122,24 @@ def _with_both_classes(train: DataFrame, features_col: str, label_col: str) -> D
     return train.withColumn("_weight", F.lit(1.0)).unionByName(empty)
 
 
+def naive_bayes_from_sums(spark: SparkSession, term_sums: list[np.ndarray], n_rows: list[int], features_col: str = "counts"):
+    """Naive Bayes from each class's summed term counts and number of rows.
+
+    A class is stated as one row that holds all its counts and an empty one that
+    weighs as much as the others, which gives the same sums as the rows themselves.
+    """
+    size = max(len(term_sums[0]), 1)
+    empty, rows = Vectors.sparse(size, {}), []
+    for label, (sums, n) in enumerate(zip(term_sums, n_rows)):
+        if n > 0:
+            rows.append((Vectors.dense(sums) if len(sums) else empty, label, 1.0))
+        if n != 1:
+            rows.append((empty, label, n - 1.0 if n else 1e-300))
+    train = spark.createDataFrame(rows, [features_col, "label", "_weight"]).coalesce(1)
+    estimator = make_classifier(NAIVE_BAYES, features_col, "_fit_label").setWeightCol("_weight")
+    return estimator.fit(binary_label(train, "label", "_fit_label"))
+
+
 def predict(fitted, df: DataFrame, keep: tuple[str, ...], label_col: str = "label") -> DataFrame:
     """Score rows: ``keep`` columns, label, integer prediction and P(class 1).
 

@@ -6,7 +6,7 @@ and set aside rather than silently skewing a model.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagsift.functions.labels import CLASSES, cast_label, is_trainable
@@ -51,6 +51,30 @@ def conflicting_labels(export: DataFrame) -> DataFrame:
     return per_comment.where((F.col("n_label_0") > 0) & (F.col("n_label_1") > 0))
 
 
+def current_labels(export: DataFrame) -> DataFrame:
+    """The last decision on each comment over all exports, and how often it changed.
+
+    Rows with a usable tag are decisions, with or without text, in the order of
+    ``exported_at``; at the same time label 0 comes first.  Copies of a row follow
+    each other in that order, so they change nothing.
+    """
+    decisions = export.select("comment_id", "exported_at", cast_label("tagging").alias("label")).where(
+        F.col("label").isin(*CLASSES)
+    )
+    before = F.lag("label").over(Window.partitionBy("comment_id").orderBy("exported_at", "label"))
+    moment = F.struct("exported_at", "label")
+    merged = decisions.withColumn("changed", F.coalesce(before != F.col("label"), F.lit(False))).groupBy("comment_id").agg(
+        F.max(moment).alias("last"), F.min(moment).alias("first"), F.count_if("changed").alias("n_changes")
+    )
+    return merged.select(
+        "comment_id",
+        F.col("last.label").alias("label"),
+        F.col("last.exported_at").alias("decided_at"),
+        F.col("first.label").alias("first_label"),
+        "n_changes",
+    )
+
+
 def export_file_audit(export: DataFrame) -> DataFrame:
     """Per export file: rows, verbatim repeats, rows without text, unusable tags, usable and bullying rows.
 

@@ -9,6 +9,7 @@ ten from one featurisation.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -29,9 +30,11 @@ from tagsift.operators.models import (
     RANDOM_FOREST,
     TFIDF,
 )
+from tagsift.operators.refits import fit_on_groups, term_sums
 from tagsift.plans import sql_parts
 from tagsift.plans.training import FeaturisedCorpus, evaluate, featurise, prepare, run_job
 from tagsift.sources.export import labelled_rows
+from tagsift.sources.storage import shared_path
 from tagsift.operators.splitting import assign_fold, assign_split
 from tagsift.sources.tables import CHANNELS, TAGGED_COMMENTS, read_table
 
@@ -64,10 +67,12 @@ def _job(
     featuriser: str,
     overrides: Mapping[str, Any] | None = None,
 ) -> DataFrame:
+    """Run one job; its result and the rows it set aside are written below the shared folder."""
     report = run_job(export_table(spark, data_dir), model, featuriser, overrides)
-    result = small_result(report.result)
+    folder = shared_path(spark, "jobs", uuid.uuid4().hex)
+    report.write(folder)
     report.corpus.release()
-    return result
+    return spark.read.parquet(f"{folder}/result")
 
 
 def naive_bayes_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,12 +141,14 @@ def compare_models(spark: SparkSession, data_dir: str, parallel_fits: int = 1) -
     """All five classifiers on counts and on TF-IDF, from one featurisation.
 
     The corpus is split, tokenized and counted once; the ten fits reuse the counts.
+    The comparison is written below the shared folder.
     """
     corpus = labelled_corpus(spark, data_dir, reuse=True)
     rows = _fit_all(corpus, lambda m, f, fitted, preds, result: result.first(), parallel_fits)
-    out = spark.createDataFrame(rows, _job_schema())
     corpus.release()
-    return out
+    path = shared_path(spark, "comparisons", uuid.uuid4().hex)
+    spark.createDataFrame(rows, _job_schema()).coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _job_schema() -> str:
@@ -339,23 +346,19 @@ def author_grouped_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def naive_bayes_kfold_accuracy(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Five-fold cross-validated naive Bayes count accuracy.
+    """Cross-validated naive Bayes count accuracy: each fold is judged by a model of the others.
 
-    Tokens are computed and persisted once; each fold refits the vocabulary
-    and the model on the other folds and scores its own rows.
+    Terms are counted once per fold; each fit adds up the counts of its folds.
     """
-    labelled = spread(labelled_rows(export_table(spark, data_dir)), *KEEP)
-    tokens = persist(
-        assign_fold(prepare(labelled), k=k).select(*KEEP, "label", "fold", "tokens", "n_tokens")
-    )
+    labelled = prepare(labelled_rows(export_table(spark, data_dir)))
+    tokens = persist(assign_fold(labelled, k=k).select("label", "fold", "tokens"))
+    sums = persist(term_sums(tokens, "fold"))
     results = []
     for fold in range(k):
-        marked = tokens.withColumn("split", F.when(F.col("fold") == fold, F.lit(TEST)).otherwise(F.lit(TRAIN)))
-        corpus = featurise(marked, KEEP, cache=False)
-        _, _, result = evaluate(corpus, NAIVE_BAYES, COUNT)
-        row = result.first()
-        results.append((fold, row["n_train"], row["n_test"], row["n_correct"], row["accuracy"]))
-        corpus.release()
+        model, n_train = fit_on_groups(sums, F.col("fold") != fold)
+        row = evaluation.accuracy(models.predict(model, tokens.where(F.col("fold") == fold), ())).first()
+        results.append((fold, n_train, row["n_test"], row["n_correct"], row["accuracy"]))
+    sums.unpersist()
     tokens.unpersist()
     return spark.createDataFrame(
         results, "fold int, n_train bigint, n_test bigint, n_correct bigint, accuracy double"

@@ -15,19 +15,23 @@ import hashlib
 import uuid
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagsift.functions.text import tokenize
 from tagsift.operators import models
+from tagsift.operators.features import vector_entries
 from tagsift.operators.layout import small_result
+from tagsift.operators.ranking import rank_within
 from tagsift.plans import sql_parts
 from tagsift.plans.classification import labelled_corpus
 from tagsift.sources.storage import create_file, file_states, path_exists, shared_path
 from tagsift.functions.time import utc_month_start
 from tagsift.sources.export import labelled_rows
-from tagsift.sources.tables import COMMENT_STREAM, TAGGED_COMMENTS, read_table, table_path
+from tagsift.sources.tables import ACCOUNTS, CHANNELS, COMMENT_STREAM, TAGGED_COMMENTS, read_table, table_path
 
 NAIVE_BAYES_COUNT_MODEL = "naive_bayes_count"
 #: Written into a model folder last: what lacks it was saved in part.
@@ -142,6 +146,50 @@ def score_comment_stream(spark: SparkSession, data_dir: str, model_dir: str | No
     return spark.read.parquet(path)
 
 
+def flagged_deliveries(scorer: PipelineModel, feed: DataFrame, n_reasons: int = 5) -> DataFrame:
+    """Deliveries predicted as bullying, with ``log_odds`` and the terms that speak most for it.
+
+    A term's part in the log odds is its count times the difference of its class
+    weights.  The vocabulary, bounded by its size, is a constant of the query.
+    """
+    vocabulary, bayes = scorer.stages
+    weights = bayes.theta.toArray()
+    parts = ElementwiseProduct(scalingVec=Vectors.dense(weights[1] - weights[0]), inputCol="counts", outputCol="parts")
+    scored = parts.transform(scorer.transform(feed.where("comments is not null").withColumn("tokens", tokenize("comments"))))
+    raw = vector_to_array("rawPrediction")
+    terms = F.split(F.lit("\n".join(vocabulary.vocabulary)), "\n")
+    helpful = F.filter(vector_entries("parts"), lambda e: e["value"] > 0)
+    largest = F.slice(F.sort_array(F.transform(helpful, lambda e: F.struct(e["value"], e["index"])), asc=False), 1, n_reasons)
+    return scored.where("prediction = 1").select(
+        *feed.columns,
+        (F.get(raw, 1) - F.get(raw, 0)).alias("log_odds"),
+        F.transform(largest, lambda e: F.get(terms, e["index"])).alias("reasons"),
+    )
+
+
+def moderation_queue(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Comments of the feed predicted as bullying, most certain first in each channel, with reasons.
+
+    A comment is judged by its earliest delivery.  Only flagged texts are shuffled.
+    The queue is written below the shared folder.
+    """
+    scorer = ensure_model(spark, data_dir, model_dir)
+    feed = read_table(spark, data_dir, COMMENT_STREAM)
+    earliest = feed.groupBy("comment_id").agg(F.min("arrival_time").alias("arrival_time"))
+    columns = ("comment_id", "arrival_time", "channel_id", "author_id", "event_time", "comments")
+    flagged = flagged_deliveries(scorer, feed.select(*columns))
+    flagged = flagged.join(earliest, ["comment_id", "arrival_time"]).dropDuplicates(["comment_id"])
+    folder = shared_path(spark, "moderation-queue", uuid.uuid4().hex)
+    ranked = rank_within(flagged, "channel_id", [F.desc("log_odds"), F.asc("comment_id")], "queue_rank", f"{folder}/sorted")
+    channels = read_table(spark, data_dir, CHANNELS).select("channel_id", "channel_name")
+    authors = read_table(spark, data_dir, ACCOUNTS).select(F.col("account_id").alias("author_id"), "handle")
+    queue = ranked.join(channels, "channel_id", "left").join(authors, "author_id", "left").select(
+        "channel_id", "queue_rank", "comment_id", "channel_name", "author_id", "handle", "event_time", "comments", "log_odds", "reasons"
+    )
+    queue.write.parquet(f"{folder}/queue")
+    return spark.read.parquet(f"{folder}/queue")
+
+
 # Summary of the saved naive Bayes count model.
 SAVE_NAIVE_BAYES_MODEL_SQL = sql_parts.labelled_nb_sql(
     """SELECT (SELECT count(*) FROM vocab)::INTEGER AS vocabulary_size, (SELECT n FROM n_train) AS n_train,

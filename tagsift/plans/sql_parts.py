@@ -42,14 +42,15 @@ def split_sql(key: str) -> str:
     return f"CASE WHEN {bucket_sql(key)} < 80 THEN 'train' ELSE 'test' END"
 
 
-def labelled_comments_sql(extra: str = "", split_key: str = "comment_id") -> str:
+def labelled_comments_sql(extra: str = "", split_key: str = "comment_id", split: str | None = None) -> str:
     """CTE body: labelled export rows with rid, tokens and split.
 
-    ``rid`` numbers the rows so repeated rows stay distinct.
+    ``rid`` numbers the rows so repeated rows stay distinct.  ``split`` is an
+    expression for the side; without it the key's hash decides.
     """
     extra_cols = f", {extra}" if extra else ""
     return f"""
-  SELECT rid, comment_id, export_file, text, label, tokens, {split_sql(split_key)} AS split{extra_cols}
+  SELECT rid, comment_id, export_file, text, label, tokens, {split or split_sql(split_key)} AS split{extra_cols}
   FROM (
     SELECT row_number() OVER () AS rid, *, comments AS text, {label_sql('tagging')} AS label,
            {tokens_sql('comments')} AS tokens

@@ -17,6 +17,8 @@ resumes where it left off without losing or repeating a delivery.
   comment once and stays small for a hot channel: one entry per comment.
 * ``author_alerts``: flagged comments per author in 24-hour windows that
   start every hour, with a six-hour allowance for late deliveries.
+* ``late_drops`` (:mod:`tagsift.streaming.lateness`): deliveries too late for the
+  hourly windows.  It needs no operator state, only two times from the batch before.
 
 A loaded scoring model is applied inside the stream: it is a stateless
 projection (tokenize, count vector, naive Bayes) loaded once per query.

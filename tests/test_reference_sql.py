@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from tagsift.plans import analytics, classification, documents, features, quality, scoring
+from tagsift.plans import analytics, classification, documents, features, quality, retraining, scoring
 
 TABLES = ["tagged_comments", "comment_stream", "accounts", "channels", "documents", "labels", "conversations"]
 
@@ -27,6 +27,8 @@ CASES = [
     (quality.cast_label, quality.CAST_LABEL_SQL),
     (quality.export_file_audit, quality.EXPORT_FILE_AUDIT_SQL),
     (quality.conflicting_labels, quality.CONFLICTING_LABELS_SQL),
+    (quality.current_comment_labels, quality.CURRENT_COMMENT_LABELS_SQL),
+    (retraining.suspected_mislabels, retraining.SUSPECTED_MISLABELS_SQL),
     (analytics.term_document_frequency, analytics.TERM_DOCUMENT_FREQUENCY_SQL),
     (analytics.top_terms_by_class, analytics.TOP_TERMS_BY_CLASS_SQL),
     (analytics.toxicity_by_account_status, analytics.TOXICITY_BY_ACCOUNT_STATUS_SQL),

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tagsift.streaming import jobs
+from tagsift.streaming import jobs, lateness
 from tagsift.streaming.feed import FEED_SCHEMA, read_feed
 
 T = datetime(2025, 3, 1, 10, 0, 0)
@@ -67,6 +67,32 @@ def test_hourly_counts_count_each_comment_once(spark, tmp_path, two_files):
     assert sum(v for (ch, _), v in counts.items() if ch == 7) == 12
 
 
+@pytest.mark.parametrize("cuts", [(), (4,), (2, 5)])
+def test_late_drops_do_not_depend_on_batches(spark, tmp_path, cuts):
+    def delivery(comment, channel, event_hours, arrival_minutes):
+        times = (T + timedelta(hours=event_hours), T + timedelta(minutes=arrival_minutes))
+        return (comment, channel, 1, *times, "made up", "en", False)
+
+    rows = [
+        delivery(1, 7, 0, 0),
+        delivery(1, 7, 0, 1),  # a redelivery in time
+        delivery(2, 7, 3, 180),
+        delivery(3, 7, 0, 180),  # arrives with the one above, so nothing closed its window yet
+        delivery(3, 7, 0, 180),  # an exact repeat, also across a cut
+        delivery(4, 8, 0, 181),  # its hour ended two hours before comment 2
+        delivery(1, 7, 0, 182),  # late, but the comment was counted before
+        delivery(5, 8, 0.99, 182),
+        delivery(6, 8, 1, 183),
+    ]
+    bounds = [0, *cuts, len(rows)]
+    checkpoint, table = str(tmp_path / "ckpt"), str(tmp_path / "table")
+    for index, (low, high) in enumerate(zip(bounds[:-1], bounds[1:])):
+        _land(spark, rows[low:high], str(tmp_path / "landing"), index)
+        lateness.run_late_drops(read_feed(spark, str(tmp_path / "landing"), 1), checkpoint, table).wait()
+    result = {tuple(r) for r in lateness.read_late_drops(spark, table).collect()}
+    assert result == {(7, 6, 1, 0), (8, 3, 2, 2)}
+
+
 def test_reading_a_table_no_batch_has_written(spark, tmp_path):
     empty = jobs.read_deduped_comments(spark, str(tmp_path / "nothing"))
     assert empty.count() == 0 and "n_deliveries" in empty.columns
