@@ -4,7 +4,7 @@ Every classifier is Spark MLlib's own estimator, fitted on a DataFrame of
 feature vectors; only the fitted state (bounded by the vocabulary size) comes
 back to the driver.  The label column is given binary nominal metadata so
 the tree and linear models always know both classes; naive Bayes, which
-counts the classes it sees, refuses a training side that lacks one.
+counts the classes it sees, gets an all but weightless row of each.
 """
 
 from __future__ import annotations
