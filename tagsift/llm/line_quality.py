@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
-#: Word windows are sorted as one number: 40 bits of their hash, then their place in the text.
-PLACE_BITS = 24
 
 
 def let(value: Column, use) -> Column:
@@ -36,6 +34,16 @@ def without(text: Column, characters: str) -> Column:
     return F.translate(text, characters, "")
 
 
+def window_hashes(found: Column, window: int) -> Column:
+    """Hash of each run of ``window`` words, in order."""
+    return F.when(F.size(found) < window, F.array().cast("array<bigint>")).otherwise(
+        F.transform(
+            F.sequence(F.lit(0), F.size(found) - window),
+            lambda i: F.xxhash64(*(found[i + k] for k in range(window))),
+        )
+    )
+
+
 def repeated_words(found: Column, window: int = 3) -> Column:
     """Number of words inside word windows that occur at least twice, the first time included."""
 
@@ -46,26 +54,22 @@ def repeated_words(found: Column, window: int = 3) -> Column:
         )
         return F.aggregate(new, F.lit(0).cast("long"), lambda total, n: total + n)
 
-    def window_hash(key: Column) -> Column:
-        return F.shiftrightunsigned(key, PLACE_BITS)
-
     def repeats(keys: Column) -> Column:
         same = F.filter(
             keys,
-            lambda x, k: F.coalesce(window_hash(x) == window_hash(F.get(keys, k + 1)), F.lit(False))
-            | F.coalesce(window_hash(x) == window_hash(F.get(keys, k - 1)), F.lit(False)),
+            lambda x, k: F.coalesce(x["hash"] == F.get(keys, k + 1)["hash"], F.lit(False))
+            | F.coalesce(x["hash"] == F.get(keys, k - 1)["hash"], F.lit(False)),
         )
-        places = F.transform(same, lambda x: x.bitwiseAND((1 << PLACE_BITS) - 1))
-        return let(F.sort_array(places), covered)
+        return let(F.sort_array(F.transform(same, lambda x: x["place"])), covered)
 
-    def windows(w: Column) -> Column:
-        keys = F.transform(
-            F.sequence(F.lit(0), F.size(w) - window),
-            lambda i: F.shiftleft(F.xxhash64(*(w[i + k] for k in range(window))), PLACE_BITS).bitwiseOR(i),
+    def windows(hashes: Column) -> Column:
+        keys = F.transform(hashes, lambda h, k: F.struct(h.alias("hash"), k.alias("place")))
+        # Most texts repeat no window and need no sorting.
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(
+            let(F.sort_array(keys), repeats)
         )
-        return F.when(F.size(w) < window, 0).otherwise(let(F.sort_array(keys), repeats))
 
-    return let(found, windows)
+    return let(let(found, lambda w: window_hashes(w, window)), windows)
 
 
 def line_key(line: Column) -> Column:

@@ -1,7 +1,9 @@
 import re
 from collections import Counter
 
-from tagsift.llm.line_quality import judge_documents
+from pyspark.sql import functions as F
+
+from tagsift.llm.line_quality import judge_documents, repeated_words, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -58,3 +60,14 @@ def test_lines_of_many_texts_are_removed_and_depleted_documents_rejected(spark):
     assert rows[11].clean_text == rows[11].row.text
     assert rows[3].row.n_words == "extra"
     assert judge_documents(df.limit(0)).count() == 0
+
+
+def test_windows_that_agree_in_40_bits_of_their_hash_are_not_repeats(spark):
+    # Made-up words: among three million windows, some pairs share the lowest 40 bits.
+    word = F.concat(F.lit("w"), F.col("id").cast("string"))
+    low = F.xxhash64(F.lit("a"), F.lit("b"), word).bitwiseAND((1 << 40) - 1)
+    groups = spark.range(3_000_000).groupBy(low).agg(F.min(word).alias("one"), F.max(word).alias("other"))
+    pair = groups.where("one != other").first()
+    text = f"a b {pair.one} then a b {pair.other}"
+    found = spark.createDataFrame([(text,), (f"{text} so a b {pair.one}",)], "text string")
+    assert [r[0] for r in found.select(repeated_words(words(F.col("text")))).collect()] == [0, 6]
