@@ -2,9 +2,9 @@
 
 Rules on one document look at its length and at repeated word windows.  Across
 documents, every line is normalised and hashed, and the distinct texts of a
-host that contain it are counted.  Lines in more texts than the limit (menus,
-notices, footers) are removed, and documents of which too little is left are
-rejected.  Equal texts count once, so copies of a good document don't turn its
+host that contain it are counted.  Lines in a large share of the host's texts
+(menus, notices, footers) are removed, and documents of which too little is left
+are rejected.  Equal texts count once, so copies of a good document don't turn its
 lines into boilerplate.
 
 Everything runs as SQL expressions.  Text is never shuffled to count lines:
@@ -94,7 +94,8 @@ def judge_documents(
     docs: DataFrame,
     text_col: str = "text",
     host_col: str = "source",
-    max_texts_per_line: int = 100,
+    max_texts_per_line: int = 20,
+    max_share: float = 0.05,
     min_left: float = 0.2,
     min_words: int = 50,
     max_repeated: float = 0.5,
@@ -103,8 +104,9 @@ def judge_documents(
 
     Columns besides ``row``: n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed (too few words, or too many in repeated
-    windows), kept, and clean_text, the text without the lines that more than
-    ``max_texts_per_line`` distinct texts of the host contain.  ``kept`` is false
+    windows), kept, and clean_text, the text without the lines that more than the
+    share ``max_share`` of the host's distinct texts contain, and more than
+    ``max_texts_per_line`` of them.  ``kept`` is false
     where base_failed is true or less than ``min_left`` of the characters in
     distinct lines is left.
 
@@ -121,10 +123,13 @@ def judge_documents(
     lines = rows.select(
         "host", "content", F.explode(lines_with_words(F.col("text"))).alias("line")
     ).select("host", "content", line_key(F.col("line")).alias("line"), F.length("line").alias("size"))
+    hosts = rows.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("texts"))
     frequent = (
         lines.groupBy("host", "line")
         .agg(F.countDistinct("content").alias("n"))
         .where(F.col("n") > max_texts_per_line)
+        .join(hosts, "host")
+        .where(F.col("n") > F.lit(max_share) * F.col("texts"))
         .select("host", "line")
     )
     # One row per distinct text that loses lines; copies collapse here.

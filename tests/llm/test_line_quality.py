@@ -71,3 +71,12 @@ def test_windows_that_agree_in_40_bits_of_their_hash_are_not_repeats(spark):
     text = f"a b {pair.one} then a b {pair.other}"
     found = spark.createDataFrame([(text,), (f"{text} so a b {pair.one}",)], "text string")
     assert [r[0] for r in found.select(repeated_words(words(F.col("text")))).collect()] == [0, 6]
+
+
+def test_line_limit_is_a_share_of_the_texts_of_a_source(spark):
+    own = lambda k: " ".join(f"w{k}x{i}" for i in range(60))
+    docs = [(k, f"shared line\n{own(k)}" if k < 60 else own(k), "small") for k in range(500)]
+    docs += [(k, f"shared line\n{own(k)}" if k < 1120 else own(k), "large") for k in range(1000, 4000)]
+    df = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    cut = judge_documents(df).where("clean_text != row.text").select("row.doc_id").collect()
+    assert sorted(r.doc_id for r in cut) == list(range(60))
