@@ -4,8 +4,13 @@ Rules on one document look at its length and at repeated word windows.  Across
 documents, every line is normalised and hashed, and the distinct texts of a
 host that contain it are counted.  Lines in a large share of the host's texts
 (menus, notices, footers) are removed, and documents of which too little is left
-are rejected.  Equal texts count once, so copies of a good document don't turn its
-lines into boilerplate.
+are rejected.
+
+Copies and near copies of a good document don't turn its lines into boilerplate.
+Equal texts count once.  Where a line passes the limit, the texts around it are
+compared by what they have besides such lines: ``n`` texts with mostly the same
+word windows there count as one, and texts with next to nothing of their own
+don't count.
 
 Everything runs as SQL expressions.  Text is never shuffled to count lines:
 each line travels as a hash and a length.
@@ -16,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagsift.sources.storage import checkpointed
+
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 
@@ -90,6 +97,52 @@ def line_statistics(lines: Column) -> Column:
     )
 
 
+def sample_of(lines: Column, window: int = 4, size: int = 8) -> Column:
+    """The lowest hashes of the lines' word windows; nearly equal texts have most of them in common."""
+
+    def lowest(found: Column) -> Column:
+        hashes = window_hashes(found, window)
+        return F.when(F.size(found) < window, F.array(F.xxhash64(found))).otherwise(
+            F.slice(F.sort_array(F.array_distinct(hashes)), 1, size)
+        )
+
+    return let(words(F.array_join(lines, " ")), lowest)
+
+
+def weigh_texts(rows: DataFrame, carried: DataFrame, min_own: float) -> DataFrame:
+    """content, weight: 1 for a text unlike all others of its host, 1/n for each of n near copies.
+
+    ``carried`` has the frequent lines of each text, which are left out of the
+    comparison.  Texts with less than ``min_own`` of their characters in other lines
+    are missing.
+    """
+    frequent = carried.groupBy("content").agg(
+        F.collect_list("line").alias("frequent"), F.sum("size").alias("frequent_chars")
+    )
+    own = F.filter(
+        F.array_distinct(lines_with_words(F.col("text"))),
+        lambda x: ~F.array_contains(F.col("frequent"), line_key(x)),
+    )
+    chars = F.aggregate("own", F.lit(0).cast("long"), lambda n, x: n + F.length(x))
+    windows = (
+        rows.select("host", "content", "text")
+        .join(frequent, "content")
+        .select("host", "content", "frequent_chars", own.alias("own"))
+        .where((F.size("own") > 0) & (chars >= F.lit(min_own) * (chars + F.col("frequent_chars"))))
+        .select("host", "content", F.explode(sample_of(F.col("own"))).alias("window"))
+        .distinct()
+    )
+    texts = windows.groupBy("host", "window").agg(F.count("*").alias("n"))
+    # An edit changes a few windows, so a text goes by one of its more common ones.
+    common = F.sort_array(F.collect_list("n"), asc=False)
+    return (
+        windows.join(texts, ["host", "window"])
+        .groupBy("content")
+        .agg(common.alias("n"))
+        .select("content", (1 / F.col("n")[F.floor(F.size("n") / 4).cast("int")]).alias("weight"))
+    )
+
+
 def judge_documents(
     docs: DataFrame,
     text_col: str = "text",
@@ -106,7 +159,7 @@ def judge_documents(
     n_repeat_words, base_failed (too few words, or too many in repeated
     windows), kept, and clean_text, the text without the lines that more than the
     share ``max_share`` of the host's distinct texts contain, and more than
-    ``max_texts_per_line`` of them.  ``kept`` is false
+    ``max_texts_per_line`` of them; near copies count as one text.  ``kept`` is false
     where base_failed is true or less than ``min_left`` of the characters in
     distinct lines is left.
 
@@ -124,19 +177,30 @@ def judge_documents(
         "host", "content", F.explode(lines_with_words(F.col("text"))).alias("line")
     ).select("host", "content", line_key(F.col("line")).alias("line"), F.length("line").alias("size"))
     hosts = rows.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("texts"))
+    limit = F.greatest(F.lit(max_texts_per_line), F.lit(max_share) * F.col("texts"))
     frequent = (
         lines.groupBy("host", "line")
         .agg(F.countDistinct("content").alias("n"))
         .where(F.col("n") > max_texts_per_line)
         .join(hosts, "host")
-        .where(F.col("n") > F.lit(max_share) * F.col("texts"))
+        .where(F.col("n") > limit)
+        .select("host", "line", limit.alias("limit"))
+    )
+    # One row per distinct text and frequent line; copies collapse here.
+    carried = checkpointed(
+        lines.join(frequent, ["host", "line"])
+        .groupBy("host", "content", "line")
+        .agg(F.max("size").alias("size"), F.first("limit").alias("limit"))
+    )
+    removed = (
+        carried.join(weigh_texts(rows, carried, min_left), "content")
+        .groupBy("host", "line")
+        .agg(F.sum("weight").alias("texts"), F.first("limit").alias("limit"))
+        .where(F.col("texts") > F.col("limit"))
         .select("host", "line")
     )
-    # One row per distinct text that loses lines; copies collapse here.
     lost = (
-        lines.join(frequent, ["host", "line"], "left_semi")
-        .groupBy("content", "line")
-        .agg(F.max("size").alias("size"))
+        carried.join(removed, ["host", "line"], "left_semi")
         .groupBy("content")
         .agg(F.collect_list("line").alias("lost"), F.sum("size").alias("lost_chars"))
     )

@@ -80,3 +80,20 @@ def test_line_limit_is_a_share_of_the_texts_of_a_source(spark):
     df = spark.createDataFrame(docs, "doc_id long, text string, source string")
     cut = judge_documents(df).where("clean_text != row.text").select("row.doc_id").collect()
     assert sorted(r.doc_id for r in cut) == list(range(60))
+
+
+def test_near_copies_keep_their_lines_and_menus_lose_all_of_theirs(spark):
+    def near_copy(k, n_lines):
+        lines = [[f"line{n_lines}x{i}word{j}" for j in range(60 // n_lines)] for i in range(n_lines)]
+        lines[k % n_lines][k // n_lines % (60 // n_lines)] = f"edit{k}"
+        return "\n".join(map(" ".join, lines))
+
+    texts = {(n, k): near_copy(k, n) for n in (2, 3, 5, 10) for k in range(300)}
+    menu = "home of all pages\nabout the pages\ncontact for pages"
+    page = lambda k: " ".join(f"w{k}x{i}" for i in range(60))
+    texts |= {(0, k): f"{menu}\n{page(k)}" for k in range(300)}
+    docs = [(n, k, text, "a") for (n, k), text in texts.items()]
+    rows = judge_documents(spark.createDataFrame(docs, "n int, k int, text string, source string")).collect()
+    assert len(rows) == len(docs) and all(r.kept for r in rows)
+    for r in rows:
+        assert r.clean_text == (r.row.text if r.row.n else page(r.row.k))
