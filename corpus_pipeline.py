@@ -21,6 +21,8 @@ from tagsift.sources.tables import DOCUMENTS, LABELS, read_table
 
 #: Documents with a lower probability of good quality are left out.
 MIN_QUALITY = 0.3
+#: Repeated strings of so many bytes are removed: 99 in 100 passages of 51 words are as long.
+MIN_REPEATED_BYTES = 250
 
 
 def with_text(docs: DataFrame, columns: list[str], text: str) -> DataFrame:
@@ -54,8 +56,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove strings of 400 bytes that occur more than once from the texts."""
-    cleaned = repeats.remove_repeats(docs, whole_characters=True, keep_columns=True)
+    """Remove passages of more than about 50 words that occur more than once from the texts."""
+    cleaned = repeats.remove_repeats(
+        docs, min_bytes=MIN_REPEATED_BYTES, whole_characters=True, keep_columns=True
+    )
     return with_text(cleaned, docs.columns, "kept")
 
 

@@ -33,3 +33,13 @@ def test_run_survives_odd_rows(spark, tmp_path):
         str(tmp_path / "labels.parquet")
     )
     assert [r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [1]
+
+
+def test_repeated_passages_of_51_words_are_removed(spark):
+    passage = " ".join(f"p{k:04}" for k in range(51))
+    own = lambda k: " ".join(f"own{k}x{i}" for i in range(60))
+    rows = [(k, f"{own(k)} {passage} {own(k + 100)}", "en", "a", 0) for k in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for r in corpus_pipeline.remove_repeated_strings(spark, docs, "").collect():
+        assert not set(passage.split()) & set(r.text.split())
+        assert len(r.text.split()) >= 118  # the words beside the passage may lose letters that recur
