@@ -1,7 +1,9 @@
 """Document fingerprints: a hash tree over paragraphs and sections.
 
 A text is cut after line breaks and sentence ends into paragraphs, which are
-hashed.  A section ends after a paragraph whose hash is a multiple of
+hashed.  Long paragraphs, as in lists or in scripts without spaces, are also cut
+where the hash of the last few characters is a multiple of ``PIECE``, so what an
+edit leaves alone is cut as before.  A section ends after a paragraph whose hash is a multiple of
 ``SECTION``, so an edit moves no boundary beyond its own section.  Sections are
 hashed from their paragraphs and the root from the sections.  Equal roots mean
 equal texts; otherwise, differing sections and paragraphs show where texts
@@ -17,6 +19,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECTION = 8
+#: Paragraphs of more characters are cut into pieces of about PIECE and at most LONGEST characters.
+LONG = 100
+PIECE = 32
+LONGEST = 256
 PARAGRAPH_END = r"(?<=\n)|(?<=[.!?…。！？] )"
 
 
@@ -25,6 +31,32 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _pieces(paragraph: Column) -> Column:
+    """A long paragraph cut at places that its characters choose."""
+
+    def cut(characters: Column) -> Column:
+        size = F.size(characters)
+        chosen = F.filter(
+            F.sequence(F.lit(4), size),
+            lambda end: (end == size)
+            | (F.pmod(F.xxhash64(*(characters[end - k] for k in range(4, 0, -1))), F.lit(PIECE)) == 0),
+        )
+
+        def between(ends: Column) -> Column:
+            def part(end: Column, k: Column) -> Column:
+                start = F.when(k == 0, 0).otherwise(F.get(ends, k - 1))
+                return F.transform(
+                    F.sequence(start, end - 1, F.lit(LONGEST)),
+                    lambda at: F.array_join(F.slice(characters, at + 1, F.least(F.lit(LONGEST), end - at)), ""),
+                )
+
+            return F.flatten(F.transform(ends, part))
+
+        return _let(chosen, between)
+
+    return _let(F.split(paragraph, ""), cut)
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text; null counts as empty."""
 
@@ -32,7 +64,12 @@ def fingerprint(text: Column) -> Column:
         end = lambda h: F.when(F.pmod(h, F.lit(SECTION)) == 0, ";").otherwise(",")
         return _let(F.xxhash64(x), lambda h: F.concat(F.hex(h), end(h)))
 
-    paragraphs = F.split(F.coalesce(text.cast("string"), F.lit("")), PARAGRAPH_END)
+    paragraphs = F.flatten(
+        F.transform(
+            F.split(F.coalesce(text.cast("string"), F.lit("")), PARAGRAPH_END),
+            lambda x: F.when(F.length(x) > LONG, _pieces(x)).otherwise(F.array(x)),
+        )
+    )
     hashed = F.array_join(F.transform(paragraphs, paragraph), "")
     sections = F.transform(
         F.split(F.regexp_replace(hashed, "[,;]$", ""), ";"),

@@ -32,3 +32,17 @@ def test_an_edit_changes_only_its_own_sections(spark):
     assert (r.same, r.far) == (1, 0)
     assert 0.99 < r.near < 1
     assert 1 <= len(r.changed) <= 2 < 20 < r.n
+
+
+def test_long_texts_without_sentence_ends_keep_what_an_edit_leaves_alone(spark):
+    # Made-up texts: a list, characters of a script without spaces, one with pairs of code units, one letter.
+    listed = " ".join(f"item{k * k}" for k in range(400))
+    signs = "".join(chr(0x4E00 + k * k % 5003) for k in range(3000))
+    rare = "".join(chr(0x1F300 + k * k % 509) for k in range(3000))
+    texts = [listed, signs, rare, "x" * 3000]
+    rows = [(k, t, t[: len(t) // 2] + "!" + t[len(t) // 2 :]) for k, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "k int, old string, new string")
+    near = df.select("k", likeness(fingerprint(F.col("old")), fingerprint(F.col("new"))).alias("near"))
+    found = dict(near.collect())
+    assert all(0.9 < found[k] < 1 for k in range(3))
+    assert 0 < found[3] < 1
