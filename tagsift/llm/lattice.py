@@ -31,7 +31,6 @@ from tagsift.llm.hashing import SubstringHashes
 from tagsift.llm.tokens import byte_alphabet, load_tokenizer
 from tagsift.sources.storage import shared_path
 
-LONGEST_PIECE = 16
 #: How far a seen word's arc trusts the counts of its own language over those of all texts.
 BY_LANGUAGE = 0.95
 LN10 = math.log(10)
@@ -42,19 +41,23 @@ def log_sum(terms: list[float]) -> float:
     return top + math.log(sum(math.exp(t - top) for t in terms))
 
 
-def word_log_probability(word: bytes, scores: dict[bytes, float]) -> float:
+def word_log_probability(word: bytes, scores: dict[bytes, float], lengths: list[int] | None = None) -> float:
     """Natural log of the summed probability of all segmentations of a word.
 
-    ``scores`` has the log probability of each piece, and of every single byte.
+    ``scores`` has the log probability of each piece, and of every single byte;
+    ``lengths``, if given, the lengths of its pieces.
     """
+    lengths = lengths or sorted({len(piece) for piece in scores})
     word = b" " + word
     forward = [0.0]
     for end in range(1, len(word) + 1):
         arcs = []
-        for start in range(max(0, end - LONGEST_PIECE), end):
-            score = scores.get(word[start:end])
+        for length in lengths:
+            if length > end:
+                break
+            score = scores.get(word[end - length : end])
             if score is not None:
-                arcs.append(forward[start] + score)
+                arcs.append(forward[end - length] + score)
         forward.append(arcs[0] if len(arcs) == 1 else log_sum(arcs))
     return forward[-1]
 
@@ -66,7 +69,8 @@ class PieceLattice:
         self.scores = scores
         self.longest_word = longest_word
         self.by_length: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for length in {len(piece) for piece in scores}:
+        self.lengths = sorted({len(piece) for piece in scores})
+        for length in self.lengths:
             pieces = [piece for piece in scores if len(piece) == length]
             starts = np.arange(len(pieces)) * length
             hashes = SubstringHashes(np.frombuffer(b"".join(pieces), np.uint8))(starts, starts + length)
@@ -80,14 +84,15 @@ class PieceLattice:
         forward = np.zeros((size + 1, len(words)))
         for end in range(1, size + 1):
             total = np.full(len(words), -np.inf)
-            for length in range(1, min(end, LONGEST_PIECE) + 1):
-                if length in self.by_length:
-                    hashes, scores = self.by_length[length]
-                    own = substrings(first + end - length, first + end)
-                    at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
-                    known = np.flatnonzero(hashes[at] == own)
-                    arcs = forward[end - length][known] + scores[at[known]]
-                    total[known] = np.logaddexp(total[known], arcs)
+            for length in self.lengths:
+                if length > end:
+                    break
+                hashes, scores = self.by_length[length]
+                own = substrings(first + end - length, first + end)
+                at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
+                known = np.flatnonzero(hashes[at] == own)
+                arcs = forward[end - length][known] + scores[at[known]]
+                total[known] = np.logaddexp(total[known], arcs)
             forward[end] = total
         return forward[size]
 
@@ -98,7 +103,7 @@ class PieceLattice:
             places = np.flatnonzero(sizes == size)
             own = [words[k] for k in places]
             if size > self.longest_word:
-                out[places] = [word_log_probability(word, self.scores) for word in own]
+                out[places] = [word_log_probability(word, self.scores, self.lengths) for word in own]
             else:
                 out[places] = self.same_length(own)
         return out
@@ -156,7 +161,7 @@ def piece_scores(words: DataFrame, tokenizer_path: str) -> dict[bytes, float]:
     vocabulary = {
         bytes(byte_of[c] for c in token): k
         for token, k in load_tokenizer(tokenizer_path).get_vocab(with_added_tokens=False).items()
-        if len(token) <= LONGEST_PIECE and all(c in byte_of for c in token)
+        if all(c in byte_of for c in token)
     }
     total = sum(counts.values()) + 0.1 * len(vocabulary)
     return {piece: math.log((counts.get(k, 0) + 0.1) / total) for piece, k in vocabulary.items()}

@@ -20,6 +20,14 @@ def test_forward_recursion_sums_all_segmentations():
     assert PieceLattice(scores)(words).tolist() == pytest.approx([word_log_probability(w, scores) for w in words])
 
 
+def test_long_pieces_are_part_of_the_lattice():
+    letters = b"responsibilities"
+    scores = {bytes([c]): math.log(0.01) for c in b" " + letters} | {b" " + letters: math.log(0.5)}
+    expected = math.log(0.5 + 0.01**17)
+    assert word_log_probability(letters, scores) == pytest.approx(expected)
+    assert PieceLattice(scores)([letters]).tolist() == pytest.approx([expected])
+
+
 def test_scores_of_the_job(spark, tiny_tables):
     docs = spark.read.parquet(f"{tiny_tables}/documents.parquet").collect()
     tokens = {}
