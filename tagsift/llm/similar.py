@@ -1,11 +1,9 @@
-"""Groups of similar documents: an n-gram Jaccard join over an LSH forest.
+"""Groups of similar documents: an n-gram Jaccard join by LSH banding.
 
 Documents are sets of word n-grams.  MinHash values label each distinct set
-once per tree; sorted by label, the sets of a tree form a prefix trie.  Sets
-that share a whole label are surely alike, but not all similar pairs do, so the
-matched prefix is shortened until the expected share of found pairs at the
-threshold reaches the target recall.  Sets that meet under a prefix in any tree
-are candidates.
+once per tree (a band).  All labels have one length, the longest with which the
+expected share of found pairs at the threshold reaches the target recall.  Sets
+with equal labels in any tree are candidates.
 
 Candidates are then verified exactly.  Connected candidates are dealt out in
 blocks, and a task compares two blocks at a time, counting common n-grams by
