@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagsift.llm import bpe, lattice, line_quality, packing, quality_model, repeats, similar, token_files
+from tagsift.llm import bpe, language, lattice, line_quality, packing, quality_model, repeats, similar, token_files
 from tagsift.sources.storage import shared_path
 from tagsift.sources.tables import DOCUMENTS, LABELS, read_table
 
@@ -92,3 +92,11 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.remove_repeats(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the texts of three quarters of them."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = language.identify_languages(docs, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
