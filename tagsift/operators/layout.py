@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.storagelevel import StorageLevel
 
 
-def spread(df: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
-    """Deal rows out by key into ``partitions`` tasks (default: the session's shuffle partitions).
+def spread(df: DataFrame, *keys: str, partitions: int) -> DataFrame:
+    """Deal rows out by key into ``partitions`` tasks, sorted by key within each.
 
-    Rows are sorted by key within each task.  The layout then depends on the
-    rows and the number alone, not on the files they came from, so models that
-    draw random samples per task are the same for every layout of the input.
+    The layout then depends on the rows and the number alone, not on the files they
+    came from, so models that draw random samples per task are the same for every
+    layout of the input.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *keys).sortWithinPartitions(*keys)
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def persist(df: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ LINEAR_SVC = "linear_svc"
 DECISION_TREE = "decision_tree"
 RANDOM_FOREST = "random_forest"
 MODELS = (NAIVE_BAYES, LOGISTIC_REGRESSION, LINEAR_SVC, DECISION_TREE, RANDOM_FOREST)
+TREE_MODELS = (DECISION_TREE, RANDOM_FOREST)
 
 COUNT = "count"
 TFIDF = "tfidf"
@@ -114,10 +115,9 @@ def _with_both_classes(train: DataFrame, features_col: str, label_col: str) -> D
     """
     vector = F.unwrap_udt(features_col)
     first = train.select(F.coalesce(vector["size"], F.size(vector["values"]))).first()
-    if first is None:
-        raise ValueError("there are no training rows")
+    size = first[0] if first else 1  # without rows there is no vocabulary either
     empty = train.sparkSession.createDataFrame(
-        [(Vectors.sparse(first[0], {}), label, 1e-300) for label in (0, 1)], [features_col, label_col, "_weight"]
+        [(Vectors.sparse(size, {}), label, 1e-300) for label in (0, 1)], [features_col, label_col, "_weight"]
     )
     return train.withColumn("_weight", F.lit(1.0)).unionByName(empty)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tagsift.operators import evaluation, models
 from tagsift.functions.splits import TEST, TRAIN
-from tagsift.operators.layout import persist, small_result, spread
+from tagsift.operators.layout import persist, small_result
 from tagsift.operators.models import (
     COUNT,
     DECISION_TREE,
@@ -33,7 +33,7 @@ from tagsift.operators.models import (
 from tagsift.operators.refits import fit_on_groups, term_sums
 from tagsift.plans import sql_parts
 from tagsift.plans.training import FeaturisedCorpus, evaluate, featurise, prepare, run_job
-from tagsift.sources.export import labelled_rows
+from tagsift.sources.export import as_text, labelled_rows
 from tagsift.sources.storage import shared_path
 from tagsift.operators.splitting import assign_fold, assign_split
 from tagsift.sources.tables import CHANNELS, TAGGED_COMMENTS, read_table
@@ -56,7 +56,7 @@ def labelled_corpus(
     caller cannot release a cache that the result still needs.
     """
     extra = tuple(c for c in keep if c != "comment_id")
-    labelled = spread(labelled_rows(export_table(spark, data_dir), keep=("comment_id", *extra)), *KEEP)
+    labelled = labelled_rows(export_table(spark, data_dir), keep=("comment_id", *extra))
     return featurise(prepare(labelled), keep, reuse=reuse, cache=cache)
 
 
@@ -67,8 +67,8 @@ def _job(
     featuriser: str,
     overrides: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Run one job; its result and the rows it set aside are written below the shared folder."""
-    report = run_job(export_table(spark, data_dir), model, featuriser, overrides)
+    """Run one job on the export as text; all its tables are written below the shared folder."""
+    report = run_job(as_text(export_table(spark, data_dir)), model, featuriser, overrides)
     folder = shared_path(spark, "jobs", uuid.uuid4().hex)
     report.write(folder)
     report.corpus.release()
@@ -324,7 +324,7 @@ def author_grouped_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     recognised in test.
     """
     keep = (*KEEP, "author_id")
-    labelled = spread(labelled_rows(export_table(spark, data_dir), keep=keep), *KEEP)
+    labelled = labelled_rows(export_table(spark, data_dir), keep=keep)
     corpus = featurise(prepare(labelled, group_col="author_id"), keep)
     preds = _naive_bayes_test_predictions(corpus)
     summary = preds.agg(

@@ -22,7 +22,16 @@ from tagsift.operators.models import COUNT, TFIDF
 from tagsift.operators.splitting import assign_split
 from tagsift.plans.classification import KEEP, export_table, labelled_corpus
 from tagsift.plans import sql_parts
-from tagsift.plans.training import FeaturisedCorpus, feature_column, feature_table, prepare
+from tagsift.plans.scoring import default_model_dir, save_scorer, scoring_pipeline
+from tagsift.plans.training import (
+    FeaturisedCorpus,
+    feature_column,
+    feature_table,
+    fit,
+    prepare,
+    preview_features,
+    vector_pairs,
+)
 from tagsift.sources.export import labelled_rows
 
 SPLIT_KEEP = (*KEEP, "split")
@@ -63,22 +72,6 @@ def count_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     return long_form(corpus.rows, "counts", corpus.vocabulary(), SPLIT_KEEP, "tf")
 
 
-def vector_pairs(corpus: FeaturisedCorpus, rows: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    """(keep..., term, tf, tfidf) per stored entry; both vectors share their indices."""
-    cv = F.unwrap_udt("counts")
-    iv = F.unwrap_udt("tfidf")
-    entries = F.arrays_zip(
-        cv["indices"].alias("term_index"), cv["values"].alias("tf"), iv["values"].alias("tfidf")
-    )
-    exploded = (
-        rows.select(*keep, F.explode_outer(entries).alias("e"))
-        .where(F.col("e").isNotNull())
-        .select(*keep, "e.term_index", "e.tf", "e.tfidf")
-    )
-    terms = F.broadcast(corpus.vocabulary().select("term_index", "term"))
-    return exploded.join(terms, "term_index").select(*keep, "term", "tf", "tfidf")
-
-
 def tfidf_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts weighted by the training IDF for every labelled row, in long form."""
     corpus = labelled_corpus(spark, data_dir, cache=False)
@@ -92,9 +85,7 @@ def assemble_features(spark: SparkSession, data_dir: str, featuriser: str = TFID
 
 def feature_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Counts and TF-IDF weights of the ``n`` training rows with the smallest comment_id."""
-    corpus = labelled_corpus(spark, data_dir, cache=False)
-    chosen = corpus.train.orderBy(*KEEP).limit(n)
-    return vector_pairs(corpus, chosen, KEEP)
+    return preview_features(labelled_corpus(spark, data_dir, cache=False), n)
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,13 +155,16 @@ def discriminative_terms(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
 
 def _fitted(spark: SparkSession, data_dir: str, model: str):
     corpus = labelled_corpus(spark, data_dir)
-    fitted = models.fit_model(corpus.train, model, "counts")
-    return corpus, fitted
+    return corpus, fit(corpus, model, COUNT)
 
 
 def fit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Naive Bayes on training counts: log priors (term null) and log term likelihoods per class."""
+    """Naive Bayes on training counts: log priors (term null) and log term likelihoods per class.
+
+    The model is saved with its vocabulary, where scoring jobs look for it.
+    """
     corpus, fitted = _fitted(spark, data_dir, models.NAIVE_BAYES)
+    save_scorer(spark, scoring_pipeline(corpus, fitted), default_model_dir(spark, data_dir))
     out = models.naive_bayes_weights(spark, fitted, corpus.featurizer.terms)
     corpus.release()
     return out

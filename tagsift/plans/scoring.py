@@ -28,6 +28,7 @@ from tagsift.operators.layout import small_result
 from tagsift.operators.ranking import rank_within
 from tagsift.plans import sql_parts
 from tagsift.plans.classification import labelled_corpus
+from tagsift.plans.training import FeaturisedCorpus
 from tagsift.sources.storage import create_file, file_states, path_exists, shared_path
 from tagsift.functions.time import utc_month_start
 from tagsift.sources.export import labelled_rows
@@ -49,6 +50,17 @@ def default_model_dir(spark: SparkSession, data_dir: str, name: str = NAIVE_BAYE
     return shared_path(spark, "models", f"{name}-{tag}")
 
 
+def scoring_pipeline(corpus: FeaturisedCorpus, fitted) -> PipelineModel:
+    """Vocabulary and a classifier of word counts as one model."""
+    return PipelineModel(stages=[corpus.featurizer.count_model(), fitted.setFeaturesCol("counts")])
+
+
+def save_scorer(spark: SparkSession, pipeline: PipelineModel, target: str) -> None:
+    """Save a scoring pipeline; the folder counts as complete once all of it is there."""
+    pipeline.write().overwrite().save(target)
+    create_file(spark, f"{target}/{SAVED}")
+
+
 def fit_naive_bayes_pipeline(spark: SparkSession, data_dir: str):
     """Vocabulary and naive Bayes fitted on the training side of the export.
 
@@ -56,8 +68,7 @@ def fit_naive_bayes_pipeline(spark: SparkSession, data_dir: str):
     """
     corpus = labelled_corpus(spark, data_dir)
     fitted = models.fit_model(corpus.train, models.NAIVE_BAYES, "counts")
-    fitted.setFeaturesCol("counts")
-    pipeline = PipelineModel(stages=[corpus.featurizer.count_model(), fitted])
+    pipeline = scoring_pipeline(corpus, fitted)
     n_bullying = corpus.train.where(F.col("label") == 1).count()
     pi = fitted.pi.toArray()
     summary = spark.createDataFrame(
@@ -76,8 +87,7 @@ def save_naive_bayes_model(spark: SparkSession, data_dir: str, model_dir: str |
     """
     target = model_dir or default_model_dir(spark, data_dir)
     pipeline, summary = fit_naive_bayes_pipeline(spark, data_dir)
-    pipeline.write().overwrite().save(target)
-    create_file(spark, f"{target}/{SAVED}")
+    save_scorer(spark, pipeline, target)
     return small_result(summary)
 
 

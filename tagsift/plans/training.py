@@ -6,13 +6,12 @@ and IDF on the training side and appends count and TF-IDF vectors to every
 row, so any number of models can be fitted and scored from one
 featurisation without tokenizing the export again.
 ``evaluate`` fits one classifier on the training side and scores the test
-side.  ``run_job`` is the whole job, with its inspection steps (raw preview,
+side.  ``run_job`` is the whole job, with its inspection tables (raw preview,
 column profile, quarantined rows, feature preview).
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -32,10 +31,12 @@ from tagsift.operators.features import (
 )
 from tagsift.operators.layout import persist, spread
 from tagsift.operators.profiling import describe, preview
+from tagsift.operators.sampling import bounded_rows
 from tagsift.operators.splitting import assign_group_split, assign_split
 from tagsift.sources.export import labelled_rows, quarantine
 
-log = logging.getLogger(__name__)
+#: Tasks over which the rows of a tree fit are dealt out; more suit larger exports.
+TREE_PARTITIONS = 32
 
 
 def prepare(
@@ -144,9 +145,27 @@ def feature_column(featuriser: str) -> str:
     raise ValueError(f"unknown featuriser {featuriser!r}; use 'count' or 'tfidf'")
 
 
-def fit(corpus: FeaturisedCorpus, model: str, featuriser: str, overrides: Mapping[str, Any] | None = None):
-    """Fit one classifier on the training side of a featurised corpus."""
-    return models.fit_model(corpus.train, model, feature_column(featuriser), overrides=overrides)
+def fit(
+    corpus: FeaturisedCorpus,
+    model: str,
+    featuriser: str,
+    overrides: Mapping[str, Any] | None = None,
+    max_tree_rows: int | None = None,
+    tree_partitions: int = TREE_PARTITIONS,
+):
+    """Fit one classifier on the training side of a featurised corpus.
+
+    Tree learners draw samples in each task, so their rows (vectors, no text) are
+    dealt out by key.  They also hold a number for every row and vocabulary term:
+    ``max_tree_rows`` bounds the rows they learn from; by default they get all.
+    """
+    column = feature_column(featuriser)
+    train = corpus.train
+    if model in models.TREE_MODELS:
+        train = train.select(*corpus.keep, "label", column)
+        train = bounded_rows(train, corpus.keep, max_tree_rows) if max_tree_rows else train
+        train = spread(train, *corpus.keep, partitions=tree_partitions)
+    return models.fit_model(train, model, column, overrides=overrides)
 
 
 def evaluate(
@@ -154,9 +173,10 @@ def evaluate(
     model: str,
     featuriser: str,
     overrides: Mapping[str, Any] | None = None,
+    max_tree_rows: int | None = None,
 ) -> tuple[Any, DataFrame, DataFrame]:
     """Fit, score the test side, and summarise: (fitted, predictions, result row)."""
-    fitted = fit(corpus, model, featuriser, overrides)
+    fitted = fit(corpus, model, featuriser, overrides, max_tree_rows)
     predictions = models.predict(fitted, corpus.test, corpus.keep)
     acc = evaluation.accuracy(predictions)
     result = acc.select(
@@ -184,9 +204,17 @@ class JobReport:
     corpus: FeaturisedCorpus | None = field(default=None, repr=False)
 
     def write(self, out_dir: str, mode: str = "errorifexists") -> None:
-        """Write the result row and the quarantined rows as Parquet tables under ``out_dir``."""
-        self.result.write.mode(mode).parquet(f"{out_dir}/result")
-        self.quarantined.write.mode(mode).parquet(f"{out_dir}/quarantined")
+        """Write result, raw preview, profile, quarantined rows and features as tables under ``out_dir``."""
+        tables = {
+            "result": self.result,
+            "preview": self.preview,
+            "profile": self.profile,
+            "quarantined": self.quarantined,
+            "features": self.feature_preview,
+        }
+        for name, table in tables.items():
+            if table is not None:
+                table.write.mode(mode).parquet(f"{out_dir}/{name}")
 
     def show(self) -> None:
         """Print the inspection tables and the result."""
@@ -205,20 +233,6 @@ def feature_table(corpus: FeaturisedCorpus, featuriser: str, rows: DataFrame | N
     return long_form(source, feature_column(featuriser), corpus.vocabulary(), keep, "value")
 
 
-def inspect_export(export: DataFrame, n: int = 20) -> tuple[list, list, int]:
-    """The inspection steps before training: raw preview, column profile, quarantined count.
-
-    The preview is the first ``n`` rows as stored (a limit reads only the
-    first splits, never the whole export); one aggregation then yields the
-    profile together with the number of rows set aside.  All three results
-    are bounded (``n`` rows, two rows, one number).
-    """
-    rows = preview(export, n, None).collect()
-    profile = describe(export, count_invalid=True).collect()
-    n_quarantined = int(profile[0]["n_invalid"])
-    return rows, [r.asDict() for r in profile], n_quarantined
-
-
 def run_job(
     export: DataFrame,
     model: str,
@@ -227,29 +241,22 @@ def run_job(
     size: int = VOCABULARY_SIZE,
     min_df: int = MIN_DOC_FREQ,
     seed: int = DEFAULT_SEED,
-    inspect: bool = True,
+    max_tree_rows: int | None = None,
 ) -> JobReport:
     """One classification job over a labelled comment export.
 
-    With ``inspect`` the job first looks at the export (first raw rows,
-    profile of text and label, count of rows set aside) and, for TF-IDF,
-    at the features of 20 training rows, logging what it sees.
+    The report also holds what there is to inspect: the first raw rows as stored, a
+    profile of text and label, the rows set aside and, for TF-IDF, the features of 20
+    training rows.  :meth:`JobReport.write` keeps them beside the result.
+    ``max_tree_rows`` bounds the rows that a tree learner sees.
     """
     keep = ("comment_id", "export_file")
-    if inspect:
-        rows, profile, n_quarantined = inspect_export(export)
-        log.info("first %d raw rows: %s", len(rows), rows)
-        log.info("profile: %s", profile)
-        log.info("rows set aside (no text or no 0/1 label): %d", n_quarantined)
-    labelled = spread(labelled_rows(export, keep=keep), *keep)
-    corpus = featurise(prepare(labelled, seed=seed), keep, size, min_df)
+    corpus = featurise(prepare(labelled_rows(export, keep=keep), seed=seed), keep, size, min_df)
     fp = preview_features(corpus) if featuriser == models.TFIDF else None
-    if inspect and fp is not None:
-        log.info("training features: %s", fp.collect())
-    fitted, predictions, result = evaluate(corpus, model, featuriser, overrides)
+    fitted, predictions, result = evaluate(corpus, model, featuriser, overrides, max_tree_rows)
     return JobReport(
-        preview=preview(export, 20, ("comment_id", "export_file")),
-        profile=describe(export),
+        preview=preview(export, 20, None),
+        profile=describe(export, count_invalid=True),
         quarantined=quarantine(export),
         feature_preview=fp,
         result=result,
@@ -259,22 +266,22 @@ def run_job(
     )
 
 
-def preview_features(corpus: FeaturisedCorpus, n: int = 20) -> DataFrame:
-    """Counts and TF-IDF weights of ``n`` training rows, one line per row and term.
-
-    The rows with the smallest keys are chosen.  Both vectors share their
-    indices, so each stored entry yields (term, tf, tfidf) from one explode.
-    """
-    chosen = corpus.train.orderBy(*corpus.keep).limit(n)
+def vector_pairs(corpus: FeaturisedCorpus, rows: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """(keep..., term, tf, tfidf) per stored entry; both vectors share their indices."""
     cv = F.unwrap_udt("counts")
     iv = F.unwrap_udt("tfidf")
     entries = F.arrays_zip(
         cv["indices"].alias("term_index"), cv["values"].alias("tf"), iv["values"].alias("tfidf")
     )
     exploded = (
-        chosen.select(*corpus.keep, F.explode_outer(entries).alias("e"))
+        rows.select(*keep, F.explode_outer(entries).alias("e"))
         .where(F.col("e").isNotNull())
-        .select(*corpus.keep, "e.term_index", "e.tf", "e.tfidf")
+        .select(*keep, "e.term_index", "e.tf", "e.tfidf")
     )
     terms = F.broadcast(corpus.vocabulary().select("term_index", "term"))
-    return exploded.join(terms, "term_index").select(*corpus.keep, "term", "tf", "tfidf")
+    return exploded.join(terms, "term_index").select(*keep, "term", "tf", "tfidf")
+
+
+def preview_features(corpus: FeaturisedCorpus, n: int = 20) -> DataFrame:
+    """Counts and TF-IDF weights of the ``n`` training rows with the smallest keys."""
+    return vector_pairs(corpus, corpus.train.orderBy(*corpus.keep).limit(n), corpus.keep)

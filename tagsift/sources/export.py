@@ -13,8 +13,12 @@ results can be traced back to the export.
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Iterator
 from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,13 +64,47 @@ def write_csv_export(df: DataFrame, path: str, mode: str = "errorifexists") -> N
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+def as_text(export: DataFrame) -> DataFrame:
+    """The export with every column as text, as its CSV files deliver it."""
+    return export.select(*[F.col(c).cast("string").alias(c) for c in export.columns])
+
+
+def file_headers(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Each CSV file's ``file`` path and ``header``, the fields of its first record.
+
+    One job reads all files.  A session of its own gives each file a task to itself,
+    which ends after the first lines, so the files' size doesn't matter.
+    """
+    single = spark.newSession()
+    single.conf.set("spark.sql.files.maxPartitionBytes", str(1 << 50))
+    single.conf.set("spark.sql.files.openCostInBytes", str(1 << 50))
+    single.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
+
+    def first_record(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files: list[str] = []
+
+        def lines() -> Iterator[str]:
+            for batch in batches:
+                files.append(unquote(batch.column(0)[0].as_py()))
+                yield from (f"{line}\n" for line in batch.column(1).to_pylist())
+
+        header = next((fields for fields in csv.reader(lines(), delimiter=sep) if fields), None)
+        if header is not None:
+            yield pa.RecordBatch.from_pydict({"file": files[:1], "header": [header]})
+
+    lines = single.read.text(path).select("_metadata.file_path", "value")
+    return lines.mapInArrow(first_record, "file string, header array<string>")
+
+
 def read_csv_export(
     spark: SparkSession, path: str, columns: tuple[str, ...] | None = EXPORT_COLUMNS, **options: str
 ) -> DataFrame:
     """Read CSV export files by header name, every column as a string.
 
     Files may differ in their header: those with the same one are read
-    together, and columns are matched by name.  No schema is inferred.  With ``columns`` (the export's columns by
+    together, and columns are matched by name.  No schema is inferred.
+
+    With ``columns`` (the export's columns by
     default) the result has exactly those columns in that order: one the
     header lacks comes back null, and header columns not listed are
     dropped.  Pass ``columns=None`` to keep the header as it is.
@@ -74,8 +112,10 @@ def read_csv_export(
     opts = dict(CSV_READ_OPTIONS)
     opts.update(options)
     by_header: dict[tuple[str, ...], list[str]] = {}
-    for file in spark.read.text(path).inputFiles():
-        by_header.setdefault(tuple(spark.read.options(**opts).csv(file).columns), []).append(file)
+    for row in file_headers(spark, path, opts.get("sep", ",")).collect():
+        by_header.setdefault(tuple(row["header"]), []).append(row["file"])
+    if not by_header:  # files without a single line, or none
+        by_header[()] = [path]
     parts = [spark.read.options(**opts).csv(files) for files in by_header.values()]
     raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     if columns is None:

@@ -1,7 +1,7 @@
 """CSV exports: quoted, multi-line and short rows (contents made up for the test)."""
 
 from tagsift.plans.training import run_job
-from tagsift.sources.export import read_csv_export, write_csv_export
+from tagsift.sources.export import file_headers, read_csv_export, write_csv_export
 
 CSV = 'id,comments,tagging\n1,"hi, there",0\n2,"say ""no"", ok",1\n3,"two\nlines",1\n4,,0\n5,short\n6,x,1,extra\n7,"",0\n'
 
@@ -58,3 +58,23 @@ def test_a_job_from_csv_files_gives_the_tables_result(spark, tiny_tables, tmp_pa
         results.append(spark.read.parquet(str(tmp_path / f"out{k}/result")).first())
     assert results[0] == results[1]
     assert spark.read.parquet(str(tmp_path / "out1/quarantined")).count() > 0
+
+
+def test_headers_of_many_files_take_one_job(spark, tmp_path):
+    for k in range(12):
+        names = "comment_id,tagging" if k % 2 else 'tagging,"two\nlines",comment_id'
+        (tmp_path / f"{k:02}, part.csv").write_text(names + "\n" + ("1,0,0\n" * 5000 if k == 4 else "1,0,0\n"))
+    (tmp_path / "empty.csv").write_text("")
+    spark.sparkContext.setJobGroup("headers", "headers of all files")
+    found = file_headers(spark, str(tmp_path)).collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("headers")
+    spark.sparkContext.setJobGroup("other", "other")
+    assert len(jobs) == 1
+    assert sorted(len(r.header) for r in found) == [2] * 6 + [3] * 6
+    assert len({r.file for r in found}) == 12
+    assert read_csv_export(spark, str(tmp_path)).count() == 12 + 4999
+
+
+def test_an_export_of_empty_files_has_no_rows(spark, tmp_path):
+    (tmp_path / "empty.csv").write_text("")
+    assert read_csv_export(spark, str(tmp_path)).count() == 0

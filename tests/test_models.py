@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tagsift.functions import tokenize
 from tagsift.operators import evaluation, models
-from tagsift.plans.training import evaluate, featurise, run_job
+from tagsift.operators.sampling import bounded_rows
+from tagsift.plans.training import evaluate, featurise, fit, run_job
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +89,20 @@ def test_the_forest_is_the_same_for_every_layout_of_the_export(spark, tiny_table
     export = spark.read.parquet(f"{tiny_tables}/tagged_comments.parquet")
     found = []
     for n in (1, 4, 8):
-        report = run_job(export.repartition(n), models.RANDOM_FOREST, models.COUNT, {"numTrees": 4}, inspect=False)
+        report = run_job(export.repartition(n), models.RANDOM_FOREST, models.COUNT, {"numTrees": 4})
         found.append(report.fitted.featureImportances)
         report.corpus.release()
     assert found[0] == found[1] == found[2]
+
+
+def test_tree_rows_are_bounded_the_same_for_every_layout(spark):
+    df = spark.range(1000).select((F.col("id") % 900).alias("key"), "id")
+    found = [sorted(r.id for r in bounded_rows(df.repartition(n), ("key",), 100).collect()) for n in (1, 7)]
+    assert found[0] == found[1] and 95 <= len(found[0]) <= 100
+    assert bounded_rows(df, ("key",), 1000).count() == 1000
+    assert bounded_rows(df.limit(0), ("key",), 10).count() == 0
+
+
+def test_a_bounded_tree_fit_sees_few_rows(corpus):
+    fitted = fit(corpus, models.DECISION_TREE, models.COUNT, max_tree_rows=10)
+    assert sum(fitted._call_java("rootNode").impurityStats().stats()) == 10

@@ -89,11 +89,15 @@ def test_job_report_writes_result_and_quarantine(spark, export, tmp_path):
 
     rows = [(i, 1, 1, T0, f"word{i % 3} common {'bad' if i % 2 else 'good'}", str(i % 2), "en", "f.csv", T0) for i in range(40)]
     big = export.unionByName(spark.createDataFrame(rows, SCHEMA))
-    report = run_job(big, "naive_bayes", "count", inspect=True)
+    report = run_job(big, "naive_bayes", "count")
     report.write(str(tmp_path / "out"))
     result = spark.read.parquet(str(tmp_path / "out" / "result")).first()
     assert result.model == "naive_bayes" and result.n_train + result.n_test == 45
     assert spark.read.parquet(str(tmp_path / "out" / "quarantined")).count() == 3
+    assert spark.read.parquet(str(tmp_path / "out" / "preview")).count() == 20
+    profile = {r.column: r for r in spark.read.parquet(str(tmp_path / "out" / "profile")).collect()}
+    assert sorted(profile) == ["comments", "label"] and profile["label"].n_invalid == 3
+    assert not (tmp_path / "out" / "features").exists()
 
 
 def test_clean_and_quarantined_rows_are_written_apart(spark, export, tmp_path):
