@@ -154,6 +154,14 @@ def predict(fitted, df: DataFrame, keep: tuple[str, ...], label_col: str = "labe
     return scored.select(*cols)
 
 
+def add_prediction(fitted, df: DataFrame, out_col: str) -> DataFrame:
+    """Rows with the predicted class in ``out_col`` and nothing else, so many models can judge the same rows."""
+    quiet = fitted.copy({fitted.predictionCol: out_col, fitted.rawPredictionCol: ""})
+    if fitted.hasParam("probabilityCol"):
+        quiet = quiet.copy({quiet.probabilityCol: ""})
+    return quiet.transform(df)
+
+
 def _term_table(spark: SparkSession, terms: list[str], columns: dict[str, list]) -> DataFrame:
     """One row per term index from parallel per-term lists.
 

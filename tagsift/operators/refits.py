@@ -28,15 +28,27 @@ def term_sums(rows: DataFrame, group: str) -> DataFrame:
     return counts.groupBy(group, "term").agg(*in_class, F.sum("doc_freq").alias("doc_freq"))
 
 
+def add_up(sums: DataFrame) -> DataFrame:
+    """The sums of several groups as those of one."""
+    return sums.groupBy("term").agg(*[F.sum(c).alias(c) for c in ("n0", "n1", "doc_freq")])
+
+
 def fit_on_groups(
     sums: DataFrame, chosen: Column, size: int = VOCABULARY_SIZE, min_df: int = MIN_DOC_FREQ
 ) -> tuple[PipelineModel, int]:
-    """Vocabulary and naive Bayes of the groups that meet ``chosen``, and their number of rows.
+    """Vocabulary and naive Bayes of the groups that meet ``chosen``, and their number of rows."""
+    featurizer, model = fit_on_totals(add_up(sums.where(chosen)), size, min_df)
+    return model, featurizer.n_train
+
+
+def fit_on_totals(
+    totals: DataFrame, size: int = VOCABULARY_SIZE, min_df: int = MIN_DOC_FREQ
+) -> tuple[TextFeaturizer, PipelineModel]:
+    """Vocabulary and naive Bayes from the totals of all terms.
 
     The driver receives the ``size`` kept terms.  The model is the one that a fit
     on the rows themselves gives.
     """
-    totals = sums.where(chosen).groupBy("term").agg(*[F.sum(c).alias(c) for c in ("n0", "n1", "doc_freq")])
     kept = (
         totals.where(F.col("term").isNull() | (F.col("doc_freq") >= min_df))
         .orderBy(F.col("term").isNotNull(), F.desc(F.col("n0") + F.col("n1")), "term")
@@ -49,6 +61,6 @@ def fit_on_groups(
         terms["term"].tolist(), (terms["n0"] + terms["n1"]).tolist(), terms["doc_freq"].tolist(), int(n_rows.sum())
     )
     fitted = models.naive_bayes_from_sums(
-        sums.sparkSession, [terms["n0"].to_numpy(float), terms["n1"].to_numpy(float)], n_rows.astype(int).tolist()
+        totals.sparkSession, [terms["n0"].to_numpy(float), terms["n1"].to_numpy(float)], n_rows.astype(int).tolist()
     )
-    return PipelineModel(stages=[featurizer.count_model(), fitted]), featurizer.n_train
+    return featurizer, PipelineModel(stages=[featurizer.count_model(), fitted])

@@ -53,6 +53,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def finished_run(spark: SparkSession, path: str, mark: str) -> str | None:
+    """Among the folders in ``path``, the first one that holds the file ``mark``."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/{mark}")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = sorted(status.getPath().toString() for status in fs.globStatus(pattern) or [])
+    return found[0].removesuffix(f"/{mark}") if found else None
+
+
 def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Path, size and time of change of a table's files, in order."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

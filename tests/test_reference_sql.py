@@ -5,7 +5,19 @@ import math
 import duckdb
 import pytest
 
-from tagsift.plans import analytics, classification, documents, features, quality, retraining, scoring
+from tagsift.plans import (
+    analytics,
+    breakdowns,
+    campaigns,
+    classification,
+    documents,
+    features,
+    incremental,
+    phrases,
+    quality,
+    retraining,
+    scoring,
+)
 
 TABLES = ["tagged_comments", "comment_stream", "accounts", "channels", "documents", "labels", "conversations"]
 
@@ -38,6 +50,19 @@ CASES = [
     (documents.documents_toxic_naive_bayes, documents.DOCUMENTS_TOXIC_NAIVE_BAYES_SQL),
     (documents.score_conversation_turns, documents.SCORE_CONVERSATION_TURNS_SQL),
     (scoring.channel_drift, scoring.CHANNEL_DRIFT_SQL),
+    (campaigns.copy_paste_campaigns, campaigns.COPY_PASTE_CAMPAIGNS_SQL),
+    (incremental.incremental_naive_bayes, incremental.INCREMENTAL_NAIVE_BAYES_SQL),
+    (phrases.bullying_phrases, phrases.BULLYING_PHRASES_SQL),
+    (classification.majority_class_baseline, classification.MAJORITY_CLASS_BASELINE_SQL),
+    (classification.accuracy_by_language, classification.ACCURACY_BY_LANGUAGE_SQL),
+    (classification.accuracy_by_channel, classification.ACCURACY_BY_CHANNEL_SQL),
+    (features.assemble_features, features.ASSEMBLE_FEATURES_SQL),
+    (features.feature_preview, features.FEATURE_PREVIEW_SQL),
+    (features.zero_vector_documents, features.ZERO_VECTOR_DOCUMENTS_SQL),
+    (quality.invalid_row_quarantine, quality.INVALID_ROW_QUARANTINE_SQL),
+    (analytics.comment_length_profile, analytics.COMMENT_LENGTH_PROFILE_SQL),
+    (analytics.toxicity_rate_by_channel, analytics.TOXICITY_RATE_BY_CHANNEL_SQL),
+    (documents.score_unlabelled_documents, documents.SCORE_UNLABELLED_DOCUMENTS_SQL),
 ]
 
 
@@ -69,3 +94,13 @@ def test_query_matches_sql(spark, duck, tiny_tables, query, sql):
     got = _rows(query(spark, tiny_tables).collect())
     expected = _rows(duck.sql(sql).fetchall())
     assert got == expected
+
+
+def test_cube_matches_sql_but_for_estimated_authors(spark, duck, tiny_tables):
+    columns = ["grouped_by", "platform", "audience", "month", "n_labelled", "n_bullying", "bullying_share", "n_authors"]
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in breakdowns.toxicity_cube(spark, tiny_tables).select(*columns).collect()}
+    expected = {r[:4]: r[4:] for r in duck.sql(breakdowns.TOXICITY_CUBE_SQL).fetchall()}
+    assert got.keys() == expected.keys()
+    for key, (*numbers, authors) in expected.items():
+        assert got[key][:3] == pytest.approx(numbers)
+        assert abs(got[key][3] - authors) <= 0.05 * authors
