@@ -58,7 +58,7 @@ def finished_run(spark: SparkSession, path: str, mark: str) -> str | None:
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/{mark}")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = sorted(status.getPath().toString() for status in fs.globStatus(pattern) or [])
-    return found[0].removesuffix(f"/{mark}") if found else None
+    return f"{path}/{found[0].removesuffix(f'/{mark}').rsplit('/', 1)[1]}" if found else None
 
 
 def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
