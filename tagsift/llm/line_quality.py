@@ -9,8 +9,9 @@ are rejected.
 Copies and near copies of a good document don't turn its lines into boilerplate.
 Equal texts count once.  Where a line passes the limit, the texts around it are
 compared by what they have besides such lines: ``n`` texts with mostly the same
-word windows there count as one, and texts with next to nothing of their own
-don't count.
+word windows there count as one.  So do the copies of a text in which a word was
+changed here or there, since the changed line's other windows are those of the line
+that the copies share.
 
 Everything runs as SQL expressions.  Text is never shuffled to count lines:
 each line travels as a hash and a length.
@@ -25,6 +26,8 @@ from tagsift.sources.storage import checkpointed
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
+#: Words in the windows by which texts are compared.
+PAIR, RUN = 2, 4
 
 
 def let(value: Column, use) -> Column:
@@ -97,7 +100,7 @@ def line_statistics(lines: Column) -> Column:
     )
 
 
-def sample_of(lines: Column, window: int = 4, size: int = 8) -> Column:
+def sample_of(lines: Column, window: int, size: int = 8) -> Column:
     """The lowest hashes of the lines' word windows; nearly equal texts have most of them in common."""
 
     def lowest(found: Column) -> Column:
@@ -109,37 +112,59 @@ def sample_of(lines: Column, window: int = 4, size: int = 8) -> Column:
     return let(words(F.array_join(lines, " ")), lowest)
 
 
-def weigh_texts(rows: DataFrame, carried: DataFrame, min_own: float) -> DataFrame:
+def shared_windows(rows: DataFrame, carried: DataFrame) -> DataFrame:
+    """host, length, window, shared: word pairs of frequent lines, and how many texts have the line."""
+    frequent = carried.groupBy("host", "line").agg(F.count("*").alias("shared"), F.min("content").alias("content"))
+    examples = rows.select("host", "content", "text").join(frequent.select("content").distinct(), "content", "left_semi")
+    lines = examples.dropDuplicates(["content"]).select("host", F.explode(lines_with_words(F.col("text"))).alias("text"))
+    pairs = let(words(F.col("text")), lambda w: window_hashes(w, PAIR))
+    return (
+        lines.withColumn("line", line_key(F.col("text")))
+        .join(frequent.drop("content"), ["host", "line"])
+        .select("host", "shared", F.explode(pairs).alias("window"))
+        .groupBy("host", F.lit(PAIR).alias("length"), "window")
+        .agg(F.max("shared").alias("shared"))
+    )
+
+
+def weigh_texts(rows: DataFrame, carried: DataFrame) -> DataFrame:
     """content, weight: 1 for a text unlike all others of its host, 1/n for each of n near copies.
 
     ``carried`` has the frequent lines of each text, which are left out of the
-    comparison.  Texts with less than ``min_own`` of their characters in other lines
-    are missing.
+    comparison.  What is left is compared with that of other texts by longer windows,
+    and with the frequent lines by word pairs.  Texts without any other line are missing.
     """
-    frequent = carried.groupBy("content").agg(
-        F.collect_list("line").alias("frequent"), F.sum("size").alias("frequent_chars")
-    )
+    frequent = carried.groupBy("content").agg(F.collect_list("line").alias("frequent"))
     own = F.filter(
         F.array_distinct(lines_with_words(F.col("text"))),
         lambda x: ~F.array_contains(F.col("frequent"), line_key(x)),
     )
-    chars = F.aggregate("own", F.lit(0).cast("long"), lambda n, x: n + F.length(x))
+    samples = F.array(*[F.struct(F.lit(n).alias("length"), sample_of(F.col("own"), n).alias("windows")) for n in (PAIR, RUN)])
     windows = (
         rows.select("host", "content", "text")
         .join(frequent, "content")
-        .select("host", "content", "frequent_chars", own.alias("own"))
-        .where((F.size("own") > 0) & (chars >= F.lit(min_own) * (chars + F.col("frequent_chars"))))
-        .select("host", "content", F.explode(sample_of(F.col("own"))).alias("window"))
+        .select("host", "content", own.alias("own"))
+        .where(F.size("own") > 0)
+        .select("host", "content", F.inline(samples))
+        .select("host", "content", "length", F.explode("windows").alias("window"))
         .distinct()
     )
-    texts = windows.groupBy("host", "window").agg(F.count("*").alias("n"))
-    # An edit changes a few windows, so a text goes by one of its more common ones.
-    common = F.sort_array(F.collect_list("n"), asc=False)
-    return (
-        windows.join(texts, ["host", "window"])
-        .groupBy("content")
-        .agg(common.alias("n"))
-        .select("content", (1 / F.col("n")[F.floor(F.size("n") / 4).cast("int")]).alias("weight"))
+    own_texts = F.when(F.col("length") == RUN, F.col("own")).otherwise(1)
+    texts = (
+        windows.groupBy("host", "length", "window")
+        .agg(F.count("*").alias("own"))
+        .join(shared_windows(rows, carried), ["host", "length", "window"], "left")
+        .select("host", "length", "window", F.greatest(own_texts, "shared").alias("n"))
+    )
+
+    def common(length: int, part: float) -> Column:
+        """The number of texts that share a window, for one of the more common windows."""
+        found = F.sort_array(F.collect_list(F.when(F.col("length") == length, F.col("n"))), asc=False)
+        return F.get(found, F.floor(F.size(found) * part).cast("int"))
+
+    # An edit changes a few windows, so a text doesn't go by its rarest ones.
+    return windows.join(texts, ["host", "length", "window"]).groupBy("content").agg(
+        (1 / F.greatest(common(RUN, 0.25), common(PAIR, 0.5))).alias("weight")
     )
 
 
@@ -193,7 +218,7 @@ def judge_documents(
         .agg(F.max("size").alias("size"), F.first("limit").alias("limit"))
     )
     removed = (
-        carried.join(weigh_texts(rows, carried, min_left), "content")
+        carried.join(weigh_texts(rows, carried), "content")
         .groupBy("host", "line")
         .agg(F.sum("weight").alias("texts"), F.first("limit").alias("limit"))
         .where(F.col("texts") > F.col("limit"))

@@ -97,3 +97,13 @@ def test_near_copies_keep_their_lines_and_menus_lose_all_of_theirs(spark):
     assert len(rows) == len(docs) and all(r.kept for r in rows)
     for r in rows:
         assert r.clean_text == (r.row.text if r.row.n else page(r.row.k))
+
+
+def test_pages_made_mostly_of_one_menu_lose_it(spark):
+    menu = "\n".join(" ".join(f"item{i}x{j}" for j in range(12)) for i in range(10))
+    page = lambda n, k: " ".join(f"w{n}x{k}x{i}" for i in range(n))
+    docs = [(n, k, f"{menu}\n{page(n, k)}", f"host{n}") for n in (10, 25, 40) for k in range(400)]
+    rows = judge_documents(spark.createDataFrame(docs, "n int, k int, text string, source string")).collect()
+    assert all(r.clean_text == page(r.row.n, r.row.k) for r in rows)
+    kept = {r.row.n for r in rows if r.kept}
+    assert 10 not in kept and 40 in kept
