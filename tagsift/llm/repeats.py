@@ -78,6 +78,17 @@ def slices(batch: pa.RecordBatch, text_column: int) -> Iterator[tuple[pa.RecordB
             yield part, [t.as_buffer().to_pybytes() for t in part.column(text_column)]
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write an intermediate table below the shared folder and read it again.
+
+    A join with a stored table can be split where one key has many rows; one with an
+    aggregation on the same key can't.
+    """
+    path = shared_path(df.sparkSession, "repeats", uuid.uuid4().hex)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def repeated_phrases(texts: DataFrame, min_bytes: int) -> DataFrame:
     """row_key, first, last, whole, single: phrases with windows that are or may be repeated.
 
@@ -101,17 +112,15 @@ def repeated_phrases(texts: DataFrame, min_bytes: int) -> DataFrame:
 
     long = texts.where(F.octet_length("text") >= min_bytes).select("row_key", "text")
     found = long.mapInArrow(phrases, "row_key long, first int, last int, follows long, phrase long")
-    again = found.groupBy("follows").agg(F.count("*").alias("n")).where("n > 1").select("follows")
-    path = shared_path(texts.sparkSession, "phrases", uuid.uuid4().hex)
-    found.join(again, "follows").write.option("compression", "zstd").parquet(path)
-    met = texts.sparkSession.read.parquet(path)
+    again = stored(found.groupBy("follows").agg(F.count("*").alias("n")).where("n > 1").select("follows"))
+    met = stored(found.join(again, "follows"))
 
     ranked = met.groupBy("follows", "phrase").agg(
         F.count("*").alias("n"), F.min(F.struct("row_key", "first")).alias("example")
     )
     mixed = ranked.groupBy("follows").agg((F.count("*") > 1).alias("mixed"))
     return (
-        met.join(ranked.join(mixed, "follows"), ["follows", "phrase"])
+        met.join(stored(ranked.join(mixed, "follows")), ["follows", "phrase"])
         .select(
             "row_key",
             "first",
@@ -150,9 +159,7 @@ def remove_repeats(
         F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"),
         F.struct(*others).alias("row") if others else docs[id_col].alias("row"),
     ).withColumn("row_key", F.xxhash64("id", "text")).drop("id")
-    path = shared_path(docs.sparkSession, "repeats", uuid.uuid4().hex)
-    repeated_phrases(texts, min_bytes).write.option("compression", "zstd").parquet(path)
-    phrases = docs.sparkSession.read.parquet(path)
+    phrases = stored(repeated_phrases(texts, min_bytes))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,7 +185,7 @@ def remove_repeats(
         .select("row", "row_key", "text", "phrases")
         .mapInArrow(windows, "window long, row_key long, place int")
     )
-    again = ranked.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+    again = stored(ranked.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window"))
     by_window = ranked.join(again, "window").select(
         "row_key", F.col("place").alias("first"), F.col("place").alias("last")
     )
