@@ -62,9 +62,10 @@ class StreamJob:
         self.query.awaitTermination()
 
 
-def _start(
+def start_job(
     stream: DataFrame, checkpoint: str, table: str, keys: tuple[str, ...], transform=None, once: bool = True
 ) -> StreamJob:
+    """Run a keyed aggregation into a changelog table; ``once`` stops after what has arrived."""
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -92,7 +93,7 @@ def flatten_first(batch: DataFrame) -> DataFrame:
 
 
 def run_dedupe_comments(stream: DataFrame, checkpoint: str, table: str, once: bool = True) -> StreamJob:
-    return _start(dedupe_comments(stream), checkpoint, table, ("comment_id",), flatten_first, once)
+    return start_job(dedupe_comments(stream), checkpoint, table, ("comment_id",), flatten_first, once)
 
 
 def _score_rows(batch: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def run_score_comments(
     stream: DataFrame, scorer: PipelineModel, checkpoint: str, table: str, once: bool = True
 ) -> StreamJob:
     first = first_scores(score_deliveries(scorer, stream))
-    return _start(first, checkpoint, table, ("comment_id",), _score_rows, once)
+    return start_job(first, checkpoint, table, ("comment_id",), _score_rows, once)
 
 
 def _hourly(stream: DataFrame, lateness: str) -> DataFrame:
@@ -130,7 +131,7 @@ def _window_rows(batch: DataFrame) -> DataFrame:
 
 def run_comment_counts_by_window(stream: DataFrame, checkpoint: str, table: str, once: bool = True) -> StreamJob:
     keys = ("channel_id", "window_start", "comment_id")
-    return _start(comment_counts_by_window(stream), checkpoint, table, keys, _window_rows, once)
+    return start_job(comment_counts_by_window(stream), checkpoint, table, keys, _window_rows, once)
 
 
 def read_comment_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -160,7 +161,7 @@ def run_flagged_counts_by_window(
     stream: DataFrame, scorer: PipelineModel, checkpoint: str, table: str, once: bool = True
 ) -> StreamJob:
     keys = ("channel_id", "window_start", "comment_id")
-    return _start(flagged_by_window(stream, scorer), checkpoint, table, keys, _flag_rows, once)
+    return start_job(flagged_by_window(stream, scorer), checkpoint, table, keys, _flag_rows, once)
 
 
 def read_flagged_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -189,7 +190,7 @@ def run_author_alerts(
     stream: DataFrame, scorer: PipelineModel, checkpoint: str, table: str, once: bool = True
 ) -> StreamJob:
     keys = ("author_id", "window_start", "comment_id")
-    return _start(author_windows(stream, scorer), checkpoint, table, keys, _author_rows, once)
+    return start_job(author_windows(stream, scorer), checkpoint, table, keys, _author_rows, once)
 
 
 def write_author_alerts(spark: SparkSession, table: str, alerts: str, threshold: int = 5) -> DataFrame:

@@ -18,6 +18,7 @@ from tagsift.plans import (
     retraining,
     scoring,
 )
+from tagsift.streaming import bursts
 
 TABLES = ["tagged_comments", "comment_stream", "accounts", "channels", "documents", "labels", "conversations"]
 
@@ -96,6 +97,12 @@ def test_query_matches_sql(spark, duck, tiny_tables, query, sql):
     assert got == expected
 
 
+def test_bursts_match_sql(spark, duck, tiny_tables):
+    feed = bursts.earliest_posts(spark.read.parquet(f"{tiny_tables}/comment_stream.parquet"))
+    posts = feed.select("comment_id", "first.author_id", "first.channel_id", "first.event_time", "first.text")
+    assert _rows(bursts.author_bursts(posts).collect()) == _rows(duck.sql(bursts.AUTHOR_BURSTS_SQL).fetchall())
+
+
 def test_cube_matches_sql_but_for_estimated_authors(spark, duck, tiny_tables):
     columns = ["grouped_by", "platform", "audience", "month", "n_labelled", "n_bullying", "bullying_share", "n_authors"]
     got = {tuple(r)[:4]: tuple(r)[4:] for r in breakdowns.toxicity_cube(spark, tiny_tables).select(*columns).collect()}

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tagsift.streaming import jobs, lateness
+from tagsift.streaming import bursts, jobs, lateness
 from tagsift.streaming.feed import FEED_SCHEMA, read_feed
 
 T = datetime(2025, 3, 1, 10, 0, 0)
@@ -97,3 +97,28 @@ def test_reading_a_table_no_batch_has_written(spark, tmp_path):
     empty = jobs.read_deduped_comments(spark, str(tmp_path / "nothing"))
     assert empty.count() == 0 and "n_deliveries" in empty.columns
     assert jobs.write_author_alerts(spark, str(tmp_path / "nothing"), str(tmp_path / "alerts")).count() == 0
+
+
+@pytest.mark.parametrize("cuts", [(), (3, 6)])
+def test_bursts_are_corrected_by_late_comments(spark, tmp_path, cuts):
+    def delivery(comment, author, minutes, arrival, channel=1, text="made up"):
+        times = (T + timedelta(minutes=minutes), T + timedelta(minutes=arrival))
+        return (comment, channel, author, *times, text, "en", False)
+
+    rows = [
+        delivery(1, 5, 0, 0),
+        delivery(2, 5, 50, 50, channel=2),
+        delivery(3, 5, 170, 170, text=None),
+        delivery(1, 5, 0, 171, text="redelivered"),
+        delivery(4, None, 100, 172),
+        delivery(5, 6, 10, 173),
+        delivery(6, 5, 110, 400, text="late"),  # an hour after one and before the next: joins them
+        delivery(7, 6, 70.5, 401),  # half a minute too late for a burst
+    ]
+    bounds = [0, *cuts, len(rows)]
+    checkpoint, table = str(tmp_path / "ckpt"), str(tmp_path / "table")
+    for index, (low, high) in enumerate(zip(bounds[:-1], bounds[1:])):
+        _land(spark, rows[low:high], str(tmp_path / "landing"), index)
+        bursts.run_author_posts(read_feed(spark, str(tmp_path / "landing"), 1), checkpoint, table).wait()
+    found = [tuple(r) for r in bursts.write_author_bursts(spark, table, str(tmp_path / "bursts")).collect()]
+    assert found == [(5, T, T + timedelta(minutes=170), 4, 2, 2)]
