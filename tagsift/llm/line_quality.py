@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagsift.sources.storage import checkpointed
+from tagsift.sources.storage import checkpointed, stored
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -112,18 +112,46 @@ def sample_of(lines: Column, window: int, size: int = 8) -> Column:
     return let(words(F.array_join(lines, " ")), lowest)
 
 
-def shared_windows(rows: DataFrame, carried: DataFrame) -> DataFrame:
-    """host, length, window, shared: word pairs of frequent lines, and how many texts have the line."""
-    frequent = carried.groupBy("host", "line").agg(F.count("*").alias("shared"), F.min("content").alias("content"))
-    examples = rows.select("host", "content", "text").join(frequent.select("content").distinct(), "content", "left_semi")
-    lines = examples.dropDuplicates(["content"]).select("host", F.explode(lines_with_words(F.col("text"))).alias("text"))
-    pairs = let(words(F.col("text")), lambda w: window_hashes(w, PAIR))
+def compared_windows(rows: DataFrame, carried: DataFrame) -> DataFrame:
+    """host, content, length, window, shared: hashed word windows by which texts are compared.
+
+    A text gives a sample of the windows in its other lines; ``shared`` is null there.
+    One text for each frequent line gives that line's word pairs, with the number of
+    texts that have the line.
+    """
+    examples = carried.groupBy("host", "line").agg(F.count("*").alias("shared"), F.min("content").alias("content"))
+    examples = examples.groupBy("content").agg(F.collect_list(F.struct("line", "shared")).alias("examples"))
+    frequent = carried.groupBy("content").agg(F.collect_list("line").alias("frequent")).join(examples, "content", "left")
+    own = F.filter(
+        F.array_distinct(lines_with_words(F.col("text"))),
+        lambda x: ~F.array_contains(F.col("frequent"), line_key(x)),
+    )
+
+    def part(length: int, windows: Column, shared: Column) -> Column:
+        return F.struct(F.lit(length).alias("length"), windows.alias("windows"), shared.cast("long").alias("shared"))
+
+    def of_example(example: Column) -> Column:
+        line = F.filter(F.split("text", "\n"), lambda x: line_key(x) == example["line"])[0]
+        return part(PAIR, let(words(line), lambda w: window_hashes(w, PAIR)), example["shared"])
+
+    samples = F.array(*[part(n, sample_of(F.col("own"), n), F.lit(None)) for n in (PAIR, RUN)])
+    none = F.filter(samples, lambda x: F.lit(False))
     return (
-        lines.withColumn("line", line_key(F.col("text")))
-        .join(frequent.drop("content"), ["host", "line"])
-        .select("host", "shared", F.explode(pairs).alias("window"))
-        .groupBy("host", F.lit(PAIR).alias("length"), "window")
-        .agg(F.max("shared").alias("shared"))
+        rows.select("host", "content", "text")
+        .join(frequent, "content")
+        .withColumn("own", own)
+        .select(
+            "host",
+            "content",
+            F.inline(
+                F.concat(
+                    F.when(F.size("own") > 0, samples).otherwise(none),
+                    F.when(F.col("examples").isNull(), none).otherwise(F.transform("examples", of_example)),
+                )
+            ),
+        )
+        .select("host", "content", "length", F.explode("windows").alias("window"), "shared")
+        .distinct()
     )
 
 
@@ -134,27 +162,16 @@ def weigh_texts(rows: DataFrame, carried: DataFrame) -> DataFrame:
     comparison.  What is left is compared with that of other texts by longer windows,
     and with the frequent lines by word pairs.  Texts without any other line are missing.
     """
-    frequent = carried.groupBy("content").agg(F.collect_list("line").alias("frequent"))
-    own = F.filter(
-        F.array_distinct(lines_with_words(F.col("text"))),
-        lambda x: ~F.array_contains(F.col("frequent"), line_key(x)),
-    )
-    samples = F.array(*[F.struct(F.lit(n).alias("length"), sample_of(F.col("own"), n).alias("windows")) for n in (PAIR, RUN)])
-    windows = (
-        rows.select("host", "content", "text")
-        .join(frequent, "content")
-        .select("host", "content", own.alias("own"))
-        .where(F.size("own") > 0)
-        .select("host", "content", F.inline(samples))
-        .select("host", "content", "length", F.explode("windows").alias("window"))
-        .distinct()
-    )
+    compared = stored(compared_windows(rows, carried))
+    windows = compared.where("shared is null").drop("shared")
+    keys = ["host", "length", "window"]
+    of_lines = compared.where("shared is not null").groupBy(*keys).agg(F.max("shared").alias("shared"))
     own_texts = F.when(F.col("length") == RUN, F.col("own")).otherwise(1)
     texts = (
-        windows.groupBy("host", "length", "window")
+        windows.groupBy(*keys)
         .agg(F.count("*").alias("own"))
-        .join(shared_windows(rows, carried), ["host", "length", "window"], "left")
-        .select("host", "length", "window", F.greatest(own_texts, "shared").alias("n"))
+        .join(of_lines, keys, "left")
+        .select(*keys, F.greatest(own_texts, "shared").alias("n"))
     )
 
     def common(length: int, part: float) -> Column:
@@ -163,7 +180,7 @@ def weigh_texts(rows: DataFrame, carried: DataFrame) -> DataFrame:
         return F.get(found, F.floor(F.size(found) * part).cast("int"))
 
     # An edit changes a few windows, so a text doesn't go by its rarest ones.
-    return windows.join(texts, ["host", "length", "window"]).groupBy("content").agg(
+    return windows.join(texts, keys).groupBy("content").agg(
         (1 / F.greatest(common(RUN, 0.25), common(PAIR, 0.5))).alias("weight")
     )
 

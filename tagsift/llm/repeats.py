@@ -20,7 +20,6 @@ Highly repetitive text thus costs a row per phrase, not one per byte.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagsift.llm.hashing import SubstringHashes
-from tagsift.sources.storage import shared_path
+from tagsift.sources.storage import stored
 
 REACH = 128
 TRIGGER_BYTES = 8
@@ -78,17 +77,6 @@ def slices(batch: pa.RecordBatch, text_column: int) -> Iterator[tuple[pa.RecordB
             yield part, [t.as_buffer().to_pybytes() for t in part.column(text_column)]
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write an intermediate table below the shared folder and read it again.
-
-    A join with a stored table can be split where one key has many rows; one with an
-    aggregation on the same key can't.
-    """
-    path = shared_path(df.sparkSession, "repeats", uuid.uuid4().hex)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def repeated_phrases(texts: DataFrame, min_bytes: int) -> DataFrame:
     """row_key, first, last, whole, single: phrases with windows that are or may be repeated.
 
