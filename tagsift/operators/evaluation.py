@@ -7,9 +7,14 @@ Ratios use ``try_divide`` so an empty test side gives null, not an error.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Label and predicted class of each outcome, class 1 being positive.
+OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
+
 
 def _ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
@@ -81,3 +86,17 @@ def precision_recall(predictions: DataFrame, positive: int = 1) -> DataFrame:
     )
     f1 = _ratio(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
     return c.withColumn("f1", f1)
+
+
+def compared_counts(judged: DataFrame, names: Sequence[str], *groups: str) -> DataFrame:
+    """tp, fp, fn and tn of several models from one pass over rows that they all judged.
+
+    Each of ``names`` is a column of predicted classes.  The result has a row per group
+    and name.
+    """
+    if not names:
+        return judged.select(*groups, F.lit("").alias("name"), *[F.lit(0).cast("bigint").alias(c) for c in OUTCOMES]).limit(0)
+    outcome = lambda name, label, predicted: F.count_if((F.col("label") == label) & (F.col(name) == predicted))
+    counts = [F.struct(*[outcome(n, *pair).alias(c) for c, pair in OUTCOMES.items()]).alias(n) for n in names]
+    rows = F.array(*[F.struct(F.lit(n).alias("name"), *[F.col(n)[c].alias(c) for c in OUTCOMES]) for n in names])
+    return judged.groupBy(*groups).agg(*counts).select(*groups, F.inline(rows))

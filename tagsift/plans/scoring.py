@@ -28,7 +28,7 @@ from tagsift.operators.layout import small_result
 from tagsift.operators.ranking import rank_within
 from tagsift.plans import sql_parts
 from tagsift.plans.classification import labelled_corpus
-from tagsift.plans.training import FeaturisedCorpus
+from tagsift.plans.training import FeaturisedCorpus, feature_column
 from tagsift.sources.storage import create_file, file_states, path_exists, shared_path
 from tagsift.functions.time import utc_month_start
 from tagsift.sources.export import labelled_rows
@@ -50,9 +50,11 @@ def default_model_dir(spark: SparkSession, data_dir: str, name: str = NAIVE_BAYE
     return shared_path(spark, "models", f"{name}-{tag}")
 
 
-def scoring_pipeline(corpus: FeaturisedCorpus, fitted) -> PipelineModel:
-    """Vocabulary and a classifier of word counts as one model."""
-    return PipelineModel(stages=[corpus.featurizer.count_model(), fitted.setFeaturesCol("counts")])
+def scoring_pipeline(corpus: FeaturisedCorpus, fitted, featuriser: str = models.COUNT) -> PipelineModel:
+    """Vocabulary, term weights if need be, and a classifier as one model."""
+    weights = [corpus.featurizer.idf_model()] if featuriser == models.TFIDF else []
+    fitted = fitted.setFeaturesCol(feature_column(featuriser))
+    return PipelineModel(stages=[corpus.featurizer.count_model(), *weights, fitted])
 
 
 def save_scorer(spark: SparkSession, pipeline: PipelineModel, target: str) -> None:
@@ -116,13 +118,18 @@ def score_text(scorer: PipelineModel, df: DataFrame, text_col: str, keep: tuple[
 
 
 def score_deliveries(scorer: PipelineModel, feed: DataFrame) -> DataFrame:
-    """Deliveries with ``prediction`` and ``p_bullying``, both null where there is no text."""
-    tokens = feed.withColumn("tokens", tokenize(F.coalesce("comments", F.lit(""))))
+    """Deliveries with ``prediction`` and ``p_bullying``, both null where there is no text.
+
+    Models without probabilities (the linear SVM) leave ``p_bullying`` null.
+    """
+    scored = scorer.transform(feed.withColumn("tokens", tokenize(F.coalesce("comments", F.lit("")))))
     has_text = F.col("comments").isNotNull()
-    return scorer.transform(tokens).select(
+    known = "probability" in scored.columns
+    p_bullying = F.get(vector_to_array("probability"), 1) if known else F.lit(None).cast("double")
+    return scored.select(
         *feed.columns,
         F.when(has_text, F.col("prediction").cast("int")).alias("prediction"),
-        F.when(has_text, F.get(vector_to_array("probability"), 1)).alias("p_bullying"),
+        F.when(has_text, p_bullying).alias("p_bullying"),
     )
 
 

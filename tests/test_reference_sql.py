@@ -7,6 +7,7 @@ import pytest
 
 from tagsift.plans import (
     analytics,
+    authors,
     breakdowns,
     campaigns,
     classification,
@@ -53,6 +54,7 @@ CASES = [
     (scoring.channel_drift, scoring.CHANNEL_DRIFT_SQL),
     (campaigns.copy_paste_campaigns, campaigns.COPY_PASTE_CAMPAIGNS_SQL),
     (incremental.incremental_naive_bayes, incremental.INCREMENTAL_NAIVE_BAYES_SQL),
+    (authors.author_record_at_posting, authors.AUTHOR_RECORD_AT_POSTING_SQL),
     (phrases.bullying_phrases, phrases.BULLYING_PHRASES_SQL),
     (classification.majority_class_baseline, classification.MAJORITY_CLASS_BASELINE_SQL),
     (classification.accuracy_by_language, classification.ACCURACY_BY_LANGUAGE_SQL),
