@@ -1,9 +1,11 @@
-"""Groups of similar documents: an n-gram Jaccard join by LSH banding.
+"""Groups of similar documents: an n-gram Jaccard join by an LSH forest.
 
-Documents are sets of word n-grams.  MinHash values label each distinct set
-once per tree (a band).  All labels have one length, the longest with which the
-expected share of found pairs at the threshold reaches the target recall.  Sets
-with equal labels in any tree are candidates.
+Documents are sets of word n-grams.  In each tree of the forest a distinct set has a
+label of several MinHash values.  Sorted labels form a prefix trie: sets that share a
+prefix stand next to each other.  The matched prefix is shortened from the full label
+until the expected share of found pairs at the threshold reaches the target recall, and
+once more for sets that have found no match in any tree.  Sets below one such prefix are
+candidates.
 
 Candidates are then verified exactly.  Connected candidates are dealt out in
 blocks, and a task compares two blocks at a time, counting common n-grams by
@@ -24,7 +26,12 @@ from pyspark.sql import types as T
 
 from tagsift.operators.components import connected_components
 from tagsift.llm.hashing import mix, shingles
-from tagsift.sources.storage import checkpointed, shared_path
+from tagsift.sources.storage import checkpointed, shared_path, stored
+
+#: Bits kept of each MinHash value in a label.
+VALUE_BITS = 5
+LINK_COLUMNS = ["tree", "label", "set", "b", "common"]
+LINK_SCHEMA = "tree int, label long, set long, b long, common int"
 
 
 def prefix_length(threshold: float, trees: int, depth: int, recall: float) -> int:
@@ -35,12 +42,12 @@ def prefix_length(threshold: float, trees: int, depth: int, recall: float) -> in
     return 1
 
 
-def prefix_keys(sets: list[np.ndarray], trees: int, length: int, seed: int = 11) -> np.ndarray:
-    """For each set and tree, a hash of the label's prefix: ``length`` MinHash values."""
+def trie_labels(sets: list[np.ndarray], trees: int, depth: int, seed: int = 11) -> np.ndarray:
+    """For each set and tree, ``depth`` MinHash values of ``VALUE_BITS`` bits, first value highest."""
     rng = np.random.default_rng(seed)
-    factors = rng.integers(0, 1 << 31, (trees, length), np.uint32) * np.uint32(2) + np.uint32(1)
-    offsets = rng.integers(0, 1 << 32, (trees, length), np.uint32)
-    keys = np.empty((len(sets), trees), np.uint64)
+    factors = rng.integers(0, 1 << 31, (trees, depth), np.uint32) * np.uint32(2) + np.uint32(1)
+    offsets = rng.integers(0, 1 << 32, (trees, depth), np.uint32)
+    labels = np.empty((len(sets), trees), np.int64)
     at = 0
     while at < len(sets):  # slices that fit the processor's cache
         end, n = at, 0
@@ -50,12 +57,77 @@ def prefix_keys(sets: list[np.ndarray], trees: int, length: int, seed: int = 11)
         values = (np.concatenate(sets[at:end]) >> np.uint64(32)).astype(np.uint32)
         first = np.cumsum([0] + [len(s) for s in sets[at : end - 1]])
         for tree in range(trees):
-            key = np.full(end - at, tree, np.uint64)
+            label = np.zeros(end - at, np.uint64)
             for a, b in zip(factors[tree], offsets[tree]):
-                key = mix(key + np.minimum.reduceat(values * a + b, first))
-            keys[at:end, tree] = key
+                least = mix(np.minimum.reduceat(values * a + b, first).astype(np.uint64))
+                label = label << np.uint64(VALUE_BITS) | least >> np.uint64(64 - VALUE_BITS)
+            labels[at:end, tree] = label.view(np.int64)
         at = end
-    return keys
+    return labels
+
+
+def trie_links(
+    batches: Iterator[pa.RecordBatch], depth: int, length: int, shorter: int
+) -> Iterator[pa.RecordBatch]:
+    """Links between sets with a common prefix, from rows sorted by tree, label and set.
+
+    Sets that share ``length`` values are linked to one of them; neighbours that share only
+    ``shorter`` values, to each other.  The first and the last row come back with their
+    label and without a partner, to be compared with those of other tasks.
+    """
+    limits = np.int64(1) << np.arange(0, VALUE_BITS * depth, VALUE_BITS, np.int64)
+
+    def linked(a: np.ndarray, b: np.ndarray, common: int) -> pa.RecordBatch:
+        none = pa.nulls(len(a), pa.int32()), pa.nulls(len(a), pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [*none, pa.array(a), pa.array(b), pa.array(np.full(len(a), common, np.int32))], LINK_COLUMNS
+        )
+
+    def end_row(row: list[np.ndarray]) -> pa.RecordBatch:
+        known = [pa.array(column.astype(kind)) for column, kind in zip(row, (np.int32, np.int64, np.int64))]
+        return pa.RecordBatch.from_arrays([*known, pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32())], LINK_COLUMNS)
+
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+        if last is None:
+            yield end_row([column[:1] for column in rows])
+        else:
+            rows = [np.concatenate(pair) for pair in zip(last, rows)]
+        last = [column[-1:] for column in rows]
+        tree, label, sets = rows
+        common = depth - np.searchsorted(limits, label[1:] ^ label[:-1], "right")
+        common[tree[1:] != tree[:-1]] = 0
+        starts = np.flatnonzero(np.r_[True, common < length])
+        hubs = np.repeat(np.minimum.reduceat(sets, starts), np.diff(np.r_[starts, len(sets)]))
+        yield linked(sets[sets != hubs], hubs[sets != hubs], length)
+        loose = np.flatnonzero((common >= shorter) & (common < length))
+        yield linked(sets[loose], sets[loose + 1], shorter)
+    if last is not None:
+        yield end_row(last)
+
+
+def forest_candidates(labelled: DataFrame, depth: int, length: int, shorter: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect all candidates, from sets with one label per tree (``labels``).
+
+    All tries are sorted at once and cut into tasks of even size, also where many sets
+    share a prefix.  A prefix that goes on in the next task is followed through the ends
+    of the tasks, two rows each.
+    """
+    order = ["tree", "label", "set"]
+    compare = lambda batches: trie_links(batches, depth, length, shorter)
+    leaves = labelled.select(F.posexplode("labels").alias("tree", "label"), "set").select(*order)
+    links = stored(leaves.orderBy(*order).mapInArrow(compare, LINK_SCHEMA))
+    ends = links.where("b is null").select(*order).repartition(1).sortWithinPartitions(*order)
+    links = links.unionByName(ends.mapInArrow(compare, LINK_SCHEMA)).where("b is not null")
+
+    pairs = links.select(F.col("set").alias("a"), "b", "common").distinct()
+    close, loose = pairs.where(F.col("common") == length), pairs.where(F.col("common") < length)
+    matched = close.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    lonely = [loose.join(matched, loose[side] == matched["set"], "left_anti") for side in ("a", "b")]
+    return close.unionByName(lonely[0]).unionByName(lonely[1]).select("a", "b")
 
 
 def set_id(values: np.ndarray) -> int:
@@ -131,8 +203,9 @@ def similar_documents(
     threshold: float = 0.8,
     n: int = 5,
     trees: int = 50,
-    depth: int = 16,
+    depth: int = 12,
     recall: float = 0.995,
+    lonely_recall: float = 0.999,
     block_sets: int = 2000,
 ) -> DataFrame:
     """id, row_key, class_id, n_links and first for every document.
@@ -143,13 +216,17 @@ def similar_documents(
     ``first`` marks the row of each class with the smallest id.  ``row_key`` is a
     hash of id and text, by which results can be joined back.
 
+    ``recall`` is the expected share of found pairs at the threshold, and
+    ``lonely_recall`` that for texts without any match so far.  More similar pairs are
+    found more surely.  A label holds at most 12 values (``depth``).
+
     Texts with fewer than ``n`` words are linked only to those with the same
     words; null texts count as empty, and all texts without words are copies of
     each other.  Null ids and repeated rows are documents like others; an empty
     table gives no rows; other columns are ignored.
     """
     spark = docs.sparkSession
-    length = prefix_length(threshold, trees, depth, recall)
+    length, shorter = (prefix_length(threshold, trees, depth, share) for share in (recall, lonely_recall))
     texts = docs.select(
         docs[id_col].alias("id"), F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text")
     ).withColumn("row_key", F.xxhash64("id", "text"))
@@ -160,15 +237,15 @@ def similar_documents(
                 part = batch.slice(at, 256)
                 sets = shingles([t.encode() for t in part.column(1).to_pylist()], n)
                 filled = [s for s in sets if len(s)]
-                keys = iter(prefix_keys(filled, trees, length).view(np.int64)) if filled else iter(())
+                labels = iter(trie_labels(filled, trees, depth)) if filled else iter(())
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
                         part.column(2),
                         pa.array([set_id(s) for s in sets], pa.int64()),
-                        pa.array([next(keys) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                        pa.array([next(labels) if len(s) else [] for s in sets], pa.list_(pa.int64())),
                     ],
-                    ["id", "row_key", "set", "keys"],
+                    ["id", "row_key", "set", "labels"],
                 )
 
     schema = T.StructType(
@@ -176,7 +253,7 @@ def similar_documents(
             T.StructField("id", docs.schema[id_col].dataType),
             T.StructField("row_key", T.LongType()),
             T.StructField("set", T.LongType()),
-            T.StructField("keys", T.ArrayType(T.LongType())),
+            T.StructField("labels", T.ArrayType(T.LongType())),
         ]
     )
     path = shared_path(spark, "sketches", uuid.uuid4().hex)
@@ -184,12 +261,9 @@ def similar_documents(
     sketches = spark.read.parquet(path)
 
     distinct = sketches.groupBy("set").agg(
-        F.count("*").alias("copies"), F.min("row_key").alias("row_key"), F.first("keys").alias("keys")
+        F.count("*").alias("copies"), F.min("row_key").alias("row_key"), F.first("labels").alias("labels")
     )
-    under = distinct.select("set", F.explode("keys").alias("key"))
-    nodes = under.groupBy("key").agg(F.min("set").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    met = under.join(nodes.select("key", "hub"), "key").where("set != hub")
-    candidates = connected_components(met.select(F.col("set").alias("a"), F.col("hub").alias("b")))
+    candidates = connected_components(forest_candidates(distinct, depth, length, shorter))
 
     members = candidates.join(distinct.select(F.col("set").alias("node"), "copies", "row_key"), "node")
     verified = checkpointed(

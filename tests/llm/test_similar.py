@@ -1,8 +1,9 @@
+import random
 import re
 
 import pytest
 
-from tagsift.llm.similar import prefix_length, similar_documents
+from tagsift.llm.similar import VALUE_BITS, forest_candidates, prefix_length, similar_documents
 
 
 def brute_force(docs, threshold=0.8, n=5):
@@ -69,5 +70,26 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
 
 
 def test_prefix_is_shortened_until_the_recall():
-    assert prefix_length(0.8, trees=50, depth=16, recall=0.995) == 10
-    assert prefix_length(0.8, trees=50, depth=16, recall=0.7) == 16
+    assert prefix_length(0.8, trees=50, depth=12, recall=0.995) == 10
+    assert prefix_length(0.8, trees=50, depth=12, recall=0.999) == 9
+    assert prefix_length(0.8, trees=50, depth=12, recall=0.7) == 12
+
+
+def test_tries_connect_all_sets_below_a_prefix(spark):
+    rng = random.Random(5)
+    digits = {k: [[rng.randrange(3) for _ in range(12)] for _ in range(2)] for k in range(400)}
+    label = lambda values: sum(v << VALUE_BITS * (11 - k) for k, v in enumerate(values))
+    rows = [(k, [label(values) for values in trees]) for k, trees in digits.items()]
+    df = spark.createDataFrame(rows, "set long, labels array<long>")
+    found = {(r.a, r.b) for r in forest_candidates(df, depth=12, length=5, shorter=4).collect()}
+
+    shared = lambda a, b, n: any(x[:n] == y[:n] for x, y in zip(digits[a], digits[b]))
+    assert all(shared(a, b, 4) for a, b in found)
+    group = {k: k for k in digits}
+    for a, b in found:
+        old, new = group[a], group[b]
+        group = {k: new if g == old else g for k, g in group.items()}
+    close = {k: [x for x in digits if x != k and shared(k, x, 5)] for k in digits}
+    assert all(group[k] == group[x] for k in digits for x in close[k])
+    lonely = [k for k in digits if not close[k] and any(x != k and shared(k, x, 4) for x in digits)]
+    assert lonely and all(any(k in pair for pair in found) for k in lonely)
