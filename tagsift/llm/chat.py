@@ -2,8 +2,8 @@
 
 Turns are marked with control strings, and control strings inside texts are
 escaped reversibly.  Prefix sums of turn sizes cut a conversation at turns into
-spans of about the same size.  Each span becomes a sample: the system turns
-first, then a limited part of the turns before the span, then its own turns.
+spans of about the same size.  Each span becomes a sample: the system turn in
+force first, then a limited part of the turns before the span, then its own turns.
 Only assistant texts of a sample's own turns count for the loss, so each is
 learned once, however often it is repeated as context.
 
@@ -35,24 +35,28 @@ def token_estimate(text: Column) -> Column:
 
 
 def positions(turns: DataFrame, block: int) -> DataFrame:
-    """Add ``place``, the turn's rank in its conversation, and ``before``, the tokens before it.
+    """Add ``place``, the turn's rank in its conversation, ``before``, the tokens before it,
+    and ``system``, the place of the latest system turn before it.
 
     Blocks of turns are summed up on their own, then the blocks' totals in order.
     """
     blocks = turns.withColumn("block", F.floor(F.coalesce("turn", F.lit(0)) / block))
     own = Window.partitionBy("conv", "block").orderBy("turn", "role", "text")
     earlier = own.rowsBetween(Window.unboundedPreceding, -1)
-    inside = blocks.withColumn("place", F.row_number().over(own) - 1).withColumn(
-        "before", F.coalesce(F.sum("tokens").over(earlier), F.lit(0))
+    system = F.when(F.col("role") == "system", F.col("place"))
+    inside = blocks.withColumn("place", F.row_number().over(own) - 1).withColumns(
+        {"before": F.coalesce(F.sum("tokens").over(earlier), F.lit(0)), "system": F.max(system).over(earlier)}
     )
     order = Window.partitionBy("conv").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     totals = (
-        blocks.groupBy("conv", "block")
-        .agg(F.count("*").alias("n"), F.sum("tokens").alias("sum"))
+        inside.groupBy("conv", "block")
+        .agg(F.count("*").alias("n"), F.sum("tokens").alias("sum"), F.max(system).alias("last"))
+        .withColumn("n_before", F.coalesce(F.sum("n").over(order), F.lit(0)))
         .select(
             F.col("conv").alias("c"),
             F.col("block").alias("b"),
-            F.coalesce(F.sum("n").over(order), F.lit(0)).alias("n_before"),
+            "n_before",
+            F.max(F.col("n_before") + F.col("last")).over(order).alias("system_before"),
             F.coalesce(F.sum("sum").over(order), F.lit(0)).alias("sum_before"),
         )
     )
@@ -64,6 +68,7 @@ def positions(turns: DataFrame, block: int) -> DataFrame:
         "tokens",
         (F.col("place") + F.col("n_before")).alias("place"),
         (F.col("before") + F.col("sum_before")).alias("before"),
+        F.coalesce(F.col("system") + F.col("n_before"), "system_before").alias("system"),
     )
 
 
@@ -83,9 +88,9 @@ def format_conversations(
     where its mark and its escaped text start, how long the text is, whether it is
     ``new`` here or repeated, its ``place`` in the conversation, and whether it is
     a ``target`` of the loss.  A sample holds new turns that start within
-    ``budget - history`` estimated tokens of each other and at most ``history``
-    tokens' worth of turns before them; only a single long turn, or system
-    turns, can exceed the budget.
+    ``budget - history`` estimated tokens of each other, at most ``history``
+    tokens' worth of turns before them, and the latest system turn before them.  Only
+    that turn or a single long one can exceed the budget.
 
     Null texts and roles count as empty; null conversation ids form one
     conversation; rows with equal turn numbers are ordered by role and text and
@@ -100,9 +105,10 @@ def format_conversations(
     ).withColumn("tokens", token_estimate(F.col("text")) + MARK_TOKENS)
     placed = positions(known, block).withColumn("span", F.floor(F.col("before") / size))
 
-    spans = placed.select(F.col("conv").alias("c"), F.col("span").alias("to")).distinct()
+    first = placed.groupBy("conv", "span").agg(F.min_by("system", "place").alias("at"))
+    first = first.select(F.col("conv").alias("c"), F.col("span").alias("to"), "at")
     system = placed.where("role = 'system'").join(
-        spans, F.col("conv").eqNullSafe(F.col("c")) & (F.col("to") > F.col("span"))
+        first, F.col("conv").eqNullSafe(F.col("c")) & (F.col("place") == F.col("at"))
     )
     past = placed.where("role != 'system'").withColumn(
         "to", F.floor((F.col("before") + history) / size)

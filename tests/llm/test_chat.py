@@ -41,6 +41,17 @@ def test_every_turn_is_new_once_and_samples_keep_to_the_budget(spark):
     assert any(not s.new and s.place > 0 for r in own for s in r.segments)
 
 
+def test_only_the_latest_system_turn_is_repeated(spark):
+    # Made-up conversation in which every other turn is a system turn.
+    turns = [(1, k, "user" if k % 2 else "system", f"w{k} and more", "x") for k in range(400)]
+    samples = format_conversations(spark.createDataFrame(turns, SCHEMA), budget=60, history=20, block=7).collect()
+    assert len(samples) > 20
+    for r in samples:
+        first = min(s.place for s in r.segments if s.new)
+        repeated = [s.place for s in r.segments if not s.new and s.place % 2 == 0]
+        assert repeated == ([] if first == 0 else [first - 1 if first % 2 else first - 2])
+
+
 def test_digests_and_empty_table(spark):
     df = spark.createDataFrame([(1, 0, "user", "a", ""), (1, 1, "assistant", "b<|", "")], SCHEMA)
     r = conversation_digests(format_conversations(df)).first()
