@@ -10,7 +10,9 @@ equal texts; otherwise, differing sections and paragraphs show where texts
 differ.
 
 A fingerprint is a string, ``root;section:paragraph,paragraph;section:...``,
-made and compared by SQL expressions.
+made and compared by SQL expressions.  The root comes from whole hashes; those of
+sections and paragraphs are stored by their first ``KEPT`` digits, enough to tell the
+parts of two texts apart, so a fingerprint is about a fifth as long as its text.
 """
 
 from __future__ import annotations
@@ -20,9 +22,11 @@ from pyspark.sql import functions as F
 
 SECTION = 8
 #: Paragraphs of more characters are cut into pieces of about PIECE and at most LONGEST characters.
-LONG = 100
-PIECE = 32
-LONGEST = 256
+LONG = 200
+PIECE = 64
+LONGEST = 512
+#: Digits kept of the hash of a section or paragraph.
+KEPT = 7
 PARAGRAPH_END = r"(?<=\n)|(?<=[.!?…。！？] )"
 
 
@@ -58,7 +62,11 @@ def _pieces(paragraph: Column) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """The fingerprint of a text; null counts as empty."""
+    """The fingerprint of a text; null counts as empty.
+
+    An empty text is one empty paragraph.  Repeated texts have equal fingerprints, and
+    nothing else of a row counts.
+    """
 
     def paragraph(x: Column) -> Column:
         end = lambda h: F.when(F.pmod(h, F.lit(SECTION)) == 0, ";").otherwise(",")
@@ -71,11 +79,20 @@ def fingerprint(text: Column) -> Column:
         )
     )
     hashed = F.array_join(F.transform(paragraphs, paragraph), "")
-    sections = F.transform(
+    nodes = F.transform(
         F.split(F.regexp_replace(hashed, "[,;]$", ""), ";"),
-        lambda s: F.concat(F.substring(F.md5(s), 1, 16), F.lit(":"), s),
+        lambda s: F.struct(
+            F.md5(s).alias("hash"),
+            F.regexp_replace(s, f"([0-9A-F]{{{KEPT}}})[0-9A-F]+", "$1").alias("paragraphs"),
+        ),
+    )
+    section = lambda node: F.concat(F.substring(node["hash"], 1, KEPT), F.lit(":"), node["paragraphs"])
+    return _let(
+        nodes,
+        lambda tree: F.concat(
+            F.md5(F.array_join(tree["hash"], "")), F.lit(";"), F.array_join(F.transform(tree, section), ";")
+        ),
     )
-    return _let(F.array_join(sections, ";"), lambda tree: F.concat(F.md5(tree), F.lit(";"), tree))
 
 
 def root(print_: Column) -> Column:
@@ -106,7 +123,7 @@ def likeness(one: Column, other: Column) -> Column:
     1 for equal roots; null if either fingerprint is null.
     """
     paragraphs = lambda p: F.array_distinct(
-        F.split(F.regexp_replace(F.substring(p, 34, 1 << 30), "[0-9a-f]{16}:", ""), "[,;]")
+        F.split(F.regexp_replace(F.substring(p, 34, 1 << 30), f"[0-9a-f]{{{KEPT}}}:", ""), "[,;]")
     )
     shared = _let(
         F.array(paragraphs(one), paragraphs(other)),

@@ -46,3 +46,14 @@ def test_long_texts_without_sentence_ends_keep_what_an_edit_leaves_alone(spark):
     found = dict(near.collect())
     assert all(0.9 < found[k] < 1 for k in range(3))
     assert 0 < found[3] < 1
+
+
+def test_fingerprints_are_much_shorter_than_texts(spark):
+    text = "".join(f"Sentence {k} has a few words, {k * k} of them or so. " for k in range(500))
+    size = spark.createDataFrame([(text,)], "text string").select(F.length(fingerprint(F.col("text")))).first()[0]
+    assert size < len(text) / 4
+
+
+def test_an_empty_table_has_no_fingerprints(spark):
+    empty = spark.createDataFrame([], "text string")
+    assert empty.select(likeness(fingerprint(F.col("text")), fingerprint(F.col("text")))).count() == 0
