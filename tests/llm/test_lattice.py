@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagsift.llm import queries
-from tagsift.llm.lattice import PieceLattice, score_texts, word_log_probability
+from tagsift.llm.lattice import BY_LANGUAGE, PieceLattice, piece_scores, score_texts, word_log_probability
 
 
 def test_forward_recursion_sums_all_segmentations():
@@ -59,3 +59,41 @@ def test_odd_rows_are_scored(spark):
         assert all(math.isfinite(r.score) and r.score < 0 for r in rows.values())
         assert rows[3].score == rows[4].score
     assert score_texts(df.limit(0), F.lit(True), path).count() == 0
+
+
+def test_scores_equal_a_plain_restatement(spark):
+    # Made-up texts: id, text, language and whether the model learns from it.
+    rows = [
+        (1, "the cat sat on the mat", "en", True),
+        (2, "The dog sat", "en", True),
+        (3, "die katze sat", "de", True),
+        (4, None, None, True),
+        (5, "the bird sat", "en", False),
+        (6, "le chat the", "fr", False),
+        (7, "die the Katze", "de", False),
+    ]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    words = {k: (text or "").lower().encode().split() for k, text, _, _ in rows}
+    by_lang = {}
+    for k, _, lang, train in rows:
+        by_lang.setdefault(lang, Counter()).update(words[k] if train else [])
+    counts = sum(by_lang.values(), Counter())
+    pieces = piece_scores(spark.createDataFrame([(bytearray(w),) for w in counts], "word binary"), path)
+
+    def all_ways(rest):
+        firsts = [rest[:k] for k in range(1, len(rest) + 1) if rest[:k] in pieces]
+        return sum(math.exp(pieces[p]) * all_ways(rest[len(p) :]) for p in firsts) if rest else 1
+
+    n, n_texts = sum(counts.values()), sum(train for *_, train in rows)
+    unseen = (sum(c == 1 for c in counts.values()) + 1) / (n + 2)
+    end = (n_texts + 1) / (n + n_texts + 2)
+
+    def probability(word, own):
+        seen = BY_LANGUAGE * own[word] / max(sum(own.values()), 1) + (1 - BY_LANGUAGE) * counts[word] / n
+        return (1 - end) * (seen * (1 - unseen) + unseen * all_ways(b" " + word))
+
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, train boolean")
+    found = {r.doc_id: r.score for r in score_texts(df, F.col("train"), path, chars_per_block=40).collect()}
+    for k, _, lang, _ in rows:
+        expected = math.log10(end) + sum(math.log10(probability(w, by_lang[lang])) for w in words[k])
+        assert found[k] == pytest.approx(expected)
