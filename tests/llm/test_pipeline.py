@@ -35,6 +35,15 @@ def test_run_survives_odd_rows(spark, tmp_path):
     assert [r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [1]
 
 
+def test_run_on_empty_tables(spark, tmp_path):
+    for name, schema in [
+        ("documents", "doc_id long, text string, lang string, source string, n_chars long"),
+        ("labels", "doc_id long, quality int, toxic int"),
+    ]:
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_repeated_passages_of_51_words_are_removed(spark):
     passage = " ".join(f"p{k:04}" for k in range(51))
     own = lambda k: " ".join(f"own{k}x{i}" for i in range(60))

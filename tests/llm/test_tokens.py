@@ -131,6 +131,29 @@ def test_token_files_keep_document_order(spark, path, reference, tmp_path):
     assert "ReadSchema: struct<doc_id:bigint,n_tokens:bigint>" in plan
 
 
+def test_null_ids_repeated_rows_and_empty_tables(spark, path, reference, tmp_path):
+    texts = [(None, "one two"), (None, None), (3, "one two"), (3, "one two"), (1, "")]
+    # Further columns have the names of results.
+    rows = [(doc_id, text, "part", 1.5) for doc_id, text in texts]
+    odd = spark.createDataFrame(rows, "doc_id long, text string, ids string, start double").repartition(3)
+    expected = sorted((doc_id or 0, expected_ids(reference, text) + [2]) for doc_id, text in texts)
+
+    write_token_files(odd, str(tmp_path / "odd"), path, end_id=2)
+    found = document_positions(spark, str(tmp_path / "odd")).orderBy("start").collect()
+    assert sorted((r.doc_id or 0, r.ids) for r in found) == expected
+    assert [r.doc_id for r in found] == [None, None, 1, 3, 3]
+    assert [r.start for r in found] == [sum(r.n_tokens for r in found[:k]) for k in range(len(found))]
+
+    packed = pack_documents(odd, path).collect()
+    assert sorted((r.doc_id or 0, r.length) for r in packed) == sorted((k, len(ids)) for k, ids in expected)
+    ends = {(r.sequence_id, r.offset + r.length) for r in packed}
+    assert len(ends) == len(packed)
+    assert all(r.offset == 0 or (r.sequence_id, r.offset) in ends for r in packed)
+
+    write_token_files(odd.limit(0), str(tmp_path / "none"), path, end_id=2)
+    assert document_positions(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_digests_of_the_jobs(spark, path, reference, tiny_tables):
     ids = {
         r.doc_id: (expected_ids(reference, r.text), r.text)
