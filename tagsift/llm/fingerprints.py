@@ -12,7 +12,7 @@ differ.
 A fingerprint is a string, ``root;section:paragraph,paragraph;section:...``,
 made and compared by SQL expressions.  The root comes from whole hashes; those of
 sections and paragraphs are stored by their first ``KEPT`` digits, enough to tell the
-parts of two texts apart, so a fingerprint is about a fifth as long as its text.
+parts of two texts apart, so a fingerprint is usually under a quarter as long as its text.
 """
 
 from __future__ import annotations
