@@ -1,7 +1,7 @@
 """The five classifiers, their preset settings, and tables of fitted state.
 
-Every classifier is Spark MLlib's own estimator, fitted on a DataFrame of
-feature vectors; only the fitted state (bounded by the vocabulary size) comes
+Every classifier is a Spark MLlib model, fitted on a DataFrame of feature vectors by
+MLlib's estimator or, for trees, by :mod:`tagsift.operators.trees`; only the fitted state (bounded by the vocabulary size) comes
 back to the driver.  The label column is given binary nominal metadata so
 the tree and linear models always know both classes; naive Bayes, which
 counts the classes it sees, gets an all but weightless row of each.
@@ -26,6 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagsift.operators.layout import spread
+from tagsift.operators.trees import SETTINGS, TREE_PARTITIONS, fit_trees
+
 NAIVE_BAYES = "naive_bayes"
 LOGISTIC_REGRESSION = "logistic_regression"
 LINEAR_SVC = "linear_svc"
@@ -97,9 +100,20 @@ def fit_model(
     features_col: str,
     label_col: str = "label",
     overrides: Mapping[str, Any] | None = None,
+    keys: tuple[str, ...] = (),
+    partitions: int = TREE_PARTITIONS,
 ):
-    """Fit ``model`` on rows with a feature vector and a 0/1 label."""
+    """Fit ``model`` on rows with a feature vector and a 0/1 label.
+
+    Tree learners deal out their rows by ``keys`` over ``partitions`` tasks.  With the
+    settings in ``trees.SETTINGS`` they count stored entries only; others are left to
+    MLlib's own learners, which hold a number for every row and feature.
+    """
     estimator = make_classifier(model, features_col, "_fit_label", overrides)
+    if model in TREE_MODELS:
+        if SETTINGS.issuperset(overrides or {}):
+            return fit_trees(binary_label(train, label_col, "_fit_label"), estimator, keys, partitions)
+        train = spread(train.select(*keys, features_col, label_col), *keys, partitions=partitions) if keys else train
     if model == NAIVE_BAYES:
         train = _with_both_classes(train.select(features_col, label_col), features_col, label_col)
         estimator.setWeightCol("_weight")

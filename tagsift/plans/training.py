@@ -29,15 +29,13 @@ from tagsift.operators.features import (
     fit_featurizer,
     long_form,
 )
-from tagsift.operators.layout import persist, spread
+from tagsift.operators.layout import persist
 from tagsift.operators.profiling import describe, preview
 from tagsift.operators.sampling import bounded_rows
 from tagsift.operators.splitting import assign_group_split, assign_split
+from tagsift.operators.trees import TREE_PARTITIONS
 from tagsift.sources.export import labelled_rows, quarantine
 
-#: Tasks over which the rows of a tree fit are dealt out; more suit larger exports.
-TREE_PARTITIONS = 32
-
 
 def prepare(
     labelled: DataFrame,
@@ -155,17 +153,14 @@ def fit(
 ):
     """Fit one classifier on the training side of a featurised corpus.
 
-    Tree learners draw samples in each task, so their rows (vectors, no text) are
-    dealt out by key.  They also hold a number for every row and vocabulary term:
+    Tree learners draw samples in each task, so their rows are dealt out by key.
     ``max_tree_rows`` bounds the rows they learn from; by default they get all.
     """
     column = feature_column(featuriser)
     train = corpus.train
-    if model in models.TREE_MODELS:
-        train = train.select(*corpus.keep, "label", column)
-        train = bounded_rows(train, corpus.keep, max_tree_rows) if max_tree_rows else train
-        train = spread(train, *corpus.keep, partitions=tree_partitions)
-    return models.fit_model(train, model, column, overrides=overrides)
+    if model in models.TREE_MODELS and max_tree_rows:
+        train = bounded_rows(train.select(*corpus.keep, "label", column), corpus.keep, max_tree_rows)
+    return models.fit_model(train, model, column, overrides=overrides, keys=corpus.keep, partitions=tree_partitions)
 
 
 def evaluate(
