@@ -236,7 +236,10 @@ def grow(rows: DataFrame, steps: Steps, n_features: int, n_trees: int, depth: in
     n_chosen = math.ceil(math.sqrt(n_features))
     for level in range(max(depth, 1)):
         chosen = [rng.choice(n_features, n_chosen, replace=False) for _ in open_nodes] if n_trees > 1 else None
-        found = best_splits(class_sums(rows, steps, cuts, np.array(open_nodes), chosen, seed)).collect()
+        # kept, since the splits need them twice and each time would take a pass over all rows
+        sums = persist(class_sums(rows, steps, cuts, np.array(open_nodes), chosen, seed))
+        found = best_splits(sums).collect()
+        sums.unpersist()
         children = []
         for r in sorted(found, key=lambda r: r.slot):
             tree, node = open_nodes[r.slot]

@@ -2,12 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassificationModel, RandomForestClassificationModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tagsift.operators import models
+from tagsift.operators import models, trees
 
 
 def labelled_vectors(spark, n_rows=400, size=30, seed=1):
@@ -68,3 +69,17 @@ def test_tree_without_a_useful_split_is_a_leaf(spark, tmp_path):
     fitted.write().save(f"{tmp_path}/tree")
     loaded = DecisionTreeClassificationModel.load(f"{tmp_path}/tree")
     assert [r.prediction for r in models.predict(loaded, rows, ()).collect()] == [1, 1, 1]
+
+
+def test_each_level_takes_one_pass_over_the_rows(spark):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        yield from batches
+
+    rows = spark.createDataFrame([([0], 1), ([1], 0), ([0, 1], 1), ([], 0)] * 5, "steps array<int>, label int").coalesce(1)
+    steps = trees.Steps(np.array([0, 1]), np.array([0.5, 0.5]))
+    grown = trees.grow(rows.mapInArrow(counted, rows.schema), steps, n_features=2, n_trees=1, depth=1, seed=1)
+    assert grown[0][1]["cut"] == 0 and grown[0][3]["counts"] == (0, 10)
+    assert passes.value == 1
