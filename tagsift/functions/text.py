@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The six ASCII white-space characters that separate tokens, as a Java regex
-# character class: space, \t, \n, \x0B (vertical tab), \f, \r.
+# The six ASCII white-space characters that separate tokens, and the same as a
+# Java regex character class: space, \t, \n, \x0B (vertical tab), \f, \r.
+SEPARATORS = " \t\n\x0b\f\r"
 ASCII_WHITESPACE = r"[ \t\n\x0B\f\r]"
 
 
@@ -28,7 +29,7 @@ def tokenize(text: Column | str) -> Column:
     """``array<string>`` of lower-cased tokens; null text gives null."""
     lowered = F.lower(_col(text))
     # Dropping trailing separators first reproduces "trailing empties dropped".
-    stripped = F.regexp_replace(lowered, ASCII_WHITESPACE + r"+\z", "")
+    stripped = F.rtrim(lowered, F.lit(SEPARATORS))
     only_whitespace = (F.length(lowered) > 0) & (F.length(stripped) == 0)
     return F.when(only_whitespace, F.array().cast("array<string>")).otherwise(
         F.split(stripped, ASCII_WHITESPACE, -1)

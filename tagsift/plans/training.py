@@ -108,12 +108,12 @@ def featurise(
 
     The tokenized rows (ids, label, split, tokens; no text) are cached while
     the vocabulary pass reads them, so fitting and scoring read tokens
-    instead of scanning and tokenizing the export again.  Turning cached
-    tokens into vectors is a cheap per-row projection for one model.  With
-    ``reuse``, for callers that fit several, the count vectors are cached in
-    place of the tokens, and TF-IDF weights are derived from them.  With ``cache=False`` nothing is
-    cached: for results returned lazily (which would outlive the cache) or
-    inputs that are cached already.
+    instead of scanning and tokenizing the export again.  Turning tokens into
+    vectors takes longer than most passes over the vectors.  So with ``reuse``,
+    for learners that pass over their rows repeatedly, the count vectors are
+    cached in place of the tokens, and TF-IDF weights are derived from them.
+    With ``cache=False`` nothing is cached: for results returned lazily (which
+    would outlive the cache) or inputs that are cached already.
     """
     cols = [*keep, "label", split_col, "n_tokens", "tokens"]
     selected = prepared.select(*cols)
@@ -246,7 +246,8 @@ def run_job(
     ``max_tree_rows`` bounds the rows that a tree learner sees.
     """
     keep = ("comment_id", "export_file")
-    corpus = featurise(prepare(labelled_rows(export, keep=keep), seed=seed), keep, size, min_df)
+    # fits pass over the rows more than once, so they get stored vectors
+    corpus = featurise(prepare(labelled_rows(export, keep=keep), seed=seed), keep, size, min_df, reuse=True)
     fp = preview_features(corpus) if featuriser == models.TFIDF else None
     fitted, predictions, result = evaluate(corpus, model, featuriser, overrides, max_tree_rows)
     return JobReport(

@@ -95,6 +95,12 @@ def test_the_forest_is_the_same_for_every_layout_of_the_export(spark, tiny_table
     assert found[0] == found[1] == found[2]
 
 
+def test_a_job_stores_vectors_for_its_fit(spark, tiny_tables):
+    report = run_job(spark.read.parquet(f"{tiny_tables}/tagged_comments.parquet"), models.LOGISTIC_REGRESSION, models.TFIDF)
+    assert "counts" in report.corpus.cached.columns and "tokens" not in report.corpus.cached.columns
+    report.corpus.release()
+
+
 def test_tree_rows_are_bounded_the_same_for_every_layout(spark):
     df = spark.range(1000).select((F.col("id") % 900).alias("key"), "id")
     found = [sorted(r.id for r in bounded_rows(df.repartition(n), ("key",), 100).collect()) for n in (1, 7)]
