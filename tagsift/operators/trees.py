@@ -121,18 +121,17 @@ def nodes_of_rows(cuts: np.ndarray, ends: np.ndarray, step: np.ndarray, row: np.
     used = np.unique(cuts[cuts >= 0])
     if not len(used):
         return node
-    matters = np.zeros(len(ends), bool)
-    for cut in used:
-        matters[cut : ends[cut]] = True
-    kept = matters[step]
-    step, row = step[kept], row[kept]
+    # a step exceeds those used thresholds of its feature that come up to it
+    every = np.arange(len(ends))
+    low, high = np.searchsorted(ends[used], every, "right"), np.searchsorted(used, every, "right")
+    exceeded = (high - low)[step]
+    before = np.cumsum(exceeded) - exceeded
     right = np.zeros((n, len(used)), bool)
-    for i, cut in enumerate(used):
-        right[row[(step >= cut) & (step < ends[cut])], i] = True
+    right[np.repeat(row, exceeded), np.arange(exceeded.sum()) + np.repeat(low[step] - before, exceeded)] = True
+    tree, place = np.arange(len(cuts)), np.searchsorted(used, cuts)
     for _ in range(int(np.log2(cuts.shape[1]))):
-        at = cuts[np.arange(len(cuts)), node]
-        goes_right = right[np.arange(n)[:, None], np.searchsorted(used, at)]
-        node = np.where(at >= 0, 2 * node + goes_right, node)
+        goes_right = right[np.arange(n)[:, None], place[tree, node]]
+        node = np.where(cuts[tree, node] >= 0, 2 * node + goes_right, node)
     return node
 
 

@@ -83,3 +83,22 @@ def test_each_level_takes_one_pass_over_the_rows(spark):
     grown = trees.grow(rows.mapInArrow(counted, rows.schema), steps, n_features=2, n_trees=1, depth=1, seed=1)
     assert grown[0][1]["cut"] == 0 and grown[0][3]["counts"] == (0, 10)
     assert passes.value == 1
+
+
+def test_rows_reach_the_same_nodes_as_by_walking_each_tree():
+    rng = np.random.default_rng(5)
+    features = np.sort(rng.integers(0, 12, 40))
+    steps = trees.Steps(features, rng.random(40))
+    cuts = np.full((4, 16), -1)
+    cuts[:, 1:8] = rng.integers(0, 40, (4, 7))
+    cuts[1, 2] = cuts[2, 1] = -1
+    # at most one step for each feature, as encoded rows have
+    lists = [[int(rng.choice(np.flatnonzero(features == f))) for f in np.unique(features) if rng.random() < 0.5] for _ in range(50)]
+    found = trees.nodes_of_rows(cuts, steps.ends, np.concatenate(lists).astype(int), np.repeat(np.arange(50), [len(x) for x in lists]), 50)
+    for i, held in enumerate(lists):
+        for tree in range(4):
+            node = 1
+            while node < 16 and cuts[tree, node] >= 0:
+                cut = cuts[tree, node]
+                node = 2 * node + any(s >= cut and features[s] == features[cut] for s in held)
+            assert found[i, tree] == node
