@@ -108,7 +108,7 @@ def tune_logistic_regression(
     settings = [(r, e) for r in reg_params for e in elastic_nets]
 
     def accuracies(rows: DataFrame, chosen: list[tuple[float, float]]) -> list[float | None]:
-        corpus = featurise(rows, KEEP, reuse=True)
+        corpus = featurise(rows, KEEP)
         found = []
         for reg, net in chosen:
             overrides = {"regParam": reg, "elasticNetParam": net}

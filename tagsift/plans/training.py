@@ -1,10 +1,10 @@
 """The text-classification job: labelled rows -> split -> features -> model -> accuracy.
 
 ``prepare`` projects an export to labelled rows with tokens and a split side.
-``featurise`` caches the tokenized rows (text dropped), fits the vocabulary
-and IDF on the training side and appends count and TF-IDF vectors to every
-row, so any number of models can be fitted and scored from one
-featurisation without tokenizing the export again.
+``featurise`` fits the vocabulary and IDF on the training side, appends count
+and TF-IDF vectors to every row and caches the counts, so any number of models
+can be fitted and scored from one featurisation without tokenizing the export
+again.
 ``evaluate`` fits one classifier on the training side and scores the test
 side.  ``run_job`` is the whole job, with its inspection tables (raw preview,
 column profile, quarantined rows, feature preview).
@@ -64,7 +64,7 @@ def prepare(
 class FeaturisedCorpus:
     """Labelled rows with split, count and TF-IDF vectors.
 
-    The vectors are derived lazily from cached tokens; ``release`` drops the
+    TF-IDF weights are derived lazily from cached counts; ``release`` drops the
     cache when the caller is done.
     """
 
@@ -101,33 +101,31 @@ def featurise(
     min_df: int = MIN_DOC_FREQ,
     split_col: str = "split",
     keep_tokens: bool = False,
-    reuse: bool = False,
     cache: bool = True,
 ) -> FeaturisedCorpus:
     """Fit vocabulary and IDF on the training side and vectorise every row.
 
-    The tokenized rows (ids, label, split, tokens; no text) are cached while
-    the vocabulary pass reads them, so fitting and scoring read tokens
-    instead of scanning and tokenizing the export again.  Turning tokens into
-    vectors takes longer than most passes over the vectors.  So with ``reuse``,
-    for learners that pass over their rows repeatedly, the count vectors are
-    cached in place of the tokens, and TF-IDF weights are derived from them.
+    The count vectors are cached, and TF-IDF weights are derived from them.  Tokens
+    take longer to store than to split from the text again, and nearly three times the
+    room of the counts.  So they are cached only with ``keep_tokens``, for callers that
+    read them as well.
     With ``cache=False`` nothing is cached: for results returned lazily (which
     would outlive the cache) or inputs that are cached already.
     """
-    cols = [*keep, "label", split_col, "n_tokens", "tokens"]
-    selected = prepared.select(*cols)
-    tokens = persist(selected) if cache else selected
+    tokens = prepared.select(*keep, "label", split_col, "n_tokens", "tokens")
+    if cache and keep_tokens:
+        tokens = persist(tokens)
     featurizer = fit_featurizer(tokens.where(F.col(split_col) == TRAIN), size, min_df)
-    if reuse and cache and not keep_tokens:
-        counts = persist(featurizer.transform(tokens, tfidf=False).drop("tokens"))
-        counts.count()
-        tokens.unpersist()
-        tokens, vectors = counts, featurizer.idf_model().transform(counts)
-    else:
-        vectors = featurizer.transform(tokens)
+    counts = featurizer.transform(tokens, tfidf=False)
+    if not keep_tokens:
+        counts = counts.drop("tokens")
+        if cache:
+            counts = persist(counts)
+            counts.count()  # by all tasks at once; the first look at a row would compute its part alone
+    vectors = featurizer.idf_model().transform(counts)
     out = [*keep, "label", split_col, "n_tokens", "counts", "tfidf"] + (["tokens"] if keep_tokens else [])
-    return FeaturisedCorpus(vectors.select(*out), featurizer, keep, split_col, cached=tokens if cache else None)
+    cached = (tokens if keep_tokens else counts) if cache else None
+    return FeaturisedCorpus(vectors.select(*out), featurizer, keep, split_col, cached=cached)
 
 
 def feature_column(featuriser: str) -> str:
@@ -246,8 +244,7 @@ def run_job(
     ``max_tree_rows`` bounds the rows that a tree learner sees.
     """
     keep = ("comment_id", "export_file")
-    # fits pass over the rows more than once, so they get stored vectors
-    corpus = featurise(prepare(labelled_rows(export, keep=keep), seed=seed), keep, size, min_df, reuse=True)
+    corpus = featurise(prepare(labelled_rows(export, keep=keep), seed=seed), keep, size, min_df)
     fp = preview_features(corpus) if featuriser == models.TFIDF else None
     fitted, predictions, result = evaluate(corpus, model, featuriser, overrides, max_tree_rows)
     return JobReport(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagsift.functions import tokenize
 from tagsift.operators import evaluation, models
 from tagsift.operators.features import fit_featurizer, long_form, term_statistics
-from tagsift.plans.training import featurise
+from tagsift.plans.training import featurise, prepare
 
 ROWS = [
     (1, "you are a fool fool", 1, "train"),
@@ -107,3 +107,13 @@ def test_empty_test_side_gives_null_accuracy(spark, corpus):
     empty = models.predict(fitted, corpus.test.where("false"), ("doc_id",))
     row = evaluation.accuracy(empty).first()
     assert (row.n_test, row.n_correct, row.accuracy) == (0, 0, None)
+
+
+def test_only_counts_are_cached_for_a_fit(spark):
+    """Tokens take several times the room, which one task reads back for each of its partitions."""
+    rows = spark.createDataFrame([(i, "a b" if i % 2 else "b c c", i % 2) for i in range(20)], "comment_id long, text string, label int")
+    corpus = featurise(prepare(rows), keep=("comment_id",))
+    assert "counts" in corpus.cached.columns and "tokens" not in corpus.cached.columns
+    assert corpus.cached.is_cached
+    corpus.release()
+    assert not corpus.cached.is_cached
