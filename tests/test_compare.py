@@ -1,5 +1,7 @@
 """One featurisation for all models gives what each job gives on its own."""
 
+from threading import Barrier
+
 import pytest
 
 from tagsift.plans import classification
@@ -35,3 +37,14 @@ def test_precision_recall_table_agrees_with_the_naive_bayes_report(spark, tiny_t
     assert (nb.tp, nb.fp, nb.fn, nb.tn, nb.precision, nb.recall, nb.f1) == tuple(single)
     for r in table.values():
         assert r.tp + r.fp + r.fn + r.tn == single.tp + single.fp + single.fn + single.tn
+
+
+def test_models_are_fitted_at_the_same_time_and_returned_in_order():
+    """Each fit waits for another one, so fits that run one after another would fail here."""
+    another = Barrier(2)
+
+    def fit(model, featuriser):
+        another.wait(timeout=10)
+        return model, featuriser
+
+    assert classification.for_all_models(fit) == [(m, f) for m in classification.MODELS for f in ("count", "tfidf")]
