Keep texts out of the shuffles of op8_line_quality_rules

Symptom: op8_line_quality_rules shuffled one and a half times as much as it read: 757 MB for 0.51 GB of documents.
Evidence: The whole text of every document was shuffled to meet the list of frequent lines found in it, though only one text in eight or nine has any.
Fix: The frequent lines are stored as one small row per host and joined to the texts where these are read; only texts that have such lines are kept for the comparison. Spark still decides by size whether to broadcast.
Effect: at 0.6 GB of input CPU 1199 -> 1214 s, shuffle 0.92 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.49 GB, longest task 48 -> 48 s, peak JVM execution memory of a task 219 -> 155 MB; at 6 GB of input CPU 8504 -> 7846 s, shuffle 9.34 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 30.32 -> 24.84 GB, longest task 106 -> 106 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 605 -> 664 s, shuffle 0.38 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.84 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 211 -> 147 MB.

@@ -112,7 +112,24 @@ def sample_of(lines: Column, window: int, size: int = 8) -> Column:
     return let(words(F.array_join(lines, " ")), lowest)
 
 
-def compared_windows(rows: DataFrame, carried: DataFrame) -> DataFrame:
+def lines_of(texts: DataFrame, *columns: str) -> DataFrame:
+    """The given columns with the key and the length of each line that has words."""
+    return texts.select(*columns, F.explode(lines_with_words(F.col("text"))).alias("found")).select(
+        *columns, line_key(F.col("found")).alias("line"), F.length("found").alias("size")
+    )
+
+
+def texts_with_lines(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """host, content, text, limit, frequent: texts that have some of their host's ``known`` lines, with these.
+
+    ``known`` has one row per host, so it is usually small enough to go to the texts.
+    """
+    frequent = F.array_intersect(F.transform(lines_with_words(F.col("text")), line_key), "known")
+    found = rows.join(known, "host").select("host", "content", "text", "limit", frequent.alias("frequent"))
+    return found.where(F.size("frequent") > 0)
+
+
+def compared_windows(texts: DataFrame, carried: DataFrame) -> DataFrame:
     """host, content, length, window, shared: hashed word windows by which texts are compared.
 
     A text gives a sample of the windows in its other lines; ``shared`` is null there.
@@ -120,8 +137,8 @@ def compared_windows(rows: DataFrame, carried: DataFrame) -> DataFrame:
     texts that have the line.
     """
     examples = carried.groupBy("host", "line").agg(F.count("*").alias("shared"), F.min("content").alias("content"))
-    examples = examples.groupBy("content").agg(F.collect_list(F.struct("line", "shared")).alias("examples"))
-    frequent = carried.groupBy("content").agg(F.collect_list("line").alias("frequent")).join(examples, "content", "left")
+    # Stored, since a join with a table known to be small doesn't shuffle the texts.
+    examples = stored(examples.groupBy("content").agg(F.collect_list(F.struct("line", "shared")).alias("examples")))
     own = F.filter(
         F.array_distinct(lines_with_words(F.col("text"))),
         lambda x: ~F.array_contains(F.col("frequent"), line_key(x)),
@@ -137,8 +154,7 @@ def compared_windows(rows: DataFrame, carried: DataFrame) -> DataFrame:
     samples = F.array(*[part(n, sample_of(F.col("own"), n), F.lit(None)) for n in (PAIR, RUN)])
     none = F.filter(samples, lambda x: F.lit(False))
     return (
-        rows.select("host", "content", "text")
-        .join(frequent, "content")
+        texts.join(examples, "content", "left")
         .withColumn("own", own)
         .select(
             "host",
@@ -155,14 +171,14 @@ def compared_windows(rows: DataFrame, carried: DataFrame) -> DataFrame:
     )
 
 
-def weigh_texts(rows: DataFrame, carried: DataFrame) -> DataFrame:
+def weigh_texts(texts: DataFrame, carried: DataFrame) -> DataFrame:
     """content, weight: 1 for a text unlike all others of its host, 1/n for each of n near copies.
 
     ``carried`` has the frequent lines of each text, which are left out of the
     comparison.  What is left is compared with that of other texts by longer windows,
     and with the frequent lines by word pairs.  Texts without any other line are missing.
     """
-    compared = stored(compared_windows(rows, carried))
+    compared = stored(compared_windows(texts, carried))
     windows = compared.where("shared is null").drop("shared")
     keys = ["host", "length", "window"]
     of_lines = compared.where("shared is not null").groupBy(*keys).agg(F.max("shared").alias("shared"))
@@ -215,27 +231,28 @@ def judge_documents(
         F.coalesce(docs[host_col].cast("string"), F.lit("")).alias("host"),
     ).withColumn("content", F.xxhash64("host", "text"))
 
-    lines = rows.select(
-        "host", "content", F.explode(lines_with_words(F.col("text"))).alias("line")
-    ).select("host", "content", line_key(F.col("line")).alias("line"), F.length("line").alias("size"))
     hosts = rows.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("texts"))
     limit = F.greatest(F.lit(max_texts_per_line), F.lit(max_share) * F.col("texts"))
-    frequent = (
-        lines.groupBy("host", "line")
+    known = stored(
+        lines_of(rows, "host", "content")
+        .groupBy("host", "line")
         .agg(F.countDistinct("content").alias("n"))
         .where(F.col("n") > max_texts_per_line)
         .join(hosts, "host")
         .where(F.col("n") > limit)
-        .select("host", "line", limit.alias("limit"))
+        .groupBy("host")
+        .agg(F.collect_list("line").alias("known"), F.first(limit).alias("limit"))
     )
+    texts = stored(texts_with_lines(rows, known))
     # One row per distinct text and frequent line; copies collapse here.
     carried = checkpointed(
-        lines.join(frequent, ["host", "line"])
+        lines_of(texts, "host", "content", "limit", "frequent")
+        .where(F.array_contains("frequent", F.col("line")))
         .groupBy("host", "content", "line")
         .agg(F.max("size").alias("size"), F.first("limit").alias("limit"))
     )
     removed = (
-        carried.join(weigh_texts(rows, carried), "content")
+        carried.join(weigh_texts(texts, carried), "content")
         .groupBy("host", "line")
         .agg(F.sum("weight").alias("texts"), F.first("limit").alias("limit"))
         .where(F.col("texts") > F.col("limit"))

@@ -3,6 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tagsift.llm import line_quality
 from tagsift.llm.line_quality import judge_documents, repeated_words, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -107,3 +108,29 @@ def test_pages_made_mostly_of_one_menu_lose_it(spark):
     assert all(r.clean_text == page(r.row.n, r.row.k) for r in rows)
     kept = {r.row.n for r in rows if r.kept}
     assert 10 not in kept and 40 in kept
+
+
+def test_texts_are_not_shuffled_to_meet_the_frequent_lines_of_their_host(spark, monkeypatch):
+    plans = []
+
+    def noted(keep):
+        def kept(df):
+            plans.append(df._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
+            return keep(df)
+
+        return kept
+
+    for name in ("stored", "checkpointed"):
+        monkeypatch.setattr(line_quality, name, noted(getattr(line_quality, name)))
+    page = lambda k: " ".join(f"w{k}x{i}" for i in range(60))
+    # Null texts and hosts, copies and a text that is nothing but the shared line.
+    docs = [(k, f"Shared  line\n{page(k // 2)}\nshared line", None if k % 3 else "a") for k in range(120)]
+    docs += [(200, None, "a"), (201, "", None), (202, "shared line", "a"), (202, "shared line", "a")]
+    rows = judge_documents(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+    assert len(rows) == len(docs)
+    for r in rows:
+        k = r.row.doc_id
+        assert r.clean_text == (page(k // 2) if k < 200 else "")
+        assert r.kept == (k < 200)
+    shuffled = [found for plan in plans for found in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)]
+    assert shuffled and not any("text#" in columns for columns in shuffled)
