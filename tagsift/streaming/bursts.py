@@ -40,27 +40,33 @@ def author_bursts(posts: DataFrame, min_comments: int = 2) -> DataFrame:
     One row for each run of at least ``min_comments``: its first and last time, and its
     numbers of comments, channels and different texts.
     """
-    micros = F.unix_micros("event_time")
-    known = posts.where("author_id is not null").withColumn("hour", F.floor(micros / HOUR_MICROS))
-    hours = known.groupBy("author_id", "hour").agg(
+    hour = F.floor(F.unix_micros("event_time") / HOUR_MICROS)
+    known = posts.withColumn("hour", hour).where("author_id is not null and hour is not null")
+    # Both uses below need all columns of these sums, so Spark computes them once.
+    kinds = known.groupBy("author_id", "hour", "channel_id", "text").agg(
         F.min("event_time").alias("start"), F.max("event_time").alias("end"), F.count(F.lit(1)).alias("n")
     )
+    hours = kinds.groupBy("author_id", "hour").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n")
+    )
     order = Window.partitionBy("author_id").orderBy("hour")
     pause = F.unix_micros("start") - F.unix_micros(F.lag("end").over(order))
     begins = hours.withColumn("begins", F.when(pause <= HOUR_MICROS, 0).otherwise(1))
     placed = begins.withColumn("burst", F.sum("begins").over(order))
-    spans = placed.groupBy("author_id", "burst").agg(
-        F.min("start").alias("burst_start"), F.max("end").alias("burst_end"), F.sum("n").alias("n_comments")
-    )
-    kinds = (
-        known.select("author_id", "hour", "channel_id", "text")
-        .distinct()
-        .join(placed.select("author_id", "hour", "burst"), ["author_id", "hour"])
+    size = F.sum("n").over(Window.partitionBy("author_id", "burst"))
+    found = placed.withColumn("size", size).where(F.col("size") >= min_comments)
+    bursts = (
+        kinds.join(found.select("author_id", "hour", "burst"), ["author_id", "hour"])
         .groupBy("author_id", "burst")
-        .agg(F.count_distinct("channel_id").alias("n_channels"), F.count_distinct("text").alias("n_texts"))
+        .agg(
+            F.min("start").alias("burst_start"),
+            F.max("end").alias("burst_end"),
+            F.sum("n").alias("n_comments"),
+            F.count_distinct("channel_id").alias("n_channels"),
+            F.count_distinct("text").alias("n_texts"),
+        )
     )
-    found = spans.where(F.col("n_comments") >= min_comments).join(kinds, ["author_id", "burst"])
-    return found.select("author_id", "burst_start", "burst_end", "n_comments", "n_channels", "n_texts")
+    return bursts.drop("burst")
 
 
 def write_author_bursts(spark: SparkSession, table: str, bursts: str) -> DataFrame:

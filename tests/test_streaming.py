@@ -4,6 +4,7 @@ import os
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagsift.streaming import bursts, jobs, lateness
 from tagsift.streaming.feed import FEED_SCHEMA, read_feed
@@ -122,3 +123,32 @@ def test_bursts_are_corrected_by_late_comments(spark, tmp_path, cuts):
         bursts.run_author_posts(read_feed(spark, str(tmp_path / "landing"), 1), checkpoint, table).wait()
     found = [tuple(r) for r in bursts.write_author_bursts(spark, table, str(tmp_path / "bursts")).collect()]
     assert found == [(5, T, T + timedelta(minutes=170), 4, 2, 2)]
+
+
+def test_bursts_come_from_one_pass_over_the_posts(spark):
+    # Made-up posts, some without author, channel, time or text, and one that comes twice.
+    rows = [
+        (1, 1, 7, "2025-03-01 10:00:00", b"a"),
+        (2, 1, 7, "2025-03-01 10:59:00", b"a"),
+        (3, 1, None, "2025-03-01 11:59:00", None),
+        (3, 1, None, "2025-03-01 11:59:00", None),
+        (4, 1, 8, "2025-03-01 13:00:00", b"b"),
+        (5, 1, 8, None, b"b"),
+        (6, 1, 8, None, b"c"),
+        (7, None, 7, "2025-03-01 10:00:00", b"a"),
+        (8, None, 7, "2025-03-01 10:01:00", b"a"),
+        (9, 2, None, "2025-03-01 10:00:00", None),
+        (10, 2, None, "2025-03-01 10:01:00", None),
+    ]
+    schema = "comment_id long, author_id long, channel_id long, event_time string, text binary"
+    posts = spark.createDataFrame(rows, schema).withColumn("event_time", F.to_timestamp("event_time"))
+    found = bursts.author_bursts(posts)
+    times = [F.date_format(c, "HH:mm") for c in ("burst_start", "burst_end")]
+    assert sorted(tuple(r) for r in found.select("author_id", *times, "n_comments", "n_channels", "n_texts").collect()) == [
+        (1, "10:00", "11:59", 4, 1, 1),
+        (2, "10:00", "10:01", 2, 0, 0),
+    ]
+    assert bursts.author_bursts(posts.limit(0)).collect() == []
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Scan ExistingRDD") == 1
