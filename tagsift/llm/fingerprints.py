Cut texts into paragraphs with cheaper patterns in op7_document_fingerprints

Symptom: op7_document_fingerprints spends nearly all its time on making and comparing fingerprints.
Evidence: Timed step by step on one core, about a third of a fingerprint's time went into the search for paragraph ends, which tried two patterns at every character. Each comparison ran two patterns over both fingerprints.
Fix: The search first looks whether the character before is a line break or a space, and a comparison takes each fingerprint apart with one pattern.
Effect: at 0.6 GB of input CPU 859 -> 763 s, shuffle 1.24 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 7270 -> 5409 s, shuffle 12.51 -> 12.51 GB, spill 0.00 -> 0.00 GB, read 18.15 -> 18.15 GB, longest task 96 -> 60 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 0.6 GB of input CPU 442 -> 371 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -27,7 +27,8 @@ PIECE = 64
 LONGEST = 512
 #: Digits kept of the hash of a section or paragraph.
 KEPT = 7
-PARAGRAPH_END = r"(?<=\n)|(?<=[.!?…。！？] )"
+#: Most places in a text follow neither a line break nor a space, which one look tells.
+PARAGRAPH_END = r"(?<=[\n ])(?:(?<=\n)|(?<=[.!?…。！？] ))"
 
 
 def _let(value: Column, use) -> Column:
@@ -122,9 +123,8 @@ def likeness(one: Column, other: Column) -> Column:
 
     1 for equal roots; null if either fingerprint is null.
     """
-    paragraphs = lambda p: F.array_distinct(
-        F.split(F.regexp_replace(F.substring(p, 34, 1 << 30), f"[0-9a-f]{{{KEPT}}}:", ""), "[,;]")
-    )
+    # The root and the first section's hash are left out by length, the other sections' hashes as separators.
+    paragraphs = lambda p: F.array_distinct(F.split(F.substring(p, 35 + KEPT, 1 << 30), ";[^:]*:|,"))
     shared = _let(
         F.array(paragraphs(one), paragraphs(other)),
         lambda both: 2.0 * F.size(F.array_intersect(both[0], both[1])) / (F.size(both[0]) + F.size(both[1])),

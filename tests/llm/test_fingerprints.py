@@ -1,3 +1,5 @@
+import re
+
 from pyspark.sql import functions as F
 
 from tagsift.llm.fingerprints import changed_sections, fingerprint, likeness, sections
@@ -57,3 +59,26 @@ def test_fingerprints_are_much_shorter_than_texts(spark):
 def test_an_empty_table_has_no_fingerprints(spark):
     empty = spark.createDataFrame([], "text string")
     assert empty.select(likeness(fingerprint(F.col("text")), fingerprint(F.col("text")))).count() == 0
+
+
+def test_paragraphs_end_after_line_breaks_and_marks_with_a_space(spark):
+    odd = [" a", "\n\n a.\n", ". . .", "a.b! c?  d… e。 f", "a .\tb. \n", " \n \n", "end. "]
+    texts = [t or "" for t in TEXTS if len(t or "") < 200] + odd
+    df = spark.createDataFrame([(t,) for t in texts], "text string").select("text", fingerprint(F.col("text")).alias("p"))
+    for r in df.collect():
+        parts = [p for section in r.p.split(";")[1:] for p in section.split(":")[1].split(",")]
+        assert len(parts) == len(re.split(r"(?<=\n)|(?<=[.!?…。！？] )", r.text)), r.text
+
+
+def test_likeness_counts_paragraphs_but_not_sections(spark):
+    lines = [f"line {k}\n" for k in range(60)]
+    rows = [("".join(lines), "".join(lines[:20] + lines[40:])), ("a", None), (None, None), ("", "a\n"), ("a\na\n", "a\n")]
+    prints = spark.createDataFrame(rows, "one string, other string").select(
+        *(F.when(F.col(c).isNotNull(), fingerprint(F.col(c))).alias(c) for c in ("one", "other"))
+    )
+    near = prints.cache().select(likeness(F.col("one"), F.col("other")))
+    # Both texts end in an empty paragraph.
+    assert [r[0] for r in near.collect()] == [2 * 41 / (61 + 41), None, None, 2 / 3, 1]
+    # One pattern takes a fingerprint apart; nothing is replaced in it first.
+    assert "regexp_replace" not in near._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
+    prints.unpersist()
